@@ -205,7 +205,7 @@ def expand_periods(exposure: DataFrame, horizon_qtrs: int) -> DataFrame:
     """
     last = F.col("duration_obs_qtr") - F.lit(horizon_qtrs)
     return exposure.filter(last >= 1).withColumn(
-        "tenure_qtr", F.explode(F.sequence(F.lit(1), last)).cast("long")
+        "tenure_qtr", F.explode(F.sequence(F.lit(1).cast("long"), last.cast("long")))
     )
 
 

@@ -6,6 +6,8 @@
 
 from __future__ import annotations
 
+import datetime
+import decimal
 import math
 import os
 import tempfile
@@ -61,14 +63,19 @@ def odd_dir(data_root) -> str:
 
 
 def duck_query(data_dir: str, sql: str):
-    """Run ``sql`` in DuckDB with every Parquet table of ``data_dir`` as a view."""
+    """Run ``sql`` in DuckDB with every Parquet table of ``data_dir`` as a view.
+
+    Returns ``(column_names, rows)`` with plain Python values.
+    """
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for f in sorted(os.listdir(data_dir)):
         if f.endswith(".parquet"):
             name = f[: -len(".parquet")]
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(data_dir, f)}')")
-    return con.execute(sql).fetch_df()
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return names, cur.fetchall()
 
 
 def _norm(v, digits: int):
@@ -79,48 +86,29 @@ def _norm(v, digits: int):
             return "nan"
         if math.isinf(v):
             return "inf" if v > 0 else "-inf"
-        return round(v, digits)
-    if hasattr(v, "item"):
-        return _norm(v.item(), digits)
+        r = round(v, digits)
+        return 0.0 if r == 0 else r
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return v
+    if isinstance(v, decimal.Decimal):
+        return _norm(float(v), digits)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     return v
 
 
-def rows_of_pandas(pdf, columns, digits: int = 9):
-    import pandas as pd
-
-    out = []
-    for rec in pdf[columns].itertuples(index=False):
-        vals = []
-        for v in rec:
-            if v is pd.NaT:
-                v = None
-            elif not isinstance(v, (list, tuple)) and hasattr(pd, "isna"):
-                try:
-                    if pd.isna(v) and not (isinstance(v, float) and math.isnan(v)):
-                        v = None
-                except (TypeError, ValueError):
-                    pass
-            if hasattr(v, "to_pydatetime"):
-                v = v.to_pydatetime().replace(tzinfo=None)
-            elif hasattr(v, "date") and type(v).__name__ == "Timestamp":
-                v = v.to_pydatetime()
-            vals.append(_norm(v, digits))
-        out.append(tuple(vals))
-    return out
-
-
 def _row_key(row):
     return tuple((x is None, str(x)) for x in row)
 
 
-def assert_same_rows(spark_df, duck_pdf, digits: int = 9, columns=None):
+def assert_same_rows(spark_df, duck_result, digits: int = 9):
     """Compare a Spark result with a DuckDB result as multisets of rounded rows."""
-    columns = columns or spark_df.columns
-    assert list(duck_pdf.columns) == list(spark_df.columns), (list(duck_pdf.columns), spark_df.columns)
-    left = rows_of_pandas(spark_df.toPandas(), columns, digits)
-    right = rows_of_pandas(duck_pdf, columns, digits)
+    names, duck_rows = duck_result
+    assert list(names) == list(spark_df.columns), (list(names), spark_df.columns)
+    left = [tuple(_norm(v, digits) for v in r) for r in spark_df.collect()]
+    right = [tuple(_norm(v, digits) for v in r) for r in duck_rows]
     left.sort(key=_row_key)
     right.sort(key=_row_key)
     assert len(left) == len(right), (len(left), len(right))
