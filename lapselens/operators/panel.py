@@ -95,11 +95,13 @@ def _strict_cast(c: Column, typ: str) -> Column:
     return c.cast(typ)
 
 
-def normalize_policies(raw: DataFrame) -> DataFrame:
+def normalize_policies(raw: DataFrame, fill_ids: bool = True) -> DataFrame:
     """Rename raw export columns to snake_case and cast them strictly.
 
-    Extra columns are dropped; a missing column is an error.  A NULL
-    ``policy_id`` takes the record's 1-based input position (``assign_ids``).
+    Extra columns are dropped; a missing column is an error.  With
+    ``fill_ids`` a NULL ``policy_id`` takes the record's 1-based input
+    position (``assign_ids``); otherwise ids stay as delivered and the
+    position is kept in ``_input_position``.
     Casts follow ANSI rules, so malformed values fail the job rather than
     silently becoming NULL.
     """
@@ -109,8 +111,8 @@ def normalize_policies(raw: DataFrame) -> DataFrame:
         if src is None:
             raise ValueError(f"raw policy records lack column for {name!r}")
         cols.append(_strict_cast(F.col(f"`{src}`"), typ).alias(name))
-    out = raw.select(*cols, *( [F.col(POSITION_COL)] if POSITION_COL in raw.columns else []))
-    return assign_ids(out)
+    out = raw.select(*cols, *([F.col(POSITION_COL)] if POSITION_COL in raw.columns else []))
+    return assign_ids(out) if fill_ids else out
 
 
 def assign_ids(policies: DataFrame) -> DataFrame:
