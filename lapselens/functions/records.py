@@ -47,7 +47,7 @@ def parsed_tenure(v: Column) -> Column:
     )
     from_string = F.when(
         (kind == "STRING") & as_str.rlike(_INT_DIGITS) & (F.length(as_str) <= 10),
-        F.try_cast(as_str, "long"),
+        as_str.try_cast("long"),
     )
     from_string = F.when((from_string >= 1) & (from_string <= 2147483647), from_string.cast("int"))
     return F.coalesce(from_number, from_string)
@@ -65,7 +65,7 @@ def parsed_premium(v: Column) -> Column:
     kind = _kind(x)
     as_str = F.try_variant_get(x, "$", "string")
     from_number = F.when(_is_number(kind), F.try_variant_get(x, "$", "double"))
-    from_string = F.when((kind == "STRING") & as_str.rlike(_DECIMAL), F.try_cast(as_str, "double"))
+    from_string = F.when((kind == "STRING") & as_str.rlike(_DECIMAL), as_str.try_cast("double"))
     return F.coalesce(from_number, from_string)
 
 

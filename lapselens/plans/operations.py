@@ -723,3 +723,55 @@ FROM f CROSS JOIN (VALUES ('null_policy_id'), ('repeated_row'), ('repeated_polic
   ('issue_after_censor'), ('flag_conflict'), ('cause_mismatch'), ('unknown_level')) AS c(name)
 GROUP BY c.name
 """
+
+# Requests parsed against the record contract, with JSON types from DuckDB.
+VALIDATED_REQUESTS_CTE = """
+WITH r AS (
+  SELECT request_id, event_time, received_at, payload,
+    COALESCE(TRY(JSON_VALID(payload)), FALSE) AND TRY(JSON_TYPE(payload)) = 'OBJECT' AS is_obj
+  FROM scoring_requests
+), t AS (
+  SELECT *,
+    CASE WHEN is_obj THEN JSON_TYPE(payload, '$.tenure_qtr') END AS tt,
+    CASE WHEN is_obj THEN JSON_EXTRACT_STRING(payload, '$.tenure_qtr') END AS ts,
+    CASE WHEN is_obj THEN JSON_TYPE(payload, '$.annual_premium') END AS pt,
+    CASE WHEN is_obj THEN JSON_EXTRACT_STRING(payload, '$.annual_premium') END AS ps
+  FROM r
+), v AS (
+  SELECT request_id, event_time, received_at, payload, is_obj,
+    CASE
+      WHEN tt IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT') AND TRY_CAST(ts AS DOUBLE) = FLOOR(TRY_CAST(ts AS DOUBLE))
+           AND TRY_CAST(ts AS DOUBLE) BETWEEN 1 AND 2147483647 THEN CAST(TRY_CAST(ts AS DOUBLE) AS INTEGER)
+      WHEN tt = 'VARCHAR' AND REGEXP_MATCHES(ts, '^[0-9]+$') AND LENGTH(ts) <= 10
+           AND TRY_CAST(ts AS BIGINT) BETWEEN 1 AND 2147483647 THEN CAST(ts AS INTEGER)
+    END AS tenure_qtr,
+    CASE WHEN is_obj AND JSON_TYPE(payload, '$.gender') = 'VARCHAR' THEN JSON_EXTRACT_STRING(payload, '$.gender') END AS gender,
+    CASE WHEN is_obj AND JSON_TYPE(payload, '$.premium_frequency') = 'VARCHAR' THEN JSON_EXTRACT_STRING(payload, '$.premium_frequency') END AS premium_frequency,
+    CASE WHEN is_obj AND JSON_TYPE(payload, '$.risk_state') = 'VARCHAR' THEN JSON_EXTRACT_STRING(payload, '$.risk_state') END AS risk_state,
+    CASE WHEN is_obj AND JSON_TYPE(payload, '$.underwriting_age') = 'VARCHAR' THEN JSON_EXTRACT_STRING(payload, '$.underwriting_age') END AS underwriting_age,
+    CASE WHEN is_obj AND JSON_TYPE(payload, '$.living_place') = 'VARCHAR' THEN JSON_EXTRACT_STRING(payload, '$.living_place') END AS living_place,
+    CASE WHEN is_obj AND JSON_TYPE(payload, '$.acc_death_rider') = 'VARCHAR' THEN JSON_EXTRACT_STRING(payload, '$.acc_death_rider') END AS acc_death_rider,
+    CASE
+      WHEN pt IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT') THEN TRY_CAST(ps AS DOUBLE)
+      WHEN pt = 'VARCHAR' AND REGEXP_MATCHES(ps, '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$') THEN TRY_CAST(ps AS DOUBLE)
+    END AS annual_premium
+  FROM t
+), e AS (
+  SELECT *,
+    CASE WHEN NOT is_obj THEN ['malformed'] ELSE LIST_SORT(LIST_FILTER([
+      CASE WHEN tenure_qtr IS NULL THEN 'tenure_qtr' END,
+      CASE WHEN gender IS NULL THEN 'gender' END,
+      CASE WHEN premium_frequency IS NULL THEN 'premium_frequency' END,
+      CASE WHEN risk_state IS NULL THEN 'risk_state' END,
+      CASE WHEN underwriting_age IS NULL THEN 'underwriting_age' END,
+      CASE WHEN living_place IS NULL THEN 'living_place' END,
+      CASE WHEN acc_death_rider IS NULL THEN 'acc_death_rider' END,
+      CASE WHEN annual_premium IS NULL THEN 'annual_premium' END], lambda x: x IS NOT NULL)) END AS errors
+  FROM v
+)"""
+
+VALIDATE_RECORDS_SQL = VALIDATED_REQUESTS_CTE + """
+SELECT request_id, received_at, LEN(errors) = 0 AS valid, errors, tenure_qtr, gender, premium_frequency,
+  risk_state, underwriting_age, living_place, acc_death_rider, annual_premium
+FROM e
+"""
