@@ -115,7 +115,7 @@ def with_input_position(df: DataFrame, fmt: str) -> DataFrame:
         )
         block_start = located.groupBy("_file", "_block").agg(F.min("_mono").alias("_mono0"))
         located = located.join(F.broadcast(block_start), ["_file", "_block"]).select(
-            *[c for c in located.columns if c != "_mono"],
+            *[F.col(f"`{c}`") for c in located.columns if c != "_mono"],
             (F.col("_mono") - F.col("_mono0")).alias("_row_in_block"),
         )
     sizes = located.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"))
