@@ -31,7 +31,7 @@ def fit_vocabulary(train: DataFrame, cat_cols: Sequence[str] = config.CAT_COLS)
     long = unpivot_levels(train, cat_cols).select(
         "feature", F.coalesce(F.col("level"), F.lit(config.NULL_TOKEN)).alias("value")
     )
-    levels = long.distinct()
+    levels = long.filter(F.col("value") != F.lit(config.UNKNOWN_TOKEN)).distinct()
     w = Window.partitionBy("feature").orderBy("value")
     known = levels.select("feature", "value", F.row_number().over(w).cast("long").alias("id"))
     spark = train.sparkSession
@@ -121,30 +121,34 @@ class FittedEncoders:
 
     @staticmethod
     def fit(train: DataFrame, cat_cols: Sequence[str] = config.CAT_COLS, num_cols: Sequence[str] = config.NUM_COLS) -> FittedEncoders:
-        """Fit on training rows; collects only model-sized state."""
+        """Fit on training rows with two small aggregates; collects only model-sized state.
+
+        One grouped count of (feature, level) gives the vocabularies, the
+        one-hot levels and whether NULLs occur; one aggregate gives the
+        moments.  The level table is checked against the inline limit before
+        it is collected.
+        """
         cat_cols, num_cols = list(cat_cols), list(num_cols)
-        vocab_df = fit_vocabulary(train, cat_cols)
-        n_entries = vocab_df.count()
-        if n_entries > INLINE_VOCAB_MAX:
+        levels = unpivot_levels(train, cat_cols).groupBy("feature", "level").agg(F.count(F.lit(1)).alias("n"))
+        rows = levels.limit(INLINE_VOCAB_MAX + 1).collect()
+        if len(rows) > INLINE_VOCAB_MAX:
             raise ValueError(
-                f"vocabulary has {n_entries} entries; use encode_categories_join for large vocabularies"
+                f"more than {INLINE_VOCAB_MAX} category levels; use encode_categories_join for large vocabularies"
             )
-        vocab: dict[str, dict[str, int]] = {c: {} for c in cat_cols}
-        for r in vocab_df.collect():
-            vocab[r["feature"]][r["value"]] = int(r["id"])
-        moments = {r["feature"]: (r["mean"], r["std"]) for r in fit_moments(train, num_cols).collect()}
-        has_null = {}
-        onehot = {}
-        null_counts = train.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cat_cols]).first()
-        distinct_non_null = (
-            unpivot_levels(train, cat_cols).filter(F.col("level").isNotNull()).distinct().collect()
-        )
-        per = {c: set() for c in cat_cols}
-        for r in distinct_non_null:
-            per[r["feature"]].add(r["level"])
+        per: dict[str, set] = {c: set() for c in cat_cols}
+        has_null = {c: False for c in cat_cols}
+        for r in rows:
+            if r["level"] is None:
+                has_null[r["feature"]] = True
+            else:
+                per[r["feature"]].add(r["level"])
+        vocab: dict[str, dict[str, int]] = {}
         for c in cat_cols:
-            onehot[c] = sorted(per[c])
-            has_null[c] = bool(null_counts[c])
+            values = (set(per[c]) | ({config.NULL_TOKEN} if has_null[c] else set())) - {config.UNKNOWN_TOKEN}
+            vocab[c] = {config.UNKNOWN_TOKEN: 0}
+            vocab[c].update({v: i + 1 for i, v in enumerate(sorted(values, key=lambda x: x.encode("utf-8")))})
+        moments = {r["feature"]: (r["mean"], r["std"]) for r in fit_moments(train, num_cols).collect()}
+        onehot = {c: sorted(per[c], key=lambda x: x.encode("utf-8")) for c in cat_cols}
         return FittedEncoders(
             cat_cols,
             num_cols,
