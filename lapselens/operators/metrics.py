@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lapselens.functions.numeric import ratio_or_inf
 from lapselens.operators.ranking import rank_rows
-from lapselens.runtime import small_side
+from lapselens.runtime import BROADCAST_MAX_ROWS, small_side
 
 Y = "y_true"
 P = "y_prob"
@@ -32,19 +32,22 @@ def score_steps(df: DataFrame, group: Sequence[str], score: str = P, label: str
 
     Columns: ``pos``/``neg`` rows at the score, ``tp``/``fp`` running sums
     including the score, ``cnt`` = pos + neg, ``cum`` = tp + fp, and the group
-    totals ``p_tot`` and ``n_tot``.
+    totals ``p_tot`` and ``n_tot``.  The collapsed table is cached: it is
+    read by the ranking and by the group totals.
     """
     group = list(group)
     if not group:
         raise ValueError("score_steps needs at least one group column")
     collapsed = df.groupBy(*group, score).agg(
         F.sum(_pos(label)).alias("pos"), F.sum(1 - _pos(label)).alias("neg")
-    )
+    ).persist()
+    n_distinct = collapsed.count()
     steps = rank_rows(
-        collapsed, [(score, False)], group, rank_col="_step", running_sums={"tp": "pos", "fp": "neg"}
+        collapsed, [(score, False)], group, rank_col="_step", running_sums={"tp": "pos", "fp": "neg"},
+        n_rows=n_distinct,
     )
     totals = collapsed.groupBy(*group).agg(F.sum("pos").alias("p_tot"), F.sum("neg").alias("n_tot"))
-    steps = steps.join(small_side(totals), group)
+    steps = steps.join(F.broadcast(totals) if n_distinct <= BROADCAST_MAX_ROWS else totals, group)
     return steps.withColumn("cnt", F.col("pos") + F.col("neg")).withColumn(
         "cum", F.col("tp") + F.col("fp")
     )
@@ -120,9 +123,10 @@ def top_k_positives(
     """
     group = list(group)
     steps = steps if steps is not None else score_steps(df, group, score, label)
-    sizes = top_k_sizes(df, group, k_frac)
+    n = F.col("p_tot") + F.col("n_tot")
+    k = F.greatest(F.lit(1), F.bround(n * F.lit(float(k_frac)), 0).cast("long"))
     cut = (
-        steps.join(small_side(sizes), group)
+        steps.withColumn("n", n.cast("long")).withColumn("k", k)
         .filter((F.col("cum") - F.col("cnt") < F.col("k")) & (F.col("k") <= F.col("cum")))
         .select(
             *group,
@@ -133,7 +137,8 @@ def top_k_positives(
             "k",
         )
     )
-    ties = df.join(small_side(cut), group).filter(F.col(score) == F.col("_cut_score"))
+    cut = small_side(cut)
+    ties = df.join(cut, group).filter(F.col(score) == F.col("_cut_score"))
     ties = ties.select(*group, *keys, label, "_m")
     ranked = rank_rows(ties, [(k, True) for k in keys], group, rank_col="_tie_rank")
     tie_pos = ranked.groupBy(*group).agg(

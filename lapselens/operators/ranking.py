@@ -30,12 +30,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lapselens.runtime import small_side
+from lapselens.runtime import BROADCAST_MAX_ROWS, ship_library
 
 # Default sizing: rows one window task should sort, and sampling density.
 ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 8192
 SAMPLES_PER_BUCKET = 16
+# Most rank groups (distinct values of the partition columns) when bucketing.
+MAX_GROUPS = 100_000
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType)
 
@@ -83,13 +85,15 @@ def rank_rows(
     rows_per_bucket: int = ROWS_PER_BUCKET,
     max_buckets: int = MAX_BUCKETS,
     seed: int = 17,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Add a 1-based ``rank_col`` within ``partition_by`` groups, in ``order``.
 
-    ``order`` lists ``(column, ascending)`` pairs over numeric or date columns;
-    rows equal in every order column are ranked in an arbitrary order.
-    ``running_sums`` maps output names to columns summed over all rows up to
-    and including the current one in the same order.
+    ``order`` lists ``(column, ascending)`` pairs over non-NULL numeric or
+    date columns; rows equal in every order column are ranked in an
+    arbitrary order.  ``running_sums`` maps output names to columns summed
+    over all rows up to and including the current one in the same order.
+    ``n_rows`` (the row count, if the caller knows it) saves one pass.
     """
     running_sums = dict(running_sums or {})
     group = list(partition_by)
@@ -105,20 +109,31 @@ def rank_rows(
         keyed = keyed.withColumn(sn, F.col(expr) if isinstance(expr, str) else expr)
         sum_names[out] = sn
 
-    n = keyed.count()
+    n = keyed.count() if n_rows is None else int(n_rows)
     n_buckets = min(max_buckets, max(1, math.ceil(n / max(1, rows_per_bucket))))
     boundaries: list[tuple] = []
+    n_groups = 1
+    groups = []
+    if n_buckets > 1 and group:
+        groups = keyed.select(*group).distinct().limit(MAX_GROUPS + 1).collect()
+        if len(groups) > MAX_GROUPS:
+            # Many groups: the window partitioned by group alone is already spread out.
+            n_buckets = 1
     if n_buckets > 1:
         # Group columns lead the sort tuple through a dense group id.
-        gid_cols = []
+        tuple_cols = list(key_names)
         if group:
-            groups = keyed.select(*group).distinct()
-            gw = Window.orderBy(*group)
-            group_ids = groups.withColumn("_gid", F.row_number().over(gw).cast("long"))
-            keyed = keyed.join(small_side(group_ids), group, "left")
-            gid_cols = ["_gid"]
-        tuple_cols = gid_cols + key_names
-        frac = min(1.0, SAMPLES_PER_BUCKET * n_buckets / n)
+            n_groups = len(groups)
+            schema = T.StructType([keyed.schema[c] for c in group] + [T.StructField("_gid", T.LongType())])
+            ids = df.sparkSession.createDataFrame(
+                [tuple(g) + (i,) for i, g in enumerate(sorted(groups, key=lambda r: tuple((v is None, str(v)) for v in r)))],
+                schema,
+            )
+            keyed = keyed.join(F.broadcast(ids), [keyed[c].eqNullSafe(ids[c]) for c in group], "left").drop(
+                *[ids[c] for c in group]
+            )
+            tuple_cols = ["_gid"] + tuple_cols
+        frac = min(1.0, SAMPLES_PER_BUCKET * n_buckets / max(1, n))
         sample = keyed.select(*tuple_cols).sample(False, frac, seed).dropna().collect()
         sample.sort()
         step = len(sample) / n_buckets
@@ -128,8 +143,9 @@ def rank_rows(
             "double" if isinstance(keyed.schema[c].dataType, T.DoubleType) else "long" for c in tuple_cols
         ]
     if boundaries:
+        ship_library(df.sparkSession)
         bucket_udf = _bucketizer(boundaries, dtypes)
-        keyed = keyed.withColumn("_bucket", bucket_udf(F.struct(*tuple_cols)))
+        keyed = keyed.withColumn("_bucket", bucket_udf(F.struct(*tuple_cols))).persist()
     else:
         keyed = keyed.withColumn("_bucket", F.lit(0))
 
@@ -153,7 +169,9 @@ def rank_rows(
                 for sn in sum_names.values()
             ],
         )
-        local = local.join(small_side(offsets), part, "left")
+        # At most (groups x buckets) rows, both counted above.
+        small = n_groups * (len(boundaries) + 1) <= BROADCAST_MAX_ROWS
+        local = local.join(F.broadcast(offsets) if small else offsets, part, "left")
     else:
         local = local.withColumn("_off", F.lit(0))
         for sn in sum_names.values():
