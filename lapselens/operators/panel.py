@@ -151,6 +151,35 @@ def duration_scale_value(policies: DataFrame) -> int:
     return int(detect_duration_scale(policies).first()["duration_scale"])
 
 
+# Panel rows one task should produce.
+PANEL_ROWS_PER_PARTITION = 1_000_000
+
+
+def panel_sizing(policies: DataFrame, censor_date: str = config.CENSOR_DATE) -> tuple[int, int]:
+    """(duration scale, estimated panel rows) from one aggregate over the records."""
+    d = F.col("duration_raw")
+    censored_q = F.when(d.isNull(), F.greatest(quarters_inclusive(F.col("issue_date"), date_lit(censor_date)), F.lit(0)))
+    row = policies.agg(
+        F.percentile(d, F.lit(0.99)).alias("p99"),
+        F.sum(d).alias("d_sum"),
+        F.sum(censored_q).alias("c_sum"),
+    ).first()
+    scale = 100 if row["p99"] is not None and row["p99"] < 5 else 1
+    est = int((row["d_sum"] or 0.0) * scale + (row["c_sum"] or 0))
+    return scale, est
+
+
+def spread_policies(policies: DataFrame, est_panel_rows: int) -> DataFrame:
+    """Hash-partition the (small) policy records so the explode runs on many tasks.
+
+    Each record becomes dozens of panel rows; spreading the records first
+    keeps panel partitions near ``PANEL_ROWS_PER_PARTITION`` rows.
+    """
+    spark = policies.sparkSession
+    n = max(spark.sparkContext.defaultParallelism, -(-est_panel_rows // PANEL_ROWS_PER_PARTITION))
+    return policies.repartition(int(n), "policy_id")
+
+
 def duration_quarters(duration: Column, scale: int) -> Column:
     """Integer quarters: ``duration * scale`` rounded half away from zero."""
     return F.round(duration * F.lit(scale), 0).cast("int")
@@ -211,14 +240,18 @@ def expand_periods(exposure: DataFrame, horizon_qtrs: int) -> DataFrame:
     )
 
 
-def build_panel_frame(policies: DataFrame, spec: PanelSpec = PanelSpec()) -> DataFrame:
+def build_panel_frame(policies: DataFrame, spec: PanelSpec = PanelSpec(),
+                      sizing: tuple[int, int] | None = None) -> DataFrame:
     """The policy-quarter panel from normalised policies.
 
-    The duration scale is detected unless ``spec.duration_scale`` is given.
+    The duration scale is detected unless ``spec.duration_scale`` is given;
+    ``sizing`` passes a ``panel_sizing`` result already computed.
     """
-    scale = spec.duration_scale if spec.duration_scale is not None else duration_scale_value(policies)
+    scale, est = sizing if sizing is not None else panel_sizing(policies, spec.censor_date)
+    if spec.duration_scale is not None:
+        scale = spec.duration_scale
     h = spec.horizon_qtrs
-    rows = expand_periods(exposure_table(policies, scale, spec.censor_date), h)
+    rows = expand_periods(exposure_table(spread_policies(policies, est), scale, spec.censor_date), h)
     q = F.col("tenure_qtr")
     dq = F.col("duration_qtr")
     as_of = add_quarters(F.col("issue_date"), q - 1)

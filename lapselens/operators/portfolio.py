@@ -72,3 +72,31 @@ def segment_rates(train: DataFrame, features: Sequence[str], target: str = "y_su
         rate.alias("rate"),
         F.when(base > 0, rate / base).alias("lift"),
     )
+
+
+def survival_curve(panel: DataFrame, segment: str | None = None) -> DataFrame:
+    """Retention curve by tenure: ``S(t) = prod_{q <= t} (1 - any-exit hazard(q))``.
+
+    Also the cumulative surrender probability ``F(t) = sum_q S(q-1) * h_s(q)``.
+    The hazard table has one row per (segment, tenure quarter), so the
+    running product runs over a table bounded by the longest tenure.
+    """
+    keys = [segment] if segment else []
+    agg = panel.groupBy(*keys, "tenure_qtr").agg(
+        F.count(F.lit(1)).alias("at_risk"),
+        F.sum("y_any_next").cast("long").alias("exits"),
+        F.sum("y_surrender_next").cast("long").alias("surrenders"),
+    )
+    h_any = F.col("exits") / F.col("at_risk")
+    h_sur = F.col("surrenders") / F.col("at_risk")
+    w = (Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))).orderBy("tenure_qtr")
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    log_keep = F.when(F.col("exits") < F.col("at_risk"), F.log(F.lit(1.0) - h_any))
+    dead = F.sum(F.when(F.col("exits") >= F.col("at_risk"), 1).otherwise(0)).over(upto)
+    surv = F.when(dead > 0, F.lit(0.0)).otherwise(F.exp(F.sum(log_keep).over(upto)))
+    out = agg.withColumn("retention", surv)
+    prev = F.coalesce(F.lag("retention").over(w), F.lit(1.0))
+    out = out.withColumn("_sur_mass", prev * h_sur)
+    out = out.withColumn("cum_surrender", F.sum("_sur_mass").over(upto))
+    return out.select(*keys, "tenure_qtr", "at_risk", "exits", "surrenders",
+                      h_any.alias("exit_hazard"), "retention", "cum_surrender")

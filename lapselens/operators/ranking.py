@@ -190,7 +190,7 @@ def rank_rows_plain(
     partition_by: Sequence[str] = (),
     rank_col: str = "rank",
 ) -> DataFrame:
-    """Reference implementation with one window per group (for small inputs and tests)."""
+    """Plain one-window-per-group ranking, for small inputs and for checking ``rank_rows``."""
     cols = [F.col(c).asc() if a else F.col(c).desc() for c, a in order]
     w = Window.partitionBy(*partition_by).orderBy(*cols) if partition_by else Window.orderBy(*cols)
     return df.withColumn(rank_col, F.row_number().over(w).cast("long"))

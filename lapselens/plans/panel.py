@@ -45,9 +45,9 @@ def build_panel(
     records paths, parameters, the duration scale and per-split counts.
     """
     policies = load_policies(spark, data_dir)
-    scale = P.duration_scale_value(policies)
+    scale, est = P.panel_sizing(policies, censor_date)
     spec = P.PanelSpec(horizon_qtrs, include_djia, censor_date, train_end, val_end, scale)
-    panel = P.build_panel_frame(policies, spec)
+    panel = P.build_panel_frame(policies, spec, sizing=(scale, est))
     if out_path:
         write_panel(panel, out_path)
         written = spark.read.parquet(out_path) if out_path.lower().endswith(".parquet") else panel
@@ -94,6 +94,11 @@ def segment_rates(spark: SparkSession, data_dir: str, target: str = "y_surrender
     return portfolio.segment_rates(train, config.CAT_COLS, target)
 
 
+def survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Portfolio retention curve and cumulative surrender probability by tenure quarter."""
+    return portfolio.survival_curve(load_panel(spark, data_dir))
+
+
 # The panel in DuckDB SQL over ``policy_raw``, at the default parameters.
 PANEL_CTE_SQL = """
 WITH raw AS (
@@ -183,3 +188,22 @@ SELECT feature, level, COUNT(*) AS n, CAST(SUM(y) AS BIGINT) AS positives,
   CASE WHEN MAX(overall.base) > 0 THEN SUM(y) / CAST(COUNT(*) AS DOUBLE) / MAX(overall.base) END AS lift
 FROM levels CROSS JOIN overall GROUP BY feature, level
 """
+
+SURVIVAL_CURVE_SQL = PANEL_CTE_SQL + """
+, h AS (
+  SELECT tenure_qtr, COUNT(*) AS at_risk, CAST(SUM(y_any_next) AS BIGINT) AS exits,
+    CAST(SUM(y_surrender_next) AS BIGINT) AS surrenders
+  FROM panel GROUP BY tenure_qtr
+), s AS (
+  SELECT *, exits / CAST(at_risk AS DOUBLE) AS exit_hazard,
+    PRODUCT(1 - exits / CAST(at_risk AS DOUBLE)) OVER (ORDER BY tenure_qtr
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS retention
+  FROM h
+), m AS (
+  SELECT *, COALESCE(LAG(retention) OVER (ORDER BY tenure_qtr), 1.0) * surrenders / CAST(at_risk AS DOUBLE) AS mass
+  FROM s
+)
+SELECT tenure_qtr, at_risk, exits, surrenders, exit_hazard, retention,
+  SUM(mass) OVER (ORDER BY tenure_qtr ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_surrender
+FROM m
+"""

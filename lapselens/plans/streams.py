@@ -41,7 +41,7 @@ def stream_payment_features(spark: SparkSession, data_dir: str, work_dir: str |
     feed = table_path(data_dir, "premium_payments")
     schema = spark.read.parquet(feed).schema
     payments = stream_source(spark, feed, schema)
-    query = pay_stream.start_payment_stream(payments, f"{work}/features", f"{work}/checkpoint")
+    query = pay_stream.start_payment_stream(payments, f"{work}/features", f"{work}/versions", f"{work}/checkpoint")
     query.awaitTermination()
     return pay_stream.read_payment_features(spark, f"{work}/features")
 

@@ -1,96 +1,79 @@
 """Monthly payment behaviour per policy, maintained incrementally from the payment feed.
 
-State is kept per (policy_id, due month): the current version of each of
-that month's payments (greatest ``loaded_at`` wins, so corrections replace
-what they correct and repeated rows change nothing).  Each micro-batch
-updates only the months it touches and emits their new totals in update
-mode; ``foreachBatch`` appends them to an upsert log, whose latest row per
-key is the current table.  State and offsets live in the checkpoint, so a
-restart neither loses nor double-counts rows.  State is split by month, so
-even a list-billed group policy spreads over many keys.
+Each micro-batch (``foreachBatch``):
+
+1. keeps the newest row per payment within the batch;
+2. appends those rows to a versions log partitioned by due month, under a
+   folder for the batch (a replayed batch overwrites its own folder);
+3. re-reads only the due months the batch touched (partition pruning),
+   takes the current version of each payment (greatest ``loaded_at``) and
+   recomputes the totals of the (policy, month) keys the batch touched;
+4. appends those totals to an upsert log, whose latest row per key is the
+   current table.
+
+All steps are built-in DataFrame operations; a batch costs the size of the
+months it touches, not of the whole history.  Corrections replace what they
+correct, repeated rows change nothing, and rows loaded months late update
+their own month.  Offsets live in the checkpoint and every write is
+idempotent per batch, so a restart neither loses nor double-counts rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from lapselens.runtime import ship_library
+from lapselens.operators.history import latest_per_key
 from lapselens.streaming.sinks import read_upserted, write_batch
 
 KEY = ["policy_id", "due_month"]
-OUTPUT_SCHEMA = T.StructType([
-    T.StructField("policy_id", T.LongType()),
-    T.StructField("due_month", T.DateType()),
-    T.StructField("n_payments", T.LongType()),
-    T.StructField("n_missed", T.LongType()),
-    T.StructField("n_reversed", T.LongType()),
-    T.StructField("paid_total", T.DoubleType()),
-])
-STATE_SCHEMA = T.StructType([
-    T.StructField("payment_ids", T.ArrayType(T.LongType())),
-    T.StructField("loaded_us", T.ArrayType(T.LongType())),
-    T.StructField("statuses", T.ArrayType(T.StringType())),
-    T.StructField("amounts", T.ArrayType(T.DoubleType())),
-])
 FEATURE_SCHEMA = "policy_id bigint, due_month date, n_payments bigint, n_missed bigint, n_reversed bigint, paid_total double"
+VERSION_COLS = ["payment_id", "policy_id", "due_month", "status", "paid_amount", "loaded_at"]
 
 
-def merge_month(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold new payment rows of one (policy, month) into its state and emit its totals."""
-    current: dict[int, tuple[int, str, float | None]] = {}
-    if state.exists:
-        ids, loaded, statuses, amounts = state.get
-        for i, pid in enumerate(ids):
-            current[int(pid)] = (int(loaded[i]), statuses[i], amounts[i])
-    for pdf in batches:
-        for pid, lu, st, amt in zip(pdf["payment_id"], pdf["loaded_us"], pdf["status"], pdf["paid_amount"]):
-            pid, lu = int(pid), int(lu)
-            old = current.get(pid)
-            if old is None or lu > old[0]:
-                current[pid] = (lu, st, None if pd.isna(amt) else float(amt))
-    ids = sorted(current)
-    state.update((
-        ids,
-        [current[i][0] for i in ids],
-        [current[i][1] for i in ids],
-        [current[i][2] for i in ids],
-    ))
-    statuses = [current[i][1] for i in ids]
-    yield pd.DataFrame({
-        "policy_id": [int(key[0])],
-        "due_month": [key[1]],
-        "n_payments": [len(ids)],
-        "n_missed": [sum(1 for s in statuses if s == "MISSED")],
-        "n_reversed": [sum(1 for s in statuses if s == "REVERSED")],
-        "paid_total": [float(sum(current[i][2] or 0.0 for i in ids))],
-    })
-
-
-def start_payment_stream(payments: DataFrame, sink_path: str, checkpoint_path: str, available_now: bool = True):
-    """Start the incremental monthly-behaviour query on a streaming payments frame."""
-    ship_library(payments.sparkSession)
-    rows = payments.select(
-        "policy_id",
-        F.trunc("due_date", "month").alias("due_month"),
-        "payment_id",
-        F.unix_micros("loaded_at").alias("loaded_us"),
-        "status",
-        "paid_amount",
+def month_totals(current: DataFrame) -> DataFrame:
+    """Totals per (policy, due month) over current payment versions."""
+    return current.groupBy(*KEY).agg(
+        F.countDistinct("payment_id").alias("n_payments"),
+        F.count_if(F.col("status") == "MISSED").alias("n_missed"),
+        F.count_if(F.col("status") == "REVERSED").alias("n_reversed"),
+        F.sum(F.coalesce(F.col("paid_amount"), F.lit(0.0))).alias("paid_total"),
     )
-    updated = rows.groupBy(*KEY).applyInPandasWithState(
-        merge_month, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+
+
+def merge_batch(batch: DataFrame, batch_id: int, versions_path: str, sink_path: str) -> None:
+    """Fold one micro-batch of payment rows into the versions log and the month totals."""
+    spark = batch.sparkSession
+    rows = batch.select(
+        "payment_id", "policy_id", F.trunc("due_date", "month").alias("due_month"), "status", "paid_amount", "loaded_at"
     )
+    newest = latest_per_key(rows, ["payment_id"], "loaded_at").persist()
+    months = [r[0] for r in newest.select("due_month").distinct().collect()]
+    if not months:
+        newest.unpersist()
+        return
+    newest.write.mode("overwrite").partitionBy("due_month").parquet(f"{versions_path}/batch_id={int(batch_id)}")
+    try:
+        log = spark.read.option("basePath", versions_path).parquet(versions_path)
+    except AnalysisException:
+        log = newest.withColumn("batch_id", F.lit(int(batch_id)))
+    touched_months = log.filter(F.col("due_month").isin(*months)).select(*VERSION_COLS)
+    current = latest_per_key(touched_months, ["payment_id"], "loaded_at")
+    keys = newest.select(*KEY).distinct()
+    totals = month_totals(current.join(keys, KEY, "left_semi"))
+    write_batch(totals, sink_path, batch_id)
+    newest.unpersist()
+
+
+def start_payment_stream(payments: DataFrame, sink_path: str, state_path: str, checkpoint_path: str,
+                         available_now: bool = True):
+    """Start the incremental monthly-behaviour query on a streaming payments frame."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, sink_path, batch_id)
+        merge_batch(batch, batch_id, state_path, sink_path)
 
-    writer = updated.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint_path)
+    writer = payments.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 

@@ -10,6 +10,7 @@ from tests.conftest import assert_same_rows, duck_query
 JOBS = [
     (panel, "build_panel"), (panel, "policy_exposure"), (panel, "detect_duration_scale"),
     (panel, "split_summary"), (panel, "target_profile"), (panel, "hazard_by_tenure"), (panel, "segment_rates"),
+    (panel, "survival_curve"),
     (features, "fit_vocabulary"), (features, "fit_moments"), (features, "category_cardinalities"),
     (features, "class_weights"), (features, "encode_categories"), (features, "impute_standardize"),
     (features, "assemble_features"),
@@ -36,7 +37,7 @@ def test_job_matches_sql_on_dirty_tables(spark, odd_dir, module, name):
     assert_same_rows(df, duck_query(odd_dir, getattr(module, name.upper() + "_SQL")))
 
 
-@pytest.mark.parametrize("module,name", JOBS[:14] + JOBS[26:36], ids=[n for _, n in JOBS[:14] + JOBS[26:36]])
+@pytest.mark.parametrize("module,name", JOBS[:15] + JOBS[27:37], ids=[n for _, n in JOBS[:15] + JOBS[27:37]])
 def test_job_matches_sql_small_scale(spark, sf001, module, name):
     df = getattr(module, name)(spark, sf001)
     assert_same_rows(df, duck_query(sf001, getattr(module, name.upper() + "_SQL")))

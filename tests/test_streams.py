@@ -72,7 +72,8 @@ def test_payment_stream_restart_equals_batch(spark, tmp_path, odd_dir):
     feed = os.path.join(work, "feed")
     for upto in (2, 4):
         _stage(paths, feed, upto)
-        q = pay_stream.start_payment_stream(stream_source(spark, feed, schema, 1), f"{work}/features", f"{work}/ckpt")
+        q = pay_stream.start_payment_stream(stream_source(spark, feed, schema, 1), f"{work}/features",
+                                            f"{work}/versions", f"{work}/ckpt")
         q.awaitTermination()
     got = pay_stream.read_payment_features(spark, f"{work}/features")
     assert_same_rows(got, duck_query(odd_dir, STREAM_PAYMENT_FEATURES_SQL))
