@@ -38,10 +38,11 @@ def _complete(df: DataFrame) -> DataFrame:
 
 
 def _linear_fit(panel: DataFrame, target: str = TARGET) -> tuple[FittedLogit, list[tuple[str, float]]]:
-    train = P.select_split(panel, "train")
+    train = P.select_split(panel, "train").persist()
     enc = FE.FittedEncoders.fit(train)
     design = FE.assemble_features(_complete(train), enc, keep=[target])
     coefs, _ = linear.fit_logistic(design, enc.onehot_names(), label=target)
+    train.unpersist()
     return FittedLogit(enc, coefs), coefs
 
 
