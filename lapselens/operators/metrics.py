@@ -140,7 +140,7 @@ def top_k_positives(
     cut = small_side(cut)
     ties = df.join(cut, group).filter(F.col(score) == F.col("_cut_score"))
     ties = ties.select(*group, *keys, label, "_m")
-    ranked = rank_rows(ties, [(k, True) for k in keys], group, rank_col="_tie_rank")
+    ranked = rank_rows(ties, [(k, True) for k in keys], group, rank_col="_tie_rank", spread_ties=True)
     tie_pos = ranked.groupBy(*group).agg(
         F.sum(F.when(F.col("_tie_rank") <= F.col("_m"), _pos(label)).otherwise(0)).alias("_tie_pos")
     )
@@ -254,7 +254,9 @@ def lift_table(
     integer arithmetic (1 when ``n`` is 1).
     """
     group = list(group)
-    ranked = rank_rows(df.select(*group, *keys, score, label), [(score, False)] + [(k, True) for k in keys], group)
+    ranked = rank_rows(
+        df.select(*group, *keys, score, label), [(score, False)] + [(k, True) for k in keys], group, spread_ties=True
+    )
     counts = df.groupBy(*group).agg(
         F.count(F.lit(1)).alias("_n"), F.avg(F.col(label).cast("double")).alias("_base")
     )

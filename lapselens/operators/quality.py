@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapselens import config
@@ -52,9 +52,21 @@ def unknown_level(cat_cols: Sequence[str] = config.CAT_COLS) -> Column:
 
 
 def _flag_extra_copies(df: DataFrame, cols: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """``name`` is true on every row beyond the first of its group of ``cols``."""
-    w = Window.partitionBy(*[F.col(f"`{c}`") for c in cols]).orderBy(*[F.col(f"`{c}`") for c in order])
-    return df.withColumn(name, F.row_number().over(w) > 1)
+    """``name`` is true on every row beyond the first of its group of ``cols``.
+
+    ``order`` must identify rows (it ends in a row identity).  The first row
+    of each group is a grouped ``min`` - partially aggregated map-side - and
+    is joined back on the group columns (NULL-safe), so a group holding a
+    third of all rows is split by the join instead of sorted by one task.
+    """
+    first = df.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(
+        F.min(F.struct(*[F.col(f"`{c}`") for c in order])).alias("_first")
+    )
+    renamed = first.select(*[F.col(f"`{c}`").alias(f"_g{i}") for i, c in enumerate(cols)], "_first")
+    cond = [df[f"`{c}`"].eqNullSafe(renamed[f"_g{i}"]) for i, c in enumerate(cols)]
+    joined = df.join(renamed, cond, "left")
+    flag = F.struct(*[df[f"`{c}`"] for c in order]) != F.col("_first")
+    return joined.select(*[df[f"`{c}`"] for c in df.columns], flag.alias(name))
 
 
 def _counts(flagged: DataFrame, checks: Sequence[str], group: Sequence[str] = ()) -> DataFrame:
@@ -106,17 +118,26 @@ def raw_policy_checks(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return counts, quarantine.select(*raw.columns, "failed_checks")
 
 
-def snapshot_flags(snapshots: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Snapshot rows with one boolean per check."""
+def snapshot_flags(snapshots: DataFrame, catalog: DataFrame, row_id: Sequence[str] = ()) -> DataFrame:
+    """Snapshot rows with one boolean per check.
+
+    ``row_id`` names columns that identify a row (for example file path and
+    row index); without them identical copies are told apart by a
+    monotonically increasing id.
+    """
+    if not row_id:
+        snapshots = snapshots.withColumn("_row_id", F.monotonically_increasing_id())
+        row_id = ["_row_id"]
+    row_id = list(row_id)
     codes = small_side(catalog.select("product_code").distinct().withColumn("_known", F.lit(True)))
     s = snapshots.join(codes, "product_code", "left")
-    s = _flag_extra_copies(s, ["policy_id", "as_of_date"], ["extracted_at"], "repeated_key")
+    s = _flag_extra_copies(s, ["policy_id", "as_of_date"], ["extracted_at", *row_id], "repeated_key")
     null_cat = F.lit(False)
     for c in config.CAT_COLS:
         null_cat = null_cat | F.col(c).isNull()
     a = F.col("as_of_date")
     return s.select(
-        *snapshots.columns,
+        *[c for c in snapshots.columns if c not in ("_row_id",)],
         "repeated_key",
         F.coalesce(F.col("issue_date") > a, F.lit(False)).alias("issue_after_as_of"),
         F.coalesce(F.col("tenure_qtr") != quarters_inclusive("issue_date", a), F.lit(False)).alias("tenure_mismatch"),
@@ -128,9 +149,10 @@ def snapshot_flags(snapshots: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def quality_gates(snapshots: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+def quality_gates(snapshots: DataFrame, catalog: DataFrame, row_id: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """(counts per run date and check, quarantined rows with ``failed_checks``)."""
-    flagged = snapshot_flags(snapshots, catalog)
+    flagged = snapshot_flags(snapshots, catalog, row_id)
+    snapshots = snapshots.drop(*row_id)
     counts = _counts(flagged, SNAPSHOT_CHECKS, ["as_of_date"])
     quarantine = flagged.withColumn("failed_checks", _failed_names(SNAPSHOT_CHECKS)).filter(F.size("failed_checks") > 0)
     return counts, quarantine.select(*snapshots.columns, "failed_checks")

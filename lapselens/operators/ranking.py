@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lapselens.runtime import BROADCAST_MAX_ROWS, ship_library
+from lapselens.runtime import BROADCAST_MAX_ROWS, cut_lineage, ship_library
 
 # Default sizing: rows one window task should sort, and sampling density.
 ROWS_PER_BUCKET = 2_000_000
@@ -86,6 +86,7 @@ def rank_rows(
     max_buckets: int = MAX_BUCKETS,
     seed: int = 17,
     n_rows: int | None = None,
+    spread_ties: bool = False,
 ) -> DataFrame:
     """Add a 1-based ``rank_col`` within ``partition_by`` groups, in ``order``.
 
@@ -94,6 +95,11 @@ def rank_rows(
     arbitrary order.  ``running_sums`` maps output names to columns summed
     over all rows up to and including the current one in the same order.
     ``n_rows`` (the row count, if the caller knows it) saves one pass.
+
+    With ``spread_ties`` rows equal in every order column (exact copies)
+    get a seeded random tiebreak so that even a group of copies holding a
+    third of the input spreads over many buckets; the bucketed input is then
+    checkpointed so the tiebreak cannot change if a task is retried.
     """
     running_sums = dict(running_sums or {})
     group = list(partition_by)
@@ -119,6 +125,10 @@ def rank_rows(
         if len(groups) > MAX_GROUPS:
             # Many groups: the window partitioned by group alone is already spread out.
             n_buckets = 1
+    if n_buckets > 1 and spread_ties:
+        keyed = keyed.withColumn("_tie", F.rand(seed))
+        key_names.append("_tie")
+        keyed = cut_lineage(keyed)
     if n_buckets > 1:
         # Group columns lead the sort tuple through a dense group id.
         tuple_cols = list(key_names)
@@ -145,7 +155,8 @@ def rank_rows(
     if boundaries:
         ship_library(df.sparkSession)
         bucket_udf = _bucketizer(boundaries, dtypes)
-        keyed = keyed.withColumn("_bucket", bucket_udf(F.struct(*tuple_cols))).persist()
+        keyed = keyed.withColumn("_bucket", bucket_udf(F.struct(*tuple_cols)))
+        keyed = keyed.persist()
     else:
         keyed = keyed.withColumn("_bucket", F.lit(0))
 

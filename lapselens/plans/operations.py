@@ -205,7 +205,9 @@ def score_batch(
     """
     snaps = _current_snapshots(spark, data_dir)
     if audit_path:
-        counts, _ = quality.quality_gates(read_table(spark, data_dir, "policy_snapshots"), read_table(spark, data_dir, "product_catalog"))
+        counts, _ = quality.quality_gates(
+            _snapshots_with_row_id(spark, data_dir), read_table(spark, data_dir, "product_catalog"), ["_file", "_row"]
+        )
         counts.withColumn("model_version", F.lit(model_version)).write.mode("append").parquet(audit_path)
     model = _stored_model(spark, data_dir, model_version)
     run_time = scored_at or datetime.datetime.now(datetime.timezone.utc).replace(microsecond=0)
@@ -315,10 +317,17 @@ def raw_policy_checks(spark: SparkSession, data_dir: str, quarantine_path: str |
     return counts
 
 
+def _snapshots_with_row_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw snapshot rows with their file and row index, which identify copies."""
+    return read_table(spark, data_dir, "policy_snapshots").select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
+    )
+
+
 def quality_gates(spark: SparkSession, data_dir: str, quarantine_path: str | None = None, audit_path: str | None = None) -> DataFrame:
     """Failing counts per run date for the eight snapshot checks; quarantine and audit when asked."""
     counts, quarantined = quality.quality_gates(
-        read_table(spark, data_dir, "policy_snapshots"), read_table(spark, data_dir, "product_catalog")
+        _snapshots_with_row_id(spark, data_dir), read_table(spark, data_dir, "product_catalog"), ["_file", "_row"]
     )
     if quarantine_path:
         quarantined.write.mode("overwrite").parquet(quarantine_path)

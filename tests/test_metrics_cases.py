@@ -100,3 +100,14 @@ def test_bucketed_rank_equals_plain_window(spark):
     b = {(r["g"], r["k2"]): r["rank"] for r in want.collect()}
     assert {k: v[0] for k, v in a.items()} == b
     assert all(v[1] == pytest.approx(float(v[0])) for v in a.values())
+
+
+def test_bucketed_rank_spreads_exact_copies(spark):
+    rows = [("a", 0.5, 7)] * 900 + [("a", float(i % 5) / 10, i) for i in range(300)] + [("b", 0.5, 7)] * 50
+    df = spark.createDataFrame(rows, "g string, s double, k long")
+    got = ranking.rank_rows(df, [("s", False), ("k", True)], ["g"], rows_per_bucket=64, spread_ties=True).collect()
+    for g in ("a", "b"):
+        ranked = sorted((r["rank"], -r["s"], r["k"]) for r in got if r["g"] == g)
+        assert [r[0] for r in ranked] == list(range(1, len(ranked) + 1))
+        keys = [(r[1], r[2]) for r in ranked]
+        assert keys == sorted(keys)
