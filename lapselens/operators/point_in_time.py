@@ -12,6 +12,8 @@ all payments is pre-aggregated map-side like any other.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,33 +46,86 @@ def latest_snapshots(snapshots: DataFrame) -> DataFrame:
     return latest_per_key(snapshots, ["policy_id", "as_of_date"], "extracted_at")
 
 
+def payment_versions(payments: DataFrame) -> DataFrame:
+    """Payment rows as versions: each with the day its successor became known.
+
+    ``next_known`` is the UTC day the next version of the same payment was
+    loaded (NULL for the last version); a version is the current known one
+    for run dates in ``[known_from, next_known)``.  Rows equal in payment and
+    load time are copies and collapse to one.
+    """
+    from pyspark.sql import Window
+
+    v = payments.select(
+        "payment_id", "policy_id", "due_date", "paid_date", "paid_amount", "status", "loaded_at"
+    ).dropDuplicates(["payment_id", "loaded_at"])
+    w = Window.partitionBy("payment_id").orderBy("loaded_at")
+    return v.withColumn("known_from", F.to_date("loaded_at")).withColumn(
+        "next_known", F.to_date(F.lead("loaded_at").over(w))
+    )
+
+
 def payment_features(keys: DataFrame, payments: DataFrame) -> DataFrame:
     """Payment behaviour known at each snapshot key, over the year before it.
 
     Known: ``loaded_at`` before the day after the run date; per payment the
     latest known row counts.  Window: due in ``(as_of - 365 days, as_of]``.
+
+    Each version is paired only with the run dates where it is the current
+    known version and its due date is inside the window - at most the run
+    dates of one year.  ``last_paid_date`` looks at all history: versions
+    that are never corrected feed a running maximum per policy over
+    day-level aggregates, and only corrected versions are paired with the
+    (short) run-date span they were current for.
     """
     dates = run_dates(keys)
-    p = payments.select("payment_id", "policy_id", "due_date", "paid_date", "paid_amount", "status", "loaded_at")
-    # A row loaded on day L (UTC) is known to every run dated L or later.
-    visible = p.withColumn("as_of_date", F.explode(_visible_runs(dates, F.to_date("loaded_at"))))
-    known = latest_per_key(visible, ["policy_id", "as_of_date", "payment_id"], "loaded_at")
-    in_window = (F.col("due_date") > F.date_sub("as_of_date", 365)) & (F.col("due_date") <= F.col("as_of_date"))
+    versions = payment_versions(payments)
     paid_like = F.col("status").isin("PAID", "REINSTATED")
+    current_until = F.coalesce(F.date_sub("next_known", 1), F.lit(datetime.date(9999, 12, 31)))
+
+    # Window counts: run dates d with due_date <= d <= due_date + 364 while the version is current.
+    first = F.greatest("known_from", "due_date")
+    last = F.least(F.date_add("due_date", 364), current_until)
+    windowed = versions.withColumn("as_of_date", F.explode(_visible_runs(dates, first, last)))
     days_late = F.datediff("paid_date", "due_date")
-    agg = known.groupBy("policy_id", "as_of_date").agg(
-        F.count_if(in_window).alias("n_due"),
-        F.count_if(in_window & (F.col("status") == "MISSED")).alias("n_missed"),
-        F.count_if(in_window & (F.col("status") == "REVERSED")).alias("n_reversed"),
-        F.count_if(in_window & (F.col("status") == "REINSTATED")).alias("n_reinstated"),
-        F.count_if(in_window & paid_like & (days_late > 30)).alias("n_late_30"),
-        F.max(F.when(in_window & paid_like, days_late)).alias("max_days_late"),
-        F.sum(F.when(in_window, F.coalesce(F.col("paid_amount"), F.lit(0.0)))).alias("paid_total"),
-        F.max(F.when(paid_like & (F.col("paid_date") <= F.col("as_of_date")), F.col("paid_date"))).alias(
-            "last_paid_date"
-        ),
+    counts = windowed.groupBy("policy_id", "as_of_date").agg(
+        F.count(F.lit(1)).alias("n_due"),
+        F.count_if(F.col("status") == "MISSED").alias("n_missed"),
+        F.count_if(F.col("status") == "REVERSED").alias("n_reversed"),
+        F.count_if(F.col("status") == "REINSTATED").alias("n_reinstated"),
+        F.count_if(paid_like & (days_late > 30)).alias("n_late_30"),
+        F.max(F.when(paid_like, days_late)).alias("max_days_late"),
+        F.sum(F.coalesce(F.col("paid_amount"), F.lit(0.0))).alias("paid_total"),
+    )
+
+    # last_paid_date: a paid version counts from max(known_from, paid_date) while current.
+    paid = versions.filter(paid_like & F.col("paid_date").isNotNull()).withColumn(
+        "active_from", F.greatest("known_from", "paid_date")
+    )
+    temporary = paid.filter(F.col("next_known").isNotNull()).withColumn(
+        "as_of_date", F.explode(_visible_runs(dates, F.col("active_from"), current_until))
+    ).groupBy("policy_id", "as_of_date").agg(F.max("paid_date").alias("_tmp_last"))
+    permanent = paid.filter(F.col("next_known").isNull()).groupBy("policy_id", "active_from").agg(
+        F.max("paid_date").alias("_q")
+    )
+    from pyspark.sql import Window
+
+    events = permanent.select(
+        "policy_id", F.col("active_from").alias("_day"), F.lit(0).alias("_kind"), "_q"
+    ).unionByName(
+        keys.select("policy_id", F.col("as_of_date").alias("_day"), F.lit(1).alias("_kind"), F.lit(None).cast("date").alias("_q"))
+    )
+    upto = Window.partitionBy("policy_id").orderBy("_day", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    perm_last = events.withColumn("_perm_last", F.max("_q").over(upto)).filter(F.col("_kind") == 1).select(
+        "policy_id", F.col("_day").alias("as_of_date"), "_perm_last"
+    ).dropDuplicates(["policy_id", "as_of_date"])
+
+    out = (
+        keys.select("policy_id", "as_of_date")
+        .join(counts, ["policy_id", "as_of_date"], "left")
+        .join(temporary, ["policy_id", "as_of_date"], "left")
+        .join(perm_last, ["policy_id", "as_of_date"], "left")
     )
-    out = keys.select("policy_id", "as_of_date").join(agg, ["policy_id", "as_of_date"], "left")
     zero = F.lit(0).cast("long")
     return out.select(
         "policy_id",
@@ -82,7 +137,7 @@ def payment_features(keys: DataFrame, payments: DataFrame) -> DataFrame:
         F.coalesce("n_late_30", zero).alias("n_late_30"),
         F.col("max_days_late").cast("int"),
         F.coalesce("paid_total", F.lit(0.0)).alias("paid_total"),
-        "last_paid_date",
+        F.greatest("_tmp_last", "_perm_last").alias("last_paid_date"),
     )
 
 

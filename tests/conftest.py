@@ -86,7 +86,11 @@ def _norm(v, digits: int):
             return "nan"
         if math.isinf(v):
             return "inf" if v > 0 else "-inf"
-        r = round(v, digits)
+        if abs(v) >= 1.0:
+            # Large magnitudes: ten significant digits absorb summation-order noise.
+            r = float(f"{v:.10g}")
+        else:
+            r = round(v, digits)
         return 0.0 if r == 0 else r
     if isinstance(v, datetime.datetime):
         if v.tzinfo is not None:
