@@ -49,11 +49,16 @@ def fit_temperature(
     )
     keys = [tuple(r) for r in counts.select(*group).distinct().collect()]
     a = {k: 1.0 for k in keys}
+
+    def key_text(values) -> str:
+        return "\u0001".join("" if v is None else str(v) for v in values)
+
+    row_key = F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in group])
     for _ in range(iters):
-        a_map = F.create_map(
-            *[x for k, v in a.items() for x in (F.struct(*[F.lit(c) for c in k]), F.lit(v))]
-        ) if a else None
-        cur = a_map[F.struct(*[F.col(c) for c in group])]
+        if not a:
+            break
+        a_map = F.create_map(*[x for k, v in a.items() for x in (F.lit(key_text(k)), F.lit(v))])
+        cur = a_map[row_key]
         p = sigmoid(cur * F.col("_l"))
         stats = counts.groupBy(*group).agg(
             F.sum(F.col("_w") * (p - F.col("_y")) * F.col("_l")).alias("g"),
