@@ -226,7 +226,8 @@ def segment_models(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = train if fam is None else train.filter(F.col("product_family") == fam)
         enc = FE.FittedEncoders.fit(rows)
         design = FE.assemble_features(_complete(rows), enc, keep=[TARGET])
-        coefs, _ = linear.fit_logistic(design, enc.onehot_names(), label=TARGET)
+        # Routing models only rank snapshots: the default solver tolerance is enough.
+        coefs, _ = linear.fit_logistic(design, enc.onehot_names(), label=TARGET, max_iter=100, tol=1e-6)
         fitted[fam] = FittedLogit(enc, coefs)
     for fam in families:
         part = current.filter(F.col("product_family") == fam)
