@@ -15,14 +15,28 @@ from lapselens.sources.tables import read_table
 PANEL_KEYS = ["policy_id", "tenure_qtr"]
 
 
-def top_coefficients(spark: SparkSession, data_dir: str, top: int = 25) -> DataFrame:
-    """Stored models' named coefficients ranked by signed value, strongest lapse drivers first."""
-    return explain.top_coefficients(read_table(spark, data_dir, "model_coefficients"), top)
-
-
-def top_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten-row driver table per model version, rounded to six places."""
-    return explain.top_drivers(read_table(spark, data_dir, "model_coefficients"))
+def top_coefficients(spark: SparkSession, data_dir: str, top: int = 25, out_path: str | None = None) -> DataFrame:
+    """Stored models' named coefficients ranked by signed value, strongest lapse drivers first.
+
+    With ``out_path`` the table is also written as CSV with a header.
+    """
+    out = explain.top_coefficients(read_table(spark, data_dir, "model_coefficients"), top)
+    if out_path:
+        out.coalesce(1).write.mode("overwrite").option("header", True).csv(out_path)
+    return out
+
+
+def top_drivers(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Ten-row driver table per model version, rounded to six places.
+
+    With ``out_path`` the table is written as CSV (``<out_path>/csv``) and as
+    JSON lines (``<out_path>/json``) for reports.
+    """
+    out = explain.top_drivers(read_table(spark, data_dir, "model_coefficients"))
+    if out_path:
+        out.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{out_path}/csv")
+        out.coalesce(1).write.mode("overwrite").json(f"{out_path}/json")
+    return out
 
 
 def _importance_rows(spark: SparkSession, data_dir: str, split: str) -> DataFrame:

@@ -22,6 +22,7 @@ from lapselens.operators import panel as P
 from lapselens.operators import point_in_time as pit
 from lapselens.operators.linear import FittedLogit
 from lapselens.plans.panel import load_panel
+from lapselens.runtime import small_side
 from lapselens.sources.tables import read_table
 
 KEYS = ["policy_id", "tenure_qtr"]
@@ -213,11 +214,11 @@ def segment_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from lapselens.plans.operations import snapshot_panel
 
-    catalog = read_table(spark, data_dir, "product_catalog").select("product_code", "product_family")
-    train = snapshot_panel(spark, data_dir).join(F.broadcast(catalog), "product_code", "left")
+    catalog = small_side(read_table(spark, data_dir, "product_catalog").select("product_code", "product_family"))
+    train = snapshot_panel(spark, data_dir).join(catalog, "product_code", "left")
     train = train.withColumn("tenure_qtr", F.col("tenure_qtr").cast("long")).persist()
     current = pit.latest_snapshots(read_table(spark, data_dir, "policy_snapshots")).join(
-        F.broadcast(catalog), "product_code", "left"
+        catalog, "product_code", "left"
     )
     families = sorted(r[0] for r in train.select("product_family").distinct().collect() if r[0] is not None)
     pieces = []

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lapselens.runtime import small_side
+
 # Declared schema of the raw export, dotted names as delivered.
 RAW_SCHEMA = T.StructType(
     [
@@ -95,7 +97,7 @@ def with_input_position(df: DataFrame, fmt: str) -> DataFrame:
     Positions come from file metadata, so no task ever sees more than its own
     split: a small per-file (or per-block) row count gives each file's offset,
     and that table, whose size is the number of files or blocks, is joined back
-    by broadcast.
+    (by broadcast once its size is counted).
     """
     if fmt == "parquet":
         located = df.select(
@@ -114,7 +116,7 @@ def with_input_position(df: DataFrame, fmt: str) -> DataFrame:
             F.monotonically_increasing_id().alias("_mono"),
         )
         block_start = located.groupBy("_file", "_block").agg(F.min("_mono").alias("_mono0"))
-        located = located.join(F.broadcast(block_start), ["_file", "_block"]).select(
+        located = located.join(small_side(block_start), ["_file", "_block"]).select(
             *[F.col(f"`{c}`") for c in located.columns if c != "_mono"],
             (F.col("_mono") - F.col("_mono0")).alias("_row_in_block"),
         )
@@ -123,7 +125,7 @@ def with_input_position(df: DataFrame, fmt: str) -> DataFrame:
     offsets = sizes.select(
         "_file", "_block", F.coalesce(F.sum("_n").over(order), F.lit(0)).alias("_offset")
     )
-    out = located.join(F.broadcast(offsets), ["_file", "_block"])
+    out = located.join(small_side(offsets), ["_file", "_block"])
     return out.select(
         *[F.col(f"`{c}`") for c in df.columns],
         (F.col("_offset") + F.col("_row_in_block") + 1).cast("long").alias(POSITION_COL),
