@@ -37,6 +37,28 @@ RAW_SCHEMA = T.StructType(
     ]
 )
 
+# The same declared schema with snake_case names, as some Parquet exports spell them.
+RAW_SCHEMA_SNAKE = T.StructType(
+    [
+        T.StructField("policy_id", T.LongType()),
+        T.StructField("issue_date", T.DateType()),
+        T.StructField("duration", T.DoubleType()),
+        T.StructField("acc_death_rider", T.StringType()),
+        T.StructField("gender", T.StringType()),
+        T.StructField("premium_frequency", T.StringType()),
+        T.StructField("risk_state", T.StringType()),
+        T.StructField("underwriting_age", T.StringType()),
+        T.StructField("living_place", T.StringType()),
+        T.StructField("annual_premium", T.DoubleType()),
+        T.StructField("djia", T.DoubleType()),
+        T.StructField("termination_cause", T.StringType()),
+        T.StructField("surrender", T.IntegerType()),
+        T.StructField("death", T.IntegerType()),
+        T.StructField("other", T.IntegerType()),
+        T.StructField("allcause", T.IntegerType()),
+    ]
+)
+
 # Raw export name -> normalised name, in export order.
 RAW_TO_SNAKE = {
     "policy_id": "policy_id",
@@ -70,14 +92,21 @@ def read_policy_raw(
     """Read a raw policy export (CSV with header, or Parquet).
 
     ``fmt`` overrides the suffix rule (``.parquet`` is Parquet, anything else
-    CSV).  CSV uses ``RAW_SCHEMA`` with ``NA`` and empty fields as NULL.  The
+    CSV).  CSV uses ``RAW_SCHEMA`` with ``NA`` and empty fields as NULL;
+    Parquet uses ``RAW_SCHEMA`` or ``RAW_SCHEMA_SNAKE``, whichever spelling
+    the files carry.  The
     result keeps the source column names; ``normalize_policies`` renames and
     casts them.  With ``with_position`` a ``_input_position`` column holds each
     record's 1-based position in the input.
     """
     fmt = fmt or ("parquet" if _is_parquet(path) else "csv")
     if fmt == "parquet":
-        df = spark.read.parquet(path)
+        # Parquet exports carry dotted or snake_case names; pick the declared
+        # schema with the spelling the files use (a footer read, no data scan).
+        present = set(spark.read.parquet(path).columns)
+        dotted = sum(1 for f in RAW_SCHEMA.fieldNames() if f in present)
+        snake = sum(1 for f in RAW_SCHEMA_SNAKE.fieldNames() if f in present)
+        df = spark.read.schema(RAW_SCHEMA if dotted >= snake else RAW_SCHEMA_SNAKE).parquet(path)
     else:
         df = (
             spark.read.option("header", True)
