@@ -27,6 +27,7 @@ from lapselens.sources.tables import read_table
 
 SNAPSHOT_KEY = ["policy_id", "as_of_date"]
 SCORE_KEY = ["policy_id", "as_of_date", "model_name"]
+SCORE_COLUMNS = ["policy_id", "as_of_date", "model_name", "lapse_risk", "model_version", "feature_version", "scored_at"]
 OBSERVATION_END = config.CENSOR_DATE
 FEATURE_CONTRACT_VERSION = config.DEFAULT_FEATURE_VERSION
 
@@ -51,9 +52,9 @@ def dedupe_payments(spark: SparkSession, data_dir: str, out_path: str | None = N
 
 def score_history_upsert(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """One current score per policy, run date and model, the latest ``scored_at`` winning."""
-    scores = read_table(spark, data_dir, "policy_scores")
+    scores = read_table(spark, data_dir, "policy_scores").select(*SCORE_COLUMNS)
     if out_path:
-        return history.upsert_latest(spark, out_path, scores, SCORE_KEY, "scored_at")
+        return history.upsert_latest(spark, out_path, scores, SCORE_KEY, "scored_at").select(*SCORE_COLUMNS)
     return history.latest_per_key(scores, SCORE_KEY, "scored_at")
 
 
@@ -358,7 +359,9 @@ LATEST_SNAPSHOT_SQL = _CURRENT_SQL + "\nSELECT * FROM snap\n"
 
 DEDUPE_PAYMENTS_SQL = _CURRENT_SQL + "\nSELECT * FROM pay\n"
 
-SCORE_HISTORY_UPSERT_SQL = _CURRENT_SQL + "\nSELECT * FROM score\n"
+SCORE_HISTORY_UPSERT_SQL = _CURRENT_SQL + """
+SELECT policy_id, as_of_date, model_name, lapse_risk, model_version, feature_version, scored_at FROM score
+"""
 
 _PAYMENT_FEATURES_CTE = """
 , known AS (
