@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapselens.operators.metrics import interpolated_quantiles
@@ -116,16 +116,18 @@ def category_mix_shift(base: DataFrame, current: DataFrame, features: Sequence[s
     """Share of every level on both dates, their difference and PSI term (NULL is a level)."""
     lb = unpivot_levels(base, features).groupBy("feature", "level").agg(F.count(F.lit(1)).alias("_nb"))
     lc = unpivot_levels(current, features).groupBy("feature", "level").agg(F.count(F.lit(1)).alias("_nc"))
-    nb = base.count()
-    nc = current.count()
     both = lb.join(lc, [lb.feature == lc.feature, lb.level.eqNullSafe(lc.level)], "full_outer").select(
         F.coalesce(lb.feature, lc.feature).alias("feature"),
         F.when(lb.feature.isNotNull(), lb.level).otherwise(lc.level).alias("level"),
         F.coalesce("_nb", F.lit(0)).alias("_nb"),
         F.coalesce("_nc", F.lit(0)).alias("_nc"),
     )
-    sb = (F.col("_nb") / F.lit(nb)) if nb else F.lit(0.0)
-    sc = (F.col("_nc") / F.lit(nc)) if nc else F.lit(0.0)
+    # Every feature's levels cover all rows of a date, so the per-feature sum is the date's row count.
+    per_feature = Window.partitionBy("feature")
+    nb = F.sum("_nb").over(per_feature)
+    nc = F.sum("_nc").over(per_feature)
+    sb = F.when(nb > 0, F.col("_nb") / nb).otherwise(F.lit(0.0))
+    sc = F.when(nc > 0, F.col("_nc") / nc).otherwise(F.lit(0.0))
     out = both.select("feature", "level", sb.cast("double").alias("share_base"), sc.cast("double").alias("share_current"))
     e = F.greatest(F.lit(SHARE_FLOOR), F.col("share_base"))
     a = F.greatest(F.lit(SHARE_FLOOR), F.col("share_current"))
@@ -175,3 +177,27 @@ def run_completeness(snapshots: DataFrame, current_scores: DataFrame) -> DataFra
         F.coalesce("unexpected", zero).alias("unexpected"),
         F.coalesce("null_scores", zero).alias("null_scores"),
     )
+
+
+def premium_persistency(current_payments: DataFrame) -> DataFrame:
+    """Billed and collected premium per policy and calendar year of the due date.
+
+    Over current payment versions: ``billed`` sums billed amounts, ``collected``
+    sums paid amounts of PAID or REINSTATED versions, and ``persistency`` is
+    collected over billed (NULL when nothing was billed).  A grouped
+    aggregate, pre-reduced map-side, so a group policy is no hot spot.
+    """
+    paid_like = F.col("status").isin("PAID", "REINSTATED")
+    agg = current_payments.groupBy("policy_id", F.year("due_date").alias("due_year")).agg(
+        F.count(F.lit(1)).alias("n_payments"),
+        F.sum("billed_amount").alias("billed"),
+        F.sum(F.when(paid_like, F.coalesce(F.col("paid_amount"), F.lit(0.0))).otherwise(F.lit(0.0))).alias("collected"),
+    )
+    return agg.select(
+        "policy_id",
+        F.col("due_year").cast("int").alias("due_year"),
+        "n_payments",
+        "billed",
+        "collected",
+        F.when(F.col("billed") != 0, F.col("collected") / F.col("billed")).alias("persistency"),
+    )

@@ -251,6 +251,12 @@ def distinct_payers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.distinct_payers_approx(pays)
 
 
+def premium_persistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billed and collected premium per policy and due year over current payment versions."""
+    pays = history.latest_per_key(read_table(spark, data_dir, "premium_payments"), ["payment_id"], "loaded_at")
+    return monitoring.premium_persistency(pays)
+
+
 def _two_runs(spark: SparkSession, data_dir: str, base_date: str, current_date: str):
     snaps = _current_snapshots(spark, data_dir)
     return (
@@ -787,3 +793,13 @@ SELECT request_id, received_at, LEN(errors) = 0 AS valid, errors, tenure_qtr, ge
   risk_state, underwriting_age, living_place, acc_death_rider, annual_premium
 FROM e
 """
+
+PREMIUM_PERSISTENCY_SQL = _CURRENT_SQL + """
+SELECT policy_id, CAST(YEAR(due_date) AS INTEGER) AS due_year, COUNT(*) AS n_payments,
+  SUM(billed_amount) AS billed,
+  SUM(CASE WHEN status IN ('PAID', 'REINSTATED') THEN COALESCE(paid_amount, 0.0) ELSE 0.0 END) AS collected,
+  CASE WHEN SUM(billed_amount) <> 0 THEN
+    SUM(CASE WHEN status IN ('PAID', 'REINSTATED') THEN COALESCE(paid_amount, 0.0) ELSE 0.0 END) / SUM(billed_amount)
+  END AS persistency
+FROM pay GROUP BY policy_id, YEAR(due_date)
+"""
