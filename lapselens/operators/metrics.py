@@ -109,14 +109,17 @@ def top_k_sizes(df: DataFrame, group: Sequence[str], k_frac: float) -> DataFrame
 def top_k_positives(
     df: DataFrame,
     group: Sequence[str],
-    k_frac: float,
+    k_frac: float | None,
     keys: Sequence[str],
     score: str = P,
     label: str = Y,
     steps: DataFrame | None = None,
+    k_rows: int | None = None,
 ) -> DataFrame:
     """Per group ``n``, ``k`` and ``top_positives``: positives among the first k rows.
 
+    ``k`` is ``max(1, n * k_frac rounded half to even)``, or ``min(n, k_rows)``
+    when ``k_rows`` is given.
     Rows are ordered by score descending, ties by ``keys`` ascending.  The cut
     score comes from the distinct-score running counts; only rows tied at the
     cut are ranked by key, so no task sorts the whole group.
@@ -124,7 +127,11 @@ def top_k_positives(
     group = list(group)
     steps = steps if steps is not None else score_steps(df, group, score, label)
     n = F.col("p_tot") + F.col("n_tot")
-    k = F.greatest(F.lit(1), F.bround(n * F.lit(float(k_frac)), 0).cast("long"))
+    if k_rows is not None:
+        # A fixed list size: the first k_rows rows, or all rows of a smaller group.
+        k = F.least(n, F.lit(int(k_rows))).cast("long")
+    else:
+        k = F.greatest(F.lit(1), F.bround(n * F.lit(float(k_frac)), 0).cast("long"))
     cut = (
         steps.withColumn("n", n.cast("long")).withColumn("k", k)
         .filter((F.col("cum") - F.col("cnt") < F.col("k")) & (F.col("k") <= F.col("cum")))

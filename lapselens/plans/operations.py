@@ -160,6 +160,34 @@ def cohort_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_backtest(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """How the top-k contact list of each past run would have done once outcomes are known.
+
+    Per (as_of_date, model_name) with a closed outcome window: the top ``k``
+    policies by score (ties by policy id), the surrenders among them, and
+    precision (surrenders / list size) and recall (their share of all the
+    run's surrenders).
+    """
+    scores = _closed(_current_scores(spark, data_dir).filter(F.col("lapse_risk").isNotNull()))
+    labels = pit.next_quarter_surrender(scores.select(*SCORE_KEY), _ended_policies(spark, data_dir))
+    rows = scores.join(labels, SCORE_KEY).select(
+        "as_of_date", "model_name", "policy_id", F.col("y").alias("y_true"), F.col("lapse_risk").alias("y_prob")
+    )
+    group = ["as_of_date", "model_name"]
+    top = metrics.top_k_positives(rows, group, None, ["policy_id"], k_rows=k)
+    totals = rows.groupBy(*group).agg(F.sum("y_true").cast("long").alias("surrenders"))
+    out = top.join(totals, group)
+    return out.select(
+        *group,
+        F.col("n").cast("long").alias("n"),
+        F.col("k").cast("long").alias("list_size"),
+        F.col("top_positives").cast("long").alias("listed_surrenders"),
+        "surrenders",
+        (F.col("top_positives") / F.col("k")).alias("precision"),
+        F.when(F.col("surrenders") > 0, F.col("top_positives") / F.col("surrenders")).alias("recall"),
+    )
+
+
 def delinquency_lapse_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-quarter surrender rate by recent missed-payment count per run date."""
     keys = _closed(_current_snapshots(spark, data_dir)).select(*SNAPSHOT_KEY)
@@ -803,3 +831,21 @@ SELECT policy_id, CAST(YEAR(due_date) AS INTEGER) AS due_year, COUNT(*) AS n_pay
   END AS persistency
 FROM pay GROUP BY policy_id, YEAR(due_date)
 """
+
+SCORE_BACKTEST_SQL = _CURRENT_SQL + _ENDS_CTE + """
+, closed AS (SELECT * FROM score WHERE lapse_risk IS NOT NULL
+             AND CAST(as_of_date + INTERVAL 3 MONTH AS DATE) <= DATE '2008-12-31'),
+lab AS (""" + _labels_sql("closed", "k.policy_id, k.as_of_date, k.model_name") + """),
+r AS (
+  SELECT c.as_of_date, c.model_name, lab.y,
+    ROW_NUMBER() OVER (PARTITION BY c.as_of_date, c.model_name ORDER BY c.lapse_risk DESC, c.policy_id) AS rnk,
+    COUNT(*) OVER (PARTITION BY c.as_of_date, c.model_name) AS n
+  FROM closed c JOIN lab USING (policy_id, as_of_date, model_name)
+)
+SELECT as_of_date, model_name, MAX(n) AS n, MAX(LEAST(n, 100)) AS list_size,
+  CAST(SUM(CASE WHEN rnk <= 100 THEN y ELSE 0 END) AS BIGINT) AS listed_surrenders,
+  CAST(SUM(y) AS BIGINT) AS surrenders,
+  SUM(CASE WHEN rnk <= 100 THEN y ELSE 0 END) / CAST(MAX(LEAST(n, 100)) AS DOUBLE) AS precision,
+  CASE WHEN SUM(y) > 0 THEN SUM(CASE WHEN rnk <= 100 THEN y ELSE 0 END) / CAST(SUM(y) AS DOUBLE) END AS recall
+FROM r GROUP BY as_of_date, model_name
+"""

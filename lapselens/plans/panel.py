@@ -99,6 +99,12 @@ def survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.survival_curve(load_panel(spark, data_dir))
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention curves by issue-year cohort: the survival curve of each book of business."""
+    panel = load_panel(spark, data_dir).withColumn("issue_year", F.year("issue_date").cast("int"))
+    return portfolio.survival_curve(panel, "issue_year")
+
+
 # The panel in DuckDB SQL over ``policy_raw``, at the default parameters.
 PANEL_CTE_SQL = """
 WITH raw AS (
@@ -207,3 +213,24 @@ SELECT tenure_qtr, at_risk, exits, surrenders, exit_hazard, retention,
   SUM(mass) OVER (ORDER BY tenure_qtr ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_surrender
 FROM m
 """
+
+COHORT_RETENTION_SQL = PANEL_CTE_SQL + """
+, h AS (
+  SELECT CAST(YEAR(issue_date) AS INTEGER) AS issue_year, tenure_qtr, COUNT(*) AS at_risk,
+    CAST(SUM(y_any_next) AS BIGINT) AS exits, CAST(SUM(y_surrender_next) AS BIGINT) AS surrenders
+  FROM panel GROUP BY 1, 2
+), s AS (
+  SELECT *, exits / CAST(at_risk AS DOUBLE) AS exit_hazard,
+    PRODUCT(1 - exits / CAST(at_risk AS DOUBLE)) OVER (PARTITION BY issue_year ORDER BY tenure_qtr
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS retention
+  FROM h
+), m AS (
+  SELECT *, COALESCE(LAG(retention) OVER (PARTITION BY issue_year ORDER BY tenure_qtr), 1.0)
+    * surrenders / CAST(at_risk AS DOUBLE) AS mass
+  FROM s
+)
+SELECT issue_year, tenure_qtr, at_risk, exits, surrenders, exit_hazard, retention,
+  SUM(mass) OVER (PARTITION BY issue_year ORDER BY tenure_qtr ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+    AS cum_surrender
+FROM m
+"""

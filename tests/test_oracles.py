@@ -26,7 +26,8 @@ JOBS = [
     (operations, "score_drift"), (operations, "population_stability"), (operations, "category_mix_shift"),
     (operations, "run_completeness"), (operations, "contact_list"), (operations, "budgeted_outreach"),
     (operations, "expected_value_curve"), (operations, "raw_policy_checks"), (operations, "quality_gates"),
-    (operations, "validate_records"), (operations, "premium_persistency"),
+    (operations, "validate_records"), (operations, "premium_persistency"), (operations, "score_backtest"),
+    (panel, "cohort_retention"),
     (streams, "score_stream"), (streams, "stream_payment_features"),
 ]
 
