@@ -112,3 +112,16 @@ def test_written_panel_partitions_by_split(spark, tmp_path, sf001):
     assert sum(c["n"] for c in manifest["split_counts"]) == panel.count()
     train = back.filter(F.col("split") == "train")
     assert train.count() == panel.filter(F.col("split") == "train").count()
+
+
+def test_djia_is_opt_in_and_csv_round_trip(spark, tmp_path):
+    from lapselens.sources.sinks import write_panel
+
+    policies = P.normalize_policies(read_policy_raw(spark, _csv(str(tmp_path), EDGE)))
+    plain = P.build_panel_frame(policies)
+    with_djia = P.build_panel_frame(policies, P.PanelSpec(include_djia=True))
+    assert "djia" not in plain.columns and "djia" in with_djia.columns
+    out = os.path.join(str(tmp_path), "panel_csv")
+    write_panel(plain, out)
+    back = spark.read.option("header", True).csv(out)
+    assert back.count() == plain.count() and back.columns == plain.columns
