@@ -37,3 +37,13 @@ def add_quarters(d: Column | str, n: Column | int) -> Column:
 def date_lit(value: str) -> Column:
     """A date literal from ``YYYY-MM-DD``."""
     return F.to_date(F.lit(value))
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))
+
+
+def utc_midnight(d: Column | str) -> Column:
+    """The instant a UTC calendar day starts, whatever the session time zone."""
+    return F.timestamp_seconds(F.unix_date(_col(d)).cast("long") * 86400)

@@ -17,7 +17,7 @@ import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapselens.functions.dates import quarter_index
+from lapselens.functions.dates import quarter_index, utc_date, utc_midnight
 from lapselens.operators.history import latest_per_key
 from lapselens.runtime import small_side
 
@@ -60,8 +60,8 @@ def payment_versions(payments: DataFrame) -> DataFrame:
         "payment_id", "policy_id", "due_date", "paid_date", "paid_amount", "status", "loaded_at"
     ).dropDuplicates(["payment_id", "loaded_at"])
     w = Window.partitionBy("payment_id").orderBy("loaded_at")
-    return v.withColumn("known_from", F.to_date("loaded_at")).withColumn(
-        "next_known", F.to_date(F.lead("loaded_at").over(w))
+    return v.withColumn("known_from", utc_date("loaded_at")).withColumn(
+        "next_known", utc_date(F.lead("loaded_at").over(w))
     )
 
 
@@ -145,11 +145,11 @@ def service_features(keys: DataFrame, events: DataFrame) -> DataFrame:
     """Customer contacts known at each snapshot key over the year before it."""
     dates = run_dates(keys)
     e = events.dropDuplicates(["event_id"]).select("policy_id", "event_ts", "ingested_at", "channel", "event_type")
-    known_from = F.to_date(F.greatest("event_ts", "ingested_at"))
-    # event_ts >= as_of - 365 days  <=>  as_of <= date(event_ts) + 365 (midnight as_of).
-    last = F.date_add(F.to_date("event_ts"), 365)
+    known_from = utc_date(F.greatest("event_ts", "ingested_at"))
+    # event_ts >= as_of - 365 days  <=>  as_of <= day(event_ts) + 365 (as_of at UTC midnight).
+    last = F.date_add(utc_date("event_ts"), 365)
     visible = e.withColumn("as_of_date", F.explode(_visible_runs(dates, known_from, last)))
-    start = F.col("as_of_date").cast("timestamp") - F.expr("INTERVAL 365 DAYS")
+    start = utc_midnight(F.date_sub("as_of_date", 365))
     visible = visible.filter(F.col("event_ts") >= start)
     et = F.upper(F.trim(F.col("event_type")))
     agg = visible.groupBy("policy_id", "as_of_date").agg(
@@ -166,7 +166,7 @@ def service_features(keys: DataFrame, events: DataFrame) -> DataFrame:
         "policy_id",
         "as_of_date",
         *[F.coalesce(c, zero).alias(c) for c in ("n_events", "n_complaints", "n_surrender_requests", "n_cash_value_quotes", "n_calls")],
-        F.datediff("as_of_date", F.to_date("_last")).cast("int").alias("days_since_last_event"),
+        F.datediff("as_of_date", utc_date("_last")).cast("int").alias("days_since_last_event"),
     )
 
 
