@@ -62,21 +62,36 @@ def _current_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return pit.latest_snapshots(read_table(spark, data_dir, "policy_snapshots"))
 
 
-def _current_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.latest_per_key(read_table(spark, data_dir, "policy_scores"), SCORE_KEY, "scored_at")
+def _snapshot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The (policy_id, as_of_date) keys of the current snapshots (no merge needed)."""
+    return read_table(spark, data_dir, "policy_snapshots").select(*SNAPSHOT_KEY).distinct()
+
+
+def _current_scores(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Current score rows; with ``columns`` only those are carried through the merge.
+
+    The merge keeps the row with the latest ``scored_at`` per key, so pruning
+    other columns first does not change which row wins, and the shuffle
+    carries only what the job reads.
+    """
+    scores = read_table(spark, data_dir, "policy_scores")
+    if columns:
+        keep = list(dict.fromkeys([*SCORE_KEY, *columns, "scored_at"]))
+        scores = scores.select(*keep)
+    return history.latest_per_key(scores, SCORE_KEY, "scored_at")
 
 
 # Point-in-time features ---------------------------------------------------
 
 def payment_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment behaviour over the last year known at each current snapshot."""
-    keys = _current_snapshots(spark, data_dir).select(*SNAPSHOT_KEY)
+    keys = _snapshot_keys(spark, data_dir)
     return pit.payment_features(keys, read_table(spark, data_dir, "premium_payments"))
 
 
 def service_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer contacts over the last year known at each current snapshot."""
-    keys = _current_snapshots(spark, data_dir).select(*SNAPSHOT_KEY)
+    keys = _snapshot_keys(spark, data_dir)
     return pit.service_features(keys, read_table(spark, data_dir, "service_events"))
 
 
@@ -145,7 +160,7 @@ def snapshot_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranking and calibration metrics of past runs whose outcome window has closed."""
-    scores = _closed(_current_scores(spark, data_dir).filter(F.col("lapse_risk").isNotNull()))
+    scores = _closed(_current_scores(spark, data_dir, ["lapse_risk"]).filter(F.col("lapse_risk").isNotNull()))
     labels = pit.next_quarter_surrender(scores.select(*SCORE_KEY), _ended_policies(spark, data_dir))
     rows = scores.join(labels, SCORE_KEY).select(
         "as_of_date", "model_name", "policy_id", F.col("y").alias("y_true"), F.col("lapse_risk").alias("y_prob")
@@ -168,7 +183,7 @@ def score_backtest(spark: SparkSession, data_dir: str, k: int = 100) -> DataFram
     precision (surrenders / list size) and recall (their share of all the
     run's surrenders).
     """
-    scores = _closed(_current_scores(spark, data_dir).filter(F.col("lapse_risk").isNotNull()))
+    scores = _closed(_current_scores(spark, data_dir, ["lapse_risk"]).filter(F.col("lapse_risk").isNotNull()))
     labels = pit.next_quarter_surrender(scores.select(*SCORE_KEY), _ended_policies(spark, data_dir))
     rows = scores.join(labels, SCORE_KEY).select(
         "as_of_date", "model_name", "policy_id", F.col("y").alias("y_true"), F.col("lapse_risk").alias("y_prob")
@@ -190,7 +205,7 @@ def score_backtest(spark: SparkSession, data_dir: str, k: int = 100) -> DataFram
 
 def delinquency_lapse_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-quarter surrender rate by recent missed-payment count per run date."""
-    keys = _closed(_current_snapshots(spark, data_dir)).select(*SNAPSHOT_KEY)
+    keys = _closed(_snapshot_keys(spark, data_dir))
     missed = pit.payment_features(keys, read_table(spark, data_dir, "premium_payments")).select(*SNAPSHOT_KEY, "n_missed")
     labels = pit.next_quarter_surrender(keys, _ended_policies(spark, data_dir))
     rows = missed.join(labels, SNAPSHOT_KEY)
@@ -265,12 +280,12 @@ def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_drift(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Score distribution per run date and model."""
-    return monitoring.score_drift(_current_scores(spark, data_dir), threshold)
+    return monitoring.score_drift(_current_scores(spark, data_dir, ["lapse_risk"]), threshold)
 
 
 def score_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate score quantiles per run date and model."""
-    return monitoring.score_quantiles_approx(_current_scores(spark, data_dir))
+    return monitoring.score_quantiles_approx(_current_scores(spark, data_dir, ["lapse_risk"]))
 
 
 def distinct_payers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -308,13 +323,15 @@ def category_mix_shift(spark: SparkSession, data_dir: str, base_date: str = "200
 
 def run_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected in-force policies against delivered scores per run date and model."""
-    return monitoring.run_completeness(read_table(spark, data_dir, "policy_snapshots"), _current_scores(spark, data_dir))
+    return monitoring.run_completeness(
+        read_table(spark, data_dir, "policy_snapshots"), _current_scores(spark, data_dir, ["lapse_risk"])
+    )
 
 
 # Outreach -----------------------------------------------------------------
 
 def _one_run(spark: SparkSession, data_dir: str, as_of_date: str, model_name: str) -> DataFrame:
-    return _current_scores(spark, data_dir).filter(
+    return _current_scores(spark, data_dir, ["lapse_risk"]).filter(
         (F.col("as_of_date") == date_lit(as_of_date)) & (F.col("model_name") == model_name)
     )
 
@@ -337,7 +354,7 @@ def budgeted_outreach(spark: SparkSession, data_dir: str, as_of_date: str = "200
 def expected_value_curve(spark: SparkSession, data_dir: str, margin_saved: float = 500.0, save_rate: float = 0.2,
                          contact_cost: float = 10.0) -> DataFrame:
     """Cumulative value and cost of contacting the top n policies per run and model."""
-    return outreach.expected_value_curve(_current_scores(spark, data_dir), ("as_of_date", "model_name"),
+    return outreach.expected_value_curve(_current_scores(spark, data_dir, ["lapse_risk"]), ("as_of_date", "model_name"),
                                          margin_saved, save_rate, contact_cost)
 
 
