@@ -99,13 +99,6 @@ def brier_score(df: DataFrame, group: Sequence[str], score: str = P, label: str
     )
 
 
-def top_k_sizes(df: DataFrame, group: Sequence[str], k_frac: float) -> DataFrame:
-    """Per group ``n`` and ``k = max(1, n * k_frac rounded half to even)``."""
-    counts = df.groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
-    k = F.greatest(F.lit(1), F.bround(F.col("n") * F.lit(float(k_frac)), 0).cast("long"))
-    return counts.withColumn("k", k)
-
-
 def top_k_positives(
     df: DataFrame,
     group: Sequence[str],

@@ -117,3 +117,19 @@ def test_saved_model_reloads_with_equal_scores(spark, tmp_path, sf001):
     rows = _complete(panel).select("policy_id", "tenure_qtr", model.probability().alias("a"), again.probability().alias("b"))
     for r in rows.collect():
         assert r["a"] == pytest.approx(r["b"], abs=1e-12)
+
+
+def test_join_encoding_equals_inline_encoding(spark, sf001):
+    from lapselens import config
+    from lapselens.operators.panel import select_split
+    from lapselens.plans.panel import load_panel
+
+    panel = load_panel(spark, sf001).dropDuplicates(["policy_id", "tenure_qtr"])
+    train = select_split(panel, "train")
+    enc = FE.FittedEncoders.fit(train)
+    inline = {(r["policy_id"], r["tenure_qtr"]): list(r["x_cat"])
+              for r in FE.encode_categories(panel, enc, keep=["policy_id", "tenure_qtr"]).collect()}
+    joined = {(r["policy_id"], r["tenure_qtr"]): list(r["x_cat"])
+              for r in FE.encode_categories_join(panel, FE.fit_vocabulary(train), config.CAT_COLS,
+                                                 ["policy_id", "tenure_qtr"]).collect()}
+    assert inline == joined
