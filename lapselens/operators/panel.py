@@ -74,6 +74,11 @@ class PanelSpec:
     train_end: str = config.TRAIN_END
     val_end: str = config.VAL_END
     duration_scale: int | None = None
+    # With a horizon above one quarter, rows of terminated policies normally stop
+    # at D - h, so only the last row can be positive ("exit in exactly h").
+    # run_to_exit keeps their rows to D - 1, so every quarter within h of the
+    # exit is labelled ("exit within h"); censored policies still stop at D - h.
+    run_to_exit: bool = False
 
 
 def _source_name(df: DataFrame, snake: str) -> str | None:
@@ -228,13 +233,16 @@ def temporal_split(as_of: Column, train_end: str, val_end: str) -> Column:
     )
 
 
-def expand_periods(exposure: DataFrame, horizon_qtrs: int) -> DataFrame:
+def expand_periods(exposure: DataFrame, horizon_qtrs: int, run_to_exit: bool = False) -> DataFrame:
     """One row per tenure quarter ``1 .. duration_obs_qtr - h`` (none if empty).
 
-    A guarded ``sequence`` + ``explode`` plans as a ``Generate`` in the scan
-    stage: no join, no shuffle.
+    With ``run_to_exit`` terminated policies (known duration) run to
+    ``duration_qtr - 1`` instead.  A guarded ``sequence`` + ``explode`` plans
+    as a ``Generate`` in the scan stage: no join, no shuffle.
     """
     last = F.col("duration_obs_qtr") - F.lit(horizon_qtrs)
+    if run_to_exit:
+        last = F.when(F.col("duration_qtr").isNotNull(), F.col("duration_qtr") - 1).otherwise(last)
     return exposure.filter(last >= 1).withColumn(
         "tenure_qtr", F.explode(F.sequence(F.lit(1).cast("long"), last.cast("long")))
     )
@@ -251,7 +259,7 @@ def build_panel_frame(policies: DataFrame, spec: PanelSpec = PanelSpec(),
     if spec.duration_scale is not None:
         scale = spec.duration_scale
     h = spec.horizon_qtrs
-    rows = expand_periods(exposure_table(spread_policies(policies, est), scale, spec.censor_date), h)
+    rows = expand_periods(exposure_table(spread_policies(policies, est), scale, spec.censor_date), h, spec.run_to_exit)
     q = F.col("tenure_qtr")
     dq = F.col("duration_qtr")
     as_of = add_quarters(F.col("issue_date"), q - 1)

@@ -37,6 +37,7 @@ def build_panel(
     censor_date: str = config.CENSOR_DATE,
     train_end: str = config.TRAIN_END,
     val_end: str = config.VAL_END,
+    run_to_exit: bool = False,
 ) -> DataFrame:
     """The panel; with ``out_path`` it is also written by split with a manifest.
 
@@ -46,7 +47,7 @@ def build_panel(
     """
     policies = load_policies(spark, data_dir)
     scale, est = P.panel_sizing(policies, censor_date)
-    spec = P.PanelSpec(horizon_qtrs, include_djia, censor_date, train_end, val_end, scale)
+    spec = P.PanelSpec(horizon_qtrs, include_djia, censor_date, train_end, val_end, scale, run_to_exit)
     panel = P.build_panel_frame(policies, spec, sizing=(scale, est))
     if out_path:
         write_panel(panel, out_path)

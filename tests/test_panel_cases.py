@@ -125,3 +125,12 @@ def test_djia_is_opt_in_and_csv_round_trip(spark, tmp_path):
     write_panel(plain, out)
     back = spark.read.option("header", True).csv(out)
     assert back.count() == plain.count() and back.columns == plain.columns
+
+
+def test_run_to_exit_labels_every_quarter_within_the_horizon(spark, tmp_path):
+    policies = P.normalize_policies(read_policy_raw(spark, _csv(str(tmp_path), EDGE[:1] + EDGE[3:4])))
+    spec = P.PanelSpec(horizon_qtrs=2, duration_scale=1, run_to_exit=True)
+    rows = P.build_panel_frame(policies, spec).orderBy("policy_id", "tenure_qtr").collect()
+    p1 = [(r["tenure_qtr"], r["y_surrender_next"]) for r in rows if r["policy_id"] == 1]
+    assert p1 == [(1, 0), (2, 0), (3, 1), (4, 1)]
+    assert [r for r in rows if r["policy_id"] == 4] == []
