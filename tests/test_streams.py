@@ -77,3 +77,16 @@ def test_payment_stream_restart_equals_batch(spark, tmp_path, odd_dir):
         q.awaitTermination()
     got = pay_stream.read_payment_features(spark, f"{work}/features")
     assert_same_rows(got, duck_query(odd_dir, STREAM_PAYMENT_FEATURES_SQL))
+
+
+def test_score_stream_with_bounded_dedupe_state(spark, tmp_path, odd_dir):
+    work = str(tmp_path)
+    feed = table_path(odd_dir, "scoring_requests")
+    schema = spark.read.parquet(feed).schema
+    model = StoredLogit.from_table(spark.read.parquet(table_path(odd_dir, "model_coefficients")),
+                                   config.DEFAULT_MODEL_NAME, config.DEFAULT_MODEL_VERSION)
+    q = scoring.start_score_stream(stream_source(spark, feed, schema), model, f"{work}/scores", f"{work}/q",
+                                   f"{work}/ckpt", dedupe_watermark="3650 days")
+    q.awaitTermination()
+    out = scoring.read_scores(spark, f"{work}/scores")
+    assert out.count() == out.select("request_id").distinct().count() > 0
