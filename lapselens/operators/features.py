@@ -173,10 +173,10 @@ class FittedEncoders:
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the encoder state as small Parquet tables under ``path``."""
         rows = self.to_rows()
-        spark.createDataFrame(rows["vocabulary"], "feature string, value string, id bigint").coalesce(1).write.mode("overwrite").parquet(f"{path}/vocabulary")
-        spark.createDataFrame(rows["moments"], "feature string, mean double, std double").coalesce(1).write.mode("overwrite").parquet(f"{path}/moments")
-        spark.createDataFrame(rows["onehot"], "feature string, level string, slot int").coalesce(1).write.mode("overwrite").parquet(f"{path}/onehot")
-        spark.createDataFrame(rows["columns"], "kind string, name string, position int").coalesce(1).write.mode("overwrite").parquet(f"{path}/columns")
+        spark.createDataFrame(rows["vocabulary"], "feature string, value string, id bigint").coalesce(1).write.mode("errorifexists").parquet(f"{path}/vocabulary")
+        spark.createDataFrame(rows["moments"], "feature string, mean double, std double").coalesce(1).write.mode("errorifexists").parquet(f"{path}/moments")
+        spark.createDataFrame(rows["onehot"], "feature string, level string, slot int").coalesce(1).write.mode("errorifexists").parquet(f"{path}/onehot")
+        spark.createDataFrame(rows["columns"], "kind string, name string, position int").coalesce(1).write.mode("errorifexists").parquet(f"{path}/columns")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> FittedEncoders:

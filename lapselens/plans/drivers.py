@@ -22,7 +22,7 @@ def top_coefficients(spark: SparkSession, data_dir: str, top: int = 25, out_path
     """
     out = explain.top_coefficients(read_table(spark, data_dir, "model_coefficients"), top)
     if out_path:
-        out.coalesce(1).write.mode("overwrite").option("header", True).csv(out_path)
+        out.coalesce(1).write.mode("errorifexists").option("header", True).csv(out_path)
     return out
 
 
@@ -34,8 +34,8 @@ def top_drivers(spark: SparkSession, data_dir: str, out_path: str | None = None)
     """
     out = explain.top_drivers(read_table(spark, data_dir, "model_coefficients"))
     if out_path:
-        out.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{out_path}/csv")
-        out.coalesce(1).write.mode("overwrite").json(f"{out_path}/json")
+        out.coalesce(1).write.mode("errorifexists").option("header", True).csv(f"{out_path}/csv")
+        out.coalesce(1).write.mode("errorifexists").json(f"{out_path}/json")
     return out
 
 

@@ -69,7 +69,7 @@ def write_report_json(report: DataFrame, out_path: str, model_col: str = "model_
     nested = report.groupBy(model_col).agg(
         F.array_sort(F.collect_list(F.struct("split", *metric_cols))).alias("splits")
     )
-    nested.coalesce(1).write.mode("overwrite").json(out_path)
+    nested.coalesce(1).write.mode("errorifexists").json(out_path)
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,8 +78,8 @@ def train_logistic(spark: SparkSession, data_dir: str, out_path: str | None = No
             F.lit(target).alias("target"), F.lit("logistic_balanced_l2").alias("model"),
             F.lit(json.dumps({"regularisation": "0.5*||beta||^2", "class_weight": "balanced", "max_iter": 200})).alias("settings"),
             *REPORT_COLUMNS,
-        ).coalesce(1).write.mode("overwrite").json(f"{out_path}/metrics")
-        scored.filter(F.col("split") == "test").select(*KEYS, "y_true", "y_prob").write.mode("overwrite").parquet(
+        ).coalesce(1).write.mode("errorifexists").json(f"{out_path}/metrics")
+        scored.filter(F.col("split") == "test").select(*KEYS, "y_true", "y_prob").write.mode("errorifexists").parquet(
             f"{out_path}/test_predictions"
         )
     return report
@@ -129,21 +129,21 @@ def train_embedding_mlp(spark: SparkSession, data_dir: str, out_path: str | None
     report = split_report(scored)
     if out_path:
         save_network(spark, out_path, enc, trained)
-        scored.filter(F.col("split") == "test").select(*KEYS, "y_true", "y_prob").write.mode("overwrite").parquet(
+        scored.filter(F.col("split") == "test").select(*KEYS, "y_true", "y_prob").write.mode("errorifexists").parquet(
             f"{out_path}/test_predictions"
         )
-        report.coalesce(1).write.mode("overwrite").json(f"{out_path}/metrics")
+        report.coalesce(1).write.mode("errorifexists").json(f"{out_path}/metrics")
     return report
 
 
 def save_network(spark: SparkSession, path: str, enc: FE.FittedEncoders, trained: network.TrainedNet) -> None:
     """Weights, architecture, history and encoders under ``path``."""
     enc.save(spark, f"{path}/encoders")
-    network.weights_frame(spark, trained.spec, trained.params).coalesce(1).write.mode("overwrite").parquet(f"{path}/weights")
+    network.weights_frame(spark, trained.spec, trained.params).coalesce(1).write.mode("errorifexists").parquet(f"{path}/weights")
     spark.createDataFrame([(trained.spec.to_json(), trained.best_epoch)], "architecture string, best_epoch int").coalesce(
         1
-    ).write.mode("overwrite").parquet(f"{path}/architecture")
-    network.history_frame(spark, trained).coalesce(1).write.mode("overwrite").parquet(f"{path}/history")
+    ).write.mode("errorifexists").parquet(f"{path}/architecture")
+    network.history_frame(spark, trained).coalesce(1).write.mode("errorifexists").parquet(f"{path}/history")
 
 
 def load_network(spark: SparkSession, path: str):

@@ -124,7 +124,7 @@ def feature_view(spark: SparkSession, data_dir: str, out_path: str | None = None
         n_view, n_keys = view.count(), keys.count()
         if n_view != n_keys:
             raise RuntimeError(f"feature view has {n_view} rows for {n_keys} snapshot keys")
-        view.withColumn("feature_version", F.lit(FEATURE_CONTRACT_VERSION)).write.mode("overwrite").partitionBy(
+        view.withColumn("feature_version", F.lit(FEATURE_CONTRACT_VERSION)).write.mode("errorifexists").partitionBy(
             "as_of_date"
         ).parquet(out_path)
     return view
@@ -365,7 +365,7 @@ def raw_policy_checks(spark: SparkSession, data_dir: str, quarantine_path: str |
     raw = P.normalize_policies(read_policy_raw(spark, table_path(data_dir, "policy_raw")), fill_ids=False)
     counts, quarantined = quality.raw_policy_checks(raw)
     if quarantine_path:
-        quarantined.write.mode("overwrite").parquet(quarantine_path)
+        quarantined.write.mode("errorifexists").parquet(quarantine_path)
     return counts
 
 
@@ -382,7 +382,7 @@ def quality_gates(spark: SparkSession, data_dir: str, quarantine_path: str | Non
         _snapshots_with_row_id(spark, data_dir), read_table(spark, data_dir, "product_catalog"), ["_file", "_row"]
     )
     if quarantine_path:
-        quarantined.write.mode("overwrite").parquet(quarantine_path)
+        quarantined.write.mode("errorifexists").parquet(quarantine_path)
     if audit_path:
         counts.write.mode("append").parquet(audit_path)
     return counts

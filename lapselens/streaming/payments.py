@@ -3,8 +3,8 @@
 Each micro-batch (``foreachBatch``):
 
 1. keeps the newest row per payment within the batch;
-2. appends those rows to a versions log partitioned by due month, under a
-   folder for the batch (a replayed batch overwrites its own folder);
+2. appends those rows to a versions log partitioned by due month, in a new
+   folder per batch attempt (a replayed batch adds identical versions);
 3. re-reads only the due months the batch touched (partition pruning),
    takes the current version of each payment (greatest ``loaded_at``) and
    recomputes the totals of the (policy, month) keys the batch touched;
@@ -14,8 +14,9 @@ Each micro-batch (``foreachBatch``):
 All steps are built-in DataFrame operations; a batch costs the size of the
 months it touches, not of the whole history.  Corrections replace what they
 correct, repeated rows change nothing, and rows loaded months late update
-their own month.  Offsets live in the checkpoint and every write is
-idempotent per batch, so a restart neither loses nor double-counts rows.
+their own month.  Offsets live in the checkpoint, versions are merged by
+greatest ``loaded_at`` and totals are read from the latest attempt of each
+batch, so a restart neither loses nor double-counts rows.
 """
 
 from __future__ import annotations
@@ -53,11 +54,12 @@ def merge_batch(batch: DataFrame, batch_id: int, versions_path: str, sink_path:
     if not months:
         newest.unpersist()
         return
-    newest.write.mode("overwrite").partitionBy("due_month").parquet(f"{versions_path}/batch_id={int(batch_id)}")
+    write_batch(newest, versions_path, batch_id, partition_by=["due_month"])
     try:
         log = spark.read.option("basePath", versions_path).parquet(versions_path)
     except AnalysisException:
-        log = newest.withColumn("batch_id", F.lit(int(batch_id)))
+        log = newest.withColumn("batch_id", F.lit(int(batch_id))).withColumn("attempt", F.lit(0).cast("long"))
+    # Versions are identical across attempts of a batch, so every attempt may be read.
     touched_months = log.filter(F.col("due_month").isin(*months)).select(*VERSION_COLS)
     current = latest_per_key(touched_months, ["payment_id"], "loaded_at")
     keys = newest.select(*KEY).distinct()
