@@ -41,7 +41,8 @@ def score_drift(scores: DataFrame, threshold: float = 0.5, score: str = "lapse_r
                 group: Sequence[str] = ("as_of_date", "model_name")) -> DataFrame:
     """Per run and model: n, mean, median, top-decile mean, share at or above ``threshold``."""
     group = list(group)
-    s = scores.filter(F.col(score).isNotNull())
+    # Read by the moments, the median and the top-decile mean: computed once.
+    s = scores.filter(F.col(score).isNotNull()).select(*group, score).persist()
     base = s.groupBy(*group).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(score).alias("mean_score"),

@@ -164,7 +164,7 @@ def cohort_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = pit.next_quarter_surrender(scores.select(*SCORE_KEY), _ended_policies(spark, data_dir))
     rows = scores.join(labels, SCORE_KEY).select(
         "as_of_date", "model_name", "policy_id", F.col("y").alias("y_true"), F.col("lapse_risk").alias("y_prob")
-    )
+    ).persist()
     group = ["as_of_date", "model_name"]
     rep = metrics.classification_report(rows, group, ["policy_id"])
     counts = rows.groupBy(*group).agg(
@@ -187,7 +187,7 @@ def score_backtest(spark: SparkSession, data_dir: str, k: int = 100) -> DataFram
     labels = pit.next_quarter_surrender(scores.select(*SCORE_KEY), _ended_policies(spark, data_dir))
     rows = scores.join(labels, SCORE_KEY).select(
         "as_of_date", "model_name", "policy_id", F.col("y").alias("y_true"), F.col("lapse_risk").alias("y_prob")
-    )
+    ).persist()
     group = ["as_of_date", "model_name"]
     top = metrics.top_k_positives(rows, group, None, ["policy_id"], k_rows=k)
     totals = rows.groupBy(*group).agg(F.sum("y_true").cast("long").alias("surrenders"))
