@@ -133,3 +133,12 @@ def test_join_encoding_equals_inline_encoding(spark, sf001):
               for r in FE.encode_categories_join(panel, FE.fit_vocabulary(train), config.CAT_COLS,
                                                  ["policy_id", "tenure_qtr"]).collect()}
     assert inline == joined
+
+
+def test_empty_validation_keeps_trained_weights(spark):
+    rows = [(i, 1, [i % 3, (i // 3) % 3], [0.0], int(i % 7 == 0)) for i in range(300)]
+    df = spark.createDataFrame(rows, "policy_id long, tenure_qtr long, x_cat array<bigint>, x_num array<double>, y int")
+    spec = network.NetSpec((3, 3), 1, hidden=(4,), dropout=0.0)
+    trained = network.fit_network(df, df.limit(0), spec, epochs=2, seed=3, n_shards=2)
+    assert len(trained.history) == 2 and trained.best_epoch == 2
+    assert not np.allclose(trained.params, network.init_params(spec, 3))
