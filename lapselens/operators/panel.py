@@ -82,11 +82,11 @@ class PanelSpec:
 
 
 def _source_name(df: DataFrame, snake: str) -> str | None:
-    """The column of ``df`` that holds normalised column ``snake``."""
+    """The column of ``df`` that holds normalised column ``snake`` (export or snake spelling)."""
     for raw, norm in RAW_TO_SNAKE.items():
         if norm == snake:
-            for candidate in (raw, snake, "duration" if snake == "duration_raw" else None):
-                if candidate and candidate in df.columns:
+            for candidate in (raw, snake):
+                if candidate in df.columns:
                     return candidate
     return None
 
