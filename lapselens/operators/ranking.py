@@ -6,17 +6,18 @@ buckets along the full sort order, each bucket is ranked by its own task,
 and a small table of bucket totals supplies every bucket's offset:
 
 1. count the rows; small inputs (one bucket) take the plain window;
-2. sample the sort tuple (bounded by ``max_buckets * samples_per_bucket``)
-   and pick bucket boundaries on the driver;
-3. assign each row its bucket with a vectorised binary search (Arrow batches);
-4. total each (group, bucket) and take prefix sums: that table has at most
-   ``groups * buckets`` rows and is joined back by broadcast;
-5. rank and sum inside each bucket with a window partitioned by
+2. range-partition on the full sort tuple (Spark's range partitioner
+   samples it) and take each row's partition id as its bucket; the result
+   is checkpointed so the buckets stay fixed if a stage is re-run;
+3. total each (group, bucket) and take prefix sums: that table has one row
+   per (group, bucket) and is joined back by broadcast once counted;
+4. rank and sum inside each bucket with a window partitioned by
    (group, bucket), then add the offsets.
 
-Boundaries include the tie-breaking keys, so a score shared by a third of
-all rows still spreads over many buckets.  Boundaries affect only balance;
-the ranks are exact whatever the sample.
+The range bounds include the tie-breaking keys, so a score shared by a
+third of all rows still spreads over many buckets; with ``spread_ties`` a
+seeded random column splits even exact copies.  Bounds affect only
+balance; the ranks are exact whatever the sample.
 """
 
 from __future__ import annotations
@@ -24,20 +25,15 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lapselens.runtime import BROADCAST_MAX_ROWS, cut_lineage, ship_library
+from lapselens.runtime import cut_lineage, small_side
 
-# Default sizing: rows one window task should sort, and sampling density.
+# Default sizing: rows one window task should sort, and the most buckets.
 ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 8192
-SAMPLES_PER_BUCKET = 16
-# Most rank groups (distinct values of the partition columns) when bucketing.
-MAX_GROUPS = 100_000
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType)
 
@@ -61,21 +57,6 @@ def _order_key(df: DataFrame, name: str, ascending: bool) -> Column:
     return c if ascending else -c
 
 
-def _bucketizer(boundaries: list[tuple], dtypes: list[str]):
-    """A pandas UDF: number of boundaries less than or equal to each tuple."""
-    fields = [(f"k{i}", "f8" if t == "double" else "i8") for i, t in enumerate(dtypes)]
-    bounds = np.array([tuple(b) for b in boundaries], dtype=fields)
-
-    @F.pandas_udf(T.IntegerType())
-    def bucket_of(keys: pd.DataFrame) -> pd.Series:
-        rows = np.empty(len(keys), dtype=fields)
-        for i, (name, _) in enumerate(fields):
-            rows[name] = keys.iloc[:, i].to_numpy()
-        return pd.Series(np.searchsorted(bounds, rows, side="right").astype(np.int32))
-
-    return bucket_of
-
-
 def rank_rows(
     df: DataFrame,
     order: Sequence[tuple[str, bool]],
@@ -117,46 +98,17 @@ def rank_rows(
 
     n = keyed.count() if n_rows is None else int(n_rows)
     n_buckets = min(max_buckets, max(1, math.ceil(n / max(1, rows_per_bucket))))
-    boundaries: list[tuple] = []
-    n_groups = 1
-    groups = []
-    if n_buckets > 1 and group:
-        groups = keyed.select(*group).distinct().limit(MAX_GROUPS + 1).collect()
-        if len(groups) > MAX_GROUPS:
-            # Many groups: the window partitioned by group alone is already spread out.
-            n_buckets = 1
-    if n_buckets > 1 and spread_ties:
-        keyed = keyed.withColumn("_tie", F.rand(seed))
-        key_names.append("_tie")
+    bucketed = n_buckets > 1
+    if bucketed:
+        if spread_ties:
+            keyed = keyed.withColumn("_tie", F.rand(seed))
+            key_names.append("_tie")
+        # Spark's range partitioner samples the full sort tuple (groups first,
+        # then keys), so partition ids are range buckets in sort order.  The
+        # checkpoint fixes them: a re-run stage cannot draw other bounds.
+        order_cols = [F.col(c).asc_nulls_first() for c in group] + [F.col(k).asc_nulls_first() for k in key_names]
+        keyed = keyed.repartitionByRange(n_buckets, *order_cols).withColumn("_bucket", F.spark_partition_id())
         keyed = cut_lineage(keyed)
-    if n_buckets > 1:
-        # Group columns lead the sort tuple through a dense group id.
-        tuple_cols = list(key_names)
-        if group:
-            n_groups = len(groups)
-            schema = T.StructType([keyed.schema[c] for c in group] + [T.StructField("_gid", T.LongType())])
-            ids = df.sparkSession.createDataFrame(
-                [tuple(g) + (i,) for i, g in enumerate(sorted(groups, key=lambda r: tuple((v is None, str(v)) for v in r)))],
-                schema,
-            )
-            keyed = keyed.join(F.broadcast(ids), [keyed[c].eqNullSafe(ids[c]) for c in group], "left").drop(
-                *[ids[c] for c in group]
-            )
-            tuple_cols = ["_gid"] + tuple_cols
-        frac = min(1.0, SAMPLES_PER_BUCKET * n_buckets / max(1, n))
-        sample = keyed.select(*tuple_cols).sample(False, frac, seed).dropna().collect()
-        sample.sort()
-        step = len(sample) / n_buckets
-        picked = {tuple(sample[int(step * i)]) for i in range(1, n_buckets) if int(step * i) < len(sample)}
-        boundaries = sorted(picked)
-        dtypes = [
-            "double" if isinstance(keyed.schema[c].dataType, T.DoubleType) else "long" for c in tuple_cols
-        ]
-    if boundaries:
-        ship_library(df.sparkSession)
-        bucket_udf = _bucketizer(boundaries, dtypes)
-        keyed = keyed.withColumn("_bucket", bucket_udf(F.struct(*tuple_cols)))
-        keyed = keyed.persist()
     else:
         keyed = keyed.withColumn("_bucket", F.lit(0))
 
@@ -167,7 +119,7 @@ def rank_rows(
     for out, sn in sum_names.items():
         local = local.withColumn(f"_local_{sn}", F.sum(sn).over(frame))
 
-    if boundaries:
+    if bucketed:
         totals = keyed.groupBy(*part).agg(
             F.count(F.lit(1)).alias("_cnt"), *[F.sum(sn).alias(f"_tot_{sn}") for sn in sum_names.values()]
         )
@@ -180,9 +132,8 @@ def rank_rows(
                 for sn in sum_names.values()
             ],
         )
-        # At most (groups x buckets) rows, both counted above.
-        small = n_groups * (len(boundaries) + 1) <= BROADCAST_MAX_ROWS
-        local = local.join(F.broadcast(offsets) if small else offsets, part, "left")
+        # One row per (group, bucket): counted before it is broadcast.
+        local = local.join(small_side(offsets), part, "left")
     else:
         local = local.withColumn("_off", F.lit(0))
         for sn in sum_names.values():
