@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapselens.llm import decontaminate, jaccard_join, language, line_dedup, packing, sharding, tokens, topk_search, warc
+from lapselens.llm import decontaminate, jaccard_join, language, line_dedup, packing, secrets, sharding, surrogates, tokens, topk_search, warc
 from lapselens.llm.common import written
 from lapselens.runtime import new_work_dir
 from lapselens.sources.tables import read_table
@@ -84,3 +84,14 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents grouped by links of 90 percent common three-word shingles."""
     return jaccard_join.near_duplicates(read_table(spark, data_dir, "documents"), words=3, percent=90)
+
+
+def replace_personal_data(spark: SparkSession, data_dir: str, key: str = "change-me") -> DataFrame:
+    """Documents with every piece of personal data replaced; pass your own secret ``key``."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return surrogates.replace_entities(docs, key)
+
+
+def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in all documents; the source of a document is its path."""
+    return secrets.scan_secrets(read_table(spark, data_dir, "documents"), path_col="source")
