@@ -39,16 +39,14 @@ def parsed_tenure(v: Column) -> Column:
     """
     x = _field(v, "tenure_qtr")
     kind = _kind(x)
-    as_dec = F.try_variant_get(x, "$", "decimal(38,6)")
+    as_dec = F.try_variant_get(x, "$", "decimal(38,28)")
     as_str = F.try_variant_get(x, "$", "string")
     from_number = F.when(
         _is_number(kind) & (as_dec == F.floor(as_dec)) & (as_dec >= 1) & (as_dec <= 2147483647),
         as_dec.cast("int"),
     )
-    from_string = F.when(
-        (kind == "STRING") & as_str.rlike(_INT_DIGITS) & (F.length(as_str) <= 10),
-        as_str.try_cast("long"),
-    )
+    digits = F.regexp_replace(as_str, "^0+", "")
+    from_string = F.when((kind == "STRING") & as_str.rlike(_INT_DIGITS), digits.try_cast("long"))
     from_string = F.when((from_string >= 1) & (from_string <= 2147483647), from_string.cast("int"))
     return F.coalesce(from_number, from_string)
 

@@ -2,8 +2,8 @@
 
 Encoder state is fitted on the training split only and is model-sized (a few
 entries per category level), so it is collected once and applied to every row
-as literal maps and arrays that stay inside whole-stage codegen.  Vocabulary
-size is checked before it is inlined; larger vocabularies fall back to joins.
+as literal maps and arrays that stay inside whole-stage codegen.  Category ids
+alone can also be looked up by joins, which suits vocabularies of any size.
 """
 
 from __future__ import annotations
@@ -16,9 +16,7 @@ from pyspark.sql import functions as F
 
 from lapselens import config
 from lapselens.operators.portfolio import unpivot_levels
-
-# Largest vocabulary inlined into expressions; larger ones use a join.
-INLINE_VOCAB_MAX = 50_000
+from lapselens.runtime import small_side
 
 
 def fit_vocabulary(train: DataFrame, cat_cols: Sequence[str] = config.CAT_COLS) -> DataFrame:
@@ -121,34 +119,22 @@ class FittedEncoders:
 
     @staticmethod
     def fit(train: DataFrame, cat_cols: Sequence[str] = config.CAT_COLS, num_cols: Sequence[str] = config.NUM_COLS) -> FittedEncoders:
-        """Fit on training rows with two small aggregates; collects only model-sized state.
+        """Fit on training rows; collects only model-sized state.
 
-        One grouped count of (feature, level) gives the vocabularies, the
-        one-hot levels and whether NULLs occur; one aggregate gives the
-        moments.  The level table is checked against the inline limit before
-        it is collected.
+        The ids come from ``fit_vocabulary``, the one-hot slots from the levels
+        that occur.  Without ``cat_cols`` only the moments are fitted.
         """
         cat_cols, num_cols = list(cat_cols), list(num_cols)
-        levels = unpivot_levels(train, cat_cols).groupBy("feature", "level").agg(F.count(F.lit(1)).alias("n"))
-        rows = levels.limit(INLINE_VOCAB_MAX + 1).collect()
-        if len(rows) > INLINE_VOCAB_MAX:
-            raise ValueError(
-                f"more than {INLINE_VOCAB_MAX} category levels; use encode_categories_join for large vocabularies"
-            )
-        per: dict[str, set] = {c: set() for c in cat_cols}
-        has_null = {c: False for c in cat_cols}
-        for r in rows:
-            if r["level"] is None:
-                has_null[r["feature"]] = True
-            else:
-                per[r["feature"]].add(r["level"])
-        vocab: dict[str, dict[str, int]] = {}
-        for c in cat_cols:
-            values = (set(per[c]) | ({config.NULL_TOKEN} if has_null[c] else set())) - {config.UNKNOWN_TOKEN}
-            vocab[c] = {config.UNKNOWN_TOKEN: 0}
-            vocab[c].update({v: i + 1 for i, v in enumerate(sorted(values, key=lambda x: x.encode("utf-8")))})
+        vocab: dict[str, dict[str, int]] = {c: {} for c in cat_cols}
+        levels: dict[str, list[str | None]] = {c: [] for c in cat_cols}
+        if cat_cols:
+            for r in fit_vocabulary(train, cat_cols).collect():
+                vocab[r["feature"]][r["value"]] = int(r["id"])
+            for r in unpivot_levels(train, cat_cols).select("feature", "level").distinct().orderBy("level").collect():
+                levels[r["feature"]].append(r["level"])
+        onehot = {c: [x for x in found if x is not None] for c, found in levels.items()}
+        has_null = {c: None in found for c, found in levels.items()}
         moments = {r["feature"]: (r["mean"], r["std"]) for r in fit_moments(train, num_cols).collect()}
-        onehot = {c: sorted(per[c], key=lambda x: x.encode("utf-8")) for c in cat_cols}
         return FittedEncoders(
             cat_cols,
             num_cols,
@@ -247,21 +233,21 @@ def encode_categories(rows: DataFrame, enc: FittedEncoders, keep: Sequence[str]
     return rows.select(*keep, F.array(*enc.cat_ids()).alias("x_cat"))
 
 
-def encode_categories_join(rows: DataFrame, vocab: DataFrame, cat_cols: Sequence[str], row_key: Sequence[str]) -> DataFrame:
-    """``x_cat`` through a join with the vocabulary table (for very large vocabularies).
+def encode_categories_join(
+    rows: DataFrame, vocab: DataFrame, cat_cols: Sequence[str] = config.CAT_COLS,
+    keep: Sequence[str] = ("policy_id", "tenure_qtr", "split"),
+) -> DataFrame:
+    """``x_cat`` by one left join with the vocabulary table per category.
 
-    ``row_key`` must identify rows; ids are looked up per (feature, value)
-    with a shuffle join and regrouped per row in feature order.
+    Suits vocabularies of any size and keeps repeated rows.
     """
-    long = unpivot_levels(rows, cat_cols, row_key).select(
-        *row_key, "feature", F.coalesce(F.col("level"), F.lit(config.NULL_TOKEN)).alias("value")
-    )
-    pos = F.create_map(*[x for i, c in enumerate(cat_cols) for x in (F.lit(c), F.lit(i))])
-    joined = long.join(vocab, ["feature", "value"], "left").select(
-        *row_key, pos[F.col("feature")].alias("_p"), F.coalesce(F.col("id"), F.lit(0).cast("long")).alias("id")
-    )
-    grouped = joined.groupBy(*row_key).agg(F.array_sort(F.collect_list(F.struct("_p", "id"))).alias("_ids"))
-    return grouped.select(*row_key, F.transform("_ids", lambda s: s["id"]).alias("x_cat"))
+    out = rows.select(*keep, *[F.coalesce(F.col(c).cast("string"), F.lit(config.NULL_TOKEN)).alias(f"_v{i}")
+                               for i, c in enumerate(cat_cols)])
+    for i, c in enumerate(cat_cols):
+        ids = vocab.filter(F.col("feature") == c).select(F.col("value").alias(f"_v{i}"), F.col("id").alias(f"_i{i}"))
+        out = out.join(small_side(ids), f"_v{i}", "left")
+    found = [F.coalesce(F.col(f"_i{i}"), F.lit(0).cast("long")) for i in range(len(cat_cols))]
+    return out.select(*keep, F.array(*found).alias("x_cat"))
 
 
 def impute_standardize(rows: DataFrame, enc: FittedEncoders, keep: Sequence[str] = ("policy_id", "tenure_qtr", "split")) -> DataFrame:

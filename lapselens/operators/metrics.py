@@ -11,6 +11,7 @@ score from those running counts and only rank the rows tied at the cut.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -284,7 +285,8 @@ def interpolated_quantiles(
     """Per group, an array of linearly interpolated quantiles of ``value``.
 
     Position ``q*(n-1)`` in ascending order, interpolating between the two
-    neighbouring values.  Values are first collapsed to distinct values with
+    neighbouring values; ``q`` is taken as a fraction, so a position that is a
+    whole number is exactly that value.  Values are first collapsed to distinct values with
     counts, and only the few order statistics needed are looked up, so no
     task buffers a whole group.
     """
@@ -293,13 +295,12 @@ def interpolated_quantiles(
     distinct = base.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
     ranked = rank_rows(distinct, [(value, True)], group, rank_col="_r", running_sums={"_cum": "_c"})
     sizes = base.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    q_arr = F.array(*[F.lit(float(q)) for q in qs])
-    wanted = sizes.select(
-        *group, "_n", F.posexplode(q_arr).alias("_qi", "_q")
-    ).withColumn("_pos", F.col("_q") * (F.col("_n") - 1))
-    wanted = wanted.withColumn("_lo", F.floor("_pos").cast("long")).withColumn(
-        "_hi", F.least(F.ceil("_pos").cast("long"), F.col("_n") - 1)
-    )
+    fractions = [Fraction(q).limit_denominator(1_000_000) for q in qs]
+    q_arr = F.array(*[F.struct(F.lit(i).alias("_qi"), F.lit(q.numerator).cast("long").alias("_up"),
+                               F.lit(q.denominator).cast("long").alias("_down")) for i, q in enumerate(fractions)])
+    wanted = sizes.select(*group, "_n", F.inline(q_arr)).withColumn("_at", F.col("_up") * (F.col("_n") - 1))
+    wanted = wanted.withColumn("_lo", F.expr("_at div _down")).withColumn("_part", F.col("_at") % F.col("_down") / F.col("_down"))
+    wanted = wanted.withColumn("_hi", F.col("_lo") + F.when(F.col("_part") > 0, 1).otherwise(0))
     needed = wanted.select(*group, F.explode(F.array("_lo", "_hi")).alias("_idx")).distinct()
     located = ranked.select(*group, value, "_c", "_cum").join(small_side(needed), group).filter(
         (F.col("_cum") - F.col("_c") <= F.col("_idx")) & (F.col("_idx") < F.col("_cum"))
@@ -309,7 +310,7 @@ def interpolated_quantiles(
     hi = vals.select(*group, F.col("_idx").alias("_hi"), F.col("_v").alias("_vhi"))
     edges = wanted.join(lo, group + ["_lo"]).join(hi, group + ["_hi"])
     edges = edges.withColumn(
-        "_e", F.col("_vlo") + (F.col("_pos") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo"))
+        "_e", F.col("_vlo") + F.col("_part") * (F.col("_vhi") - F.col("_vlo"))
     )
     return edges.groupBy(*group).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("_qi", "_e"))), lambda s: s["_e"]).alias(name),

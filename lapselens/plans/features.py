@@ -40,14 +40,14 @@ def _fitted(spark: SparkSession, data_dir: str):
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six category ids per panel row with the training vocabulary."""
-    panel, enc = _fitted(spark, data_dir)
-    return FE.encode_categories(panel, enc)
+    panel = load_panel(spark, data_dir)
+    return FE.encode_categories_join(panel, FE.fit_vocabulary(select_split(panel, "train")).persist())
 
 
 def impute_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Imputed, z-scored numerics per panel row with the training moments."""
-    panel, enc = _fitted(spark, data_dir)
-    return FE.impute_standardize(panel, enc)
+    panel = load_panel(spark, data_dir)
+    return FE.impute_standardize(panel, FE.FittedEncoders.fit(select_split(panel, "train"), cat_cols=()))
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -139,7 +139,7 @@ def macro_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ended_policies(spark: SparkSession, data_dir: str) -> DataFrame:
-    policies = load_policies(spark, data_dir)
+    policies = load_policies(spark, data_dir, fill_ids=False)
     return pit.policy_end_dates(policies, P.duration_scale_value(policies))
 
 
@@ -181,12 +181,14 @@ def score_backtest(spark: SparkSession, data_dir: str, k: int = 100) -> DataFram
     Per (as_of_date, model_name) with a closed outcome window: the top ``k``
     policies by score (ties by policy id), the surrenders among them, and
     precision (surrenders / list size) and recall (their share of all the
-    run's surrenders).
+    run's surrenders).  The list is the one that was sent: policies without a
+    raw record stay on it and count as no surrender.
     """
     scores = _closed(_current_scores(spark, data_dir, ["lapse_risk"]).filter(F.col("lapse_risk").isNotNull()))
     labels = pit.next_quarter_surrender(scores.select(*SCORE_KEY), _ended_policies(spark, data_dir))
-    rows = scores.join(labels, SCORE_KEY).select(
-        "as_of_date", "model_name", "policy_id", F.col("y").alias("y_true"), F.col("lapse_risk").alias("y_prob")
+    rows = scores.join(labels, SCORE_KEY, "left").select(
+        "as_of_date", "model_name", "policy_id",
+        F.coalesce("y", F.lit(0)).alias("y_true"), F.col("lapse_risk").alias("y_prob"),
     ).persist()
     group = ["as_of_date", "model_name"]
     top = metrics.top_k_positives(rows, group, None, ["policy_id"], k_rows=k)
@@ -248,13 +250,14 @@ def score_batch(
     with ``history_path`` the scores are upserted into the score history.
     """
     snaps = _current_snapshots(spark, data_dir)
+    run_time = scored_at or datetime.datetime.now(datetime.timezone.utc).replace(microsecond=0)
     if audit_path:
         counts, _ = quality.quality_gates(
             _snapshots_with_row_id(spark, data_dir), read_table(spark, data_dir, "product_catalog"), ["_file", "_row"]
         )
-        counts.withColumn("model_version", F.lit(model_version)).write.mode("append").parquet(audit_path)
+        run = {"model_version": F.lit(model_version), "scored_at": F.lit(run_time)}
+        counts.withColumns(run).write.mode("append").parquet(audit_path)
     model = _stored_model(spark, data_dir, model_version)
-    run_time = scored_at or datetime.datetime.now(datetime.timezone.utc).replace(microsecond=0)
     scores = snaps.select(
         "policy_id",
         "as_of_date",
@@ -854,10 +857,10 @@ SCORE_BACKTEST_SQL = _CURRENT_SQL + _ENDS_CTE + """
              AND CAST(as_of_date + INTERVAL 3 MONTH AS DATE) <= DATE '2008-12-31'),
 lab AS (""" + _labels_sql("closed", "k.policy_id, k.as_of_date, k.model_name") + """),
 r AS (
-  SELECT c.as_of_date, c.model_name, lab.y,
+  SELECT c.as_of_date, c.model_name, COALESCE(lab.y, 0) AS y,
     ROW_NUMBER() OVER (PARTITION BY c.as_of_date, c.model_name ORDER BY c.lapse_risk DESC, c.policy_id) AS rnk,
     COUNT(*) OVER (PARTITION BY c.as_of_date, c.model_name) AS n
-  FROM closed c JOIN lab USING (policy_id, as_of_date, model_name)
+  FROM closed c LEFT JOIN lab USING (policy_id, as_of_date, model_name)
 )
 SELECT as_of_date, model_name, MAX(n) AS n, MAX(LEAST(n, 100)) AS list_size,
   CAST(SUM(CASE WHEN rnk <= 100 THEN y ELSE 0 END) AS BIGINT) AS listed_surrenders,

@@ -18,9 +18,9 @@ from lapselens.sources.policy_raw import read_policy_raw
 from lapselens.sources.sinks import write_manifest, write_panel
 
 
-def load_policies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Normalised raw policy records, missing ids filled by input position."""
-    return P.normalize_policies(read_policy_raw(spark, table_path(data_dir, "policy_raw")))
+def load_policies(spark: SparkSession, data_dir: str, fill_ids: bool = True) -> DataFrame:
+    """Normalised raw policy records; with ``fill_ids`` missing ids are filled by input position."""
+    return P.normalize_policies(read_policy_raw(spark, table_path(data_dir, "policy_raw")), fill_ids)
 
 
 def load_panel(spark: SparkSession, data_dir: str, spec: P.PanelSpec = P.PanelSpec()) -> DataFrame:
@@ -106,42 +106,40 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.survival_curve(panel, "issue_year")
 
 
-# The panel in DuckDB SQL over ``policy_raw``, at the default parameters.
+# The panel in DuckDB SQL over ``policy_raw``, at the default parameters.  Each
+# policy meets the quarters it was seen in force; its exit, if any, is one
+# (quarter, cause) that the row before it carries as a label.
 PANEL_CTE_SQL = """
-WITH raw AS (
-  SELECT COALESCE(policy_id, ROW_NUMBER() OVER ()) AS policy_id, issue_date,
-    duration AS duration_raw, acc_death_rider, gender, premium_frequency, risk_state,
-    underwriting_age, living_place, annual_premium, djia, termination_cause,
-    surrender, death, other, allcause
+WITH sc AS (
+  SELECT COUNT(duration) AS n_durations, QUANTILE_CONT(duration, 0.99) AS p99,
+    IF(QUANTILE_CONT(duration, 0.99) < 5, 100, 1) AS scale
   FROM policy_raw
-), sc AS (
-  SELECT CASE WHEN QUANTILE_CONT(duration_raw, 0.99) < 5 THEN 100 ELSE 1 END AS scale,
-         COUNT(duration_raw) AS n_durations,
-         QUANTILE_CONT(duration_raw, 0.99) AS p99
-  FROM raw
 ), base AS (
-  SELECT raw.*, CAST(ROUND(duration_raw * sc.scale) AS INTEGER) AS duration_qtr,
-    COALESCE(CAST(ROUND(duration_raw * sc.scale) AS INTEGER),
-             (2008 * 4 + 4) - (YEAR(issue_date) * 4 + QUARTER(issue_date)) + 1) AS duration_obs_qtr
-  FROM raw CROSS JOIN sc
-), expanded AS (
-  SELECT *, UNNEST(GENERATE_SERIES(1, duration_obs_qtr - 1)) AS q
-  FROM base WHERE duration_obs_qtr - 1 >= 1
+  SELECT * EXCLUDE (policy_id, duration), duration AS duration_raw,
+    COALESCE(policy_id, ROW_NUMBER() OVER ()) AS policy_id,
+    CAST(ROUND(duration * (SELECT scale FROM sc)) AS INTEGER) AS duration_qtr,
+    COALESCE(CAST(ROUND(duration * (SELECT scale FROM sc)) AS INTEGER),
+             DATE_DIFF('quarter', issue_date, DATE '2008-12-31') + 1) AS duration_obs_qtr
+  FROM policy_raw
+), lives AS (
+  SELECT *, IF(allcause = 1, duration_qtr, NULL) AS exit_qtr,
+    UNNEST(RANGE(1, CAST(GREATEST(duration_obs_qtr, 1) AS BIGINT))) AS tenure_qtr
+  FROM base WHERE duration_obs_qtr IS NOT NULL
+), dated AS (
+  SELECT *, CAST(issue_date + TO_MONTHS(CAST(3 * tenure_qtr - 3 AS INTEGER)) AS DATE) AS as_of_date,
+    COALESCE(exit_qtr - 1 = tenure_qtr, FALSE) AS leaves
+  FROM lives
 ), panel AS (
-  SELECT policy_id, issue_date, CAST(q AS BIGINT) AS tenure_qtr,
-    CAST(issue_date + TO_MONTHS(CAST(3 * (q - 1) AS INTEGER)) AS DATE) AS as_of_date,
-    gender, premium_frequency, risk_state, underwriting_age, living_place, acc_death_rider,
-    annual_premium,
-    CAST(YEAR(issue_date + TO_MONTHS(CAST(3 * (q - 1) AS INTEGER))) AS BIGINT) AS as_of_year,
-    CAST(QUARTER(issue_date + TO_MONTHS(CAST(3 * (q - 1) AS INTEGER))) AS BIGINT) AS as_of_quarter,
-    CASE WHEN CAST(issue_date + TO_MONTHS(CAST(3 * (q - 1) AS INTEGER)) AS DATE) <= DATE '2006-12-31' THEN 'train'
-         WHEN CAST(issue_date + TO_MONTHS(CAST(3 * (q - 1) AS INTEGER)) AS DATE) <= DATE '2007-12-31' THEN 'val'
-         ELSE 'test' END AS split,
-    CASE WHEN allcause = 1 AND surrender = 1 AND duration_qtr = q + 1 THEN 1 ELSE 0 END AS y_surrender_next,
-    CASE WHEN allcause = 1 AND death = 1 AND duration_qtr = q + 1 THEN 1 ELSE 0 END AS y_death_next,
-    CASE WHEN allcause = 1 AND other = 1 AND duration_qtr = q + 1 THEN 1 ELSE 0 END AS y_other_next,
-    CASE WHEN allcause = 1 AND duration_qtr = q + 1 THEN 1 ELSE 0 END AS y_any_next
-  FROM expanded
+  SELECT policy_id, issue_date, tenure_qtr, as_of_date, gender, premium_frequency, risk_state,
+    underwriting_age, living_place, acc_death_rider, annual_premium,
+    YEAR(as_of_date) AS as_of_year, QUARTER(as_of_date) AS as_of_quarter,
+    CASE WHEN as_of_date > DATE '2007-12-31' OR as_of_date IS NULL THEN 'test'
+         WHEN as_of_date > DATE '2006-12-31' THEN 'val' ELSE 'train' END AS split,
+    CAST(leaves AND COALESCE(surrender = 1, FALSE) AS INTEGER) AS y_surrender_next,
+    CAST(leaves AND COALESCE(death = 1, FALSE) AS INTEGER) AS y_death_next,
+    CAST(leaves AND COALESCE(other = 1, FALSE) AS INTEGER) AS y_other_next,
+    CAST(leaves AS INTEGER) AS y_any_next
+  FROM dated
 )"""
 
 BUILD_PANEL_SQL = PANEL_CTE_SQL + "\nSELECT * FROM panel\n"

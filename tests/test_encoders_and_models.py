@@ -59,14 +59,15 @@ def test_logistic_fit_matches_newton(spark):
 
 
 def test_network_shape_and_parameter_count():
-    spec = network.NetSpec((5, 3, 10), 2)
-    assert spec.emb_dims == [3, 2, 5]
-    assert network.n_params(spec) == 10_056
+    spec = network.NetSpec((7, 2), 3, hidden=(6, 4))
+    assert spec.emb_dims == [4, 2]
+    # Embeddings 7*4 + 2*2, then 9 inputs to 6, 4 and 1 units, each with a bias.
+    assert network.n_params(spec) == 32 + 60 + 28 + 5
     params = network.init_params(spec, 0)
     rng = np.random.default_rng(1)
-    x_cat = np.stack([rng.integers(0, c, 8) for c in spec.cardinalities], axis=1)
-    z = network.predict_logits(spec, params, x_cat, rng.normal(size=(8, 2)))
-    assert z.shape == (8,)
+    x_cat = np.stack([rng.integers(0, c, 11) for c in spec.cardinalities], axis=1)
+    z = network.predict_logits(spec, params, x_cat, rng.normal(size=(11, 3)))
+    assert z.shape == (11,)
 
 
 def test_network_gradient_matches_finite_differences():
@@ -120,7 +121,6 @@ def test_saved_model_reloads_with_equal_scores(spark, tmp_path, sf001):
 
 
 def test_join_encoding_equals_inline_encoding(spark, sf001):
-    from lapselens import config
     from lapselens.operators.panel import select_split
     from lapselens.plans.panel import load_panel
 
@@ -130,8 +130,7 @@ def test_join_encoding_equals_inline_encoding(spark, sf001):
     inline = {(r["policy_id"], r["tenure_qtr"]): list(r["x_cat"])
               for r in FE.encode_categories(panel, enc, keep=["policy_id", "tenure_qtr"]).collect()}
     joined = {(r["policy_id"], r["tenure_qtr"]): list(r["x_cat"])
-              for r in FE.encode_categories_join(panel, FE.fit_vocabulary(train), config.CAT_COLS,
-                                                 ["policy_id", "tenure_qtr"]).collect()}
+              for r in FE.encode_categories_join(panel, FE.fit_vocabulary(train)).collect()}
     assert inline == joined
 
 

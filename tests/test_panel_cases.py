@@ -26,21 +26,20 @@ def _csv(tmp_path, lines, name="raw.csv"):
 
 def test_export_layout_smoke(spark, tmp_path):
     path = _csv(str(tmp_path), [
-        "1,2000-01-01,0.10,NoRider,Male,Annual,NonSmoker,Middle,Other,0.1,0.0,surrender,1,0,0,1",
-        "2,2000-01-01,,Rider,Female,InfraAnnual,Smoker,Young,Other,-0.2,0.0,,0,0,0,0",
+        "71,2004-05-17,0.06,Rider,Female,SupraAnnual,Smoker,Old,South,1.4,0.3,surrender,1,0,0,1",
+        "72,2006-02-28,,NoRider,Male,Annual,NonSmoker,Young,Midwest,-0.7,0.3,,0,0,0,0",
     ])
     policies = P.normalize_policies(read_policy_raw(spark, path))
     assert P.duration_scale_value(policies) == 100
     panel = P.build_panel_frame(policies)
-    assert panel.count() == 44
+    # Policy 71 is seen for 5 quarters before its sixth; 72 from Q1 2006 to Q4 2008 has 12, so 11 rows.
+    assert panel.count() == 16
     counts = {r["split"]: (r["n"], r["surrender_rate"]) for r in P.split_summary(panel).collect()}
-    assert counts["train"][0] == 37 and counts["val"][0] == 4 and counts["test"][0] == 3
-    assert counts["train"][1] == pytest.approx(1 / 37)
-    p1 = panel.filter("policy_id = 1").orderBy("tenure_qtr").collect()
-    assert [r["tenure_qtr"] for r in p1] == list(range(1, 10))
-    assert [r["tenure_qtr"] for r in p1 if r["y_surrender_next"] == 1] == [9]
-    assert [r["tenure_qtr"] for r in p1 if r["y_any_next"] == 1] == [9]
-    assert panel.filter("policy_id = 2").count() == 35
+    assert counts["train"][0] == 9 and counts["val"][0] == 4 and counts["test"][0] == 3
+    assert counts["train"][1] == pytest.approx(1 / 9)
+    leaving = panel.filter("policy_id = 71").orderBy("tenure_qtr").collect()
+    assert [(r["tenure_qtr"], r["y_surrender_next"], r["y_any_next"]) for r in leaving] == [
+        (1, 0, 0), (2, 0, 0), (3, 0, 0), (4, 0, 0), (5, 1, 1)]
 
 
 EDGE = [

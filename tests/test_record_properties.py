@@ -32,7 +32,7 @@ def expected_errors(payload: str) -> list[str]:
     elif isinstance(t, float):
         ok = t.is_integer() and 1 <= t <= INT_MAX
     elif isinstance(t, str):
-        ok = bool(re.fullmatch(r"[0-9]+", t)) and len(t) <= 10 and 1 <= int(t) <= INT_MAX
+        ok = bool(re.fullmatch(r"[0-9]+", t)) and 1 <= int(t) <= INT_MAX
     if not ok:
         bad.append("tenure_qtr")
     for c in CATS:
@@ -56,7 +56,7 @@ def expected_errors(payload: str) -> list[str]:
 value = st.one_of(
     st.integers(min_value=-3, max_value=200),
     st.floats(min_value=-50, max_value=200, allow_nan=False, allow_infinity=False).map(lambda x: round(x, 2)),
-    st.sampled_from(["12", "007", "12.0", "-3", "", "Male", " Annual", "n/a", "1e3", ".5", "+2.25"]),
+    st.sampled_from(["12", "007", "000000000012", "99999999999", 12.0000001, "12.0", "-3", "", "Male", " Annual", "n/a", "1e3", ".5", "+2.25"]),
     st.none(),
     st.booleans(),
     st.just("__missing__"),
