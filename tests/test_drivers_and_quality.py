@@ -86,7 +86,7 @@ def test_record_validation(spark):
         assert out[i]["errors"] == errors, (i, out[i]["errors"])
         assert out[i]["valid"] == (errors == [])
     assert out[3]["tenure_qtr"] == 12 and out[3]["annual_premium"] == 0.5 and out[3]["gender"] == "male"
-    assert out[3]["premium_frequency"] == "Annual" and out[3]["tenure_qtr"] is None
+    assert out[5]["premium_frequency"] == "Annual" and out[5]["tenure_qtr"] is None
     assert json.loads(PAYLOADS[0][0])["tenure_qtr"] == out[0]["tenure_qtr"]
 
 
