@@ -39,7 +39,8 @@ COMMON = 8
 MIN_SCORE = 0.5
 MATCH, MISMATCH, GAP = 1.0, -0.5, -0.5
 _MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~«»¿¡…–—“”‘’"
-BATCH_BYTES = 16_000_000
+# Bytes of text searched at once; the arrays made for them are about ten times as large.
+BATCH_BYTES = 2_000_000
 
 
 class Items(NamedTuple):

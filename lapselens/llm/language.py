@@ -30,6 +30,8 @@ FILTERS = 8
 SAMPLE_PER_LANGUAGE = 800
 # Windows that are scored together.
 CHUNK = 32
+# Texts that are taken out of an Arrow batch together.
+ROWS = 500
 UNDETERMINED = "und"
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -160,7 +162,9 @@ def fit_language_model(
     return train_network(windows, labels, languages)
 
 
-def _scorer(network: ByteNetwork) -> Callable:
+def _scorer(network: ByteNetwork, kept: list[int]) -> Callable:
+    """Scorer of batches (has a letter, text, others), which returns the columns ``kept`` by position."""
+
     def probabilities(texts: list[bytes | None], pairs: list[np.ndarray]) -> np.ndarray:
         """Byte-weighted mean probabilities of each text; texts without windows get zeros."""
         total = np.zeros((len(texts), len(network.languages)))
@@ -196,15 +200,19 @@ def _scorer(network: ByteNetwork) -> Callable:
         names = np.array(network.languages, dtype=object)
         pairs = network.pair_tables()
         for batch in batches:
-            found = probabilities(batch.column(0).to_pylist(), pairs)
+            known = batch.column(0).to_numpy(zero_copy_only=False)
+            texts = batch.column(1).cast(pa.binary())
+            found = np.concatenate([
+                probabilities([t if k else None for t, k in zip(texts[at : at + ROWS].to_pylist(), known[at : at + ROWS])], pairs)
+                for at in range(0, batch.num_rows, ROWS)
+            ] or [np.zeros((0, len(names)))])
             best = found.argmax(1)
             value = np.minimum(found[np.arange(len(found)), best], 1.0)
-            known = batch.column(0).is_valid().to_numpy(zero_copy_only=False)
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(i) for i in range(1, batch.num_columns)),
+                [*(batch.column(i) for i in kept),
                  pa.array(np.where(known, names[best], UNDETERMINED), pa.string()),
                  pa.array(np.where(known, value, 0.0), pa.float64())],
-                [*batch.schema.names[1:], "lang_pred", "score"],
+                [*(batch.schema.names[i] for i in kept), "lang_pred", "score"],
             )
 
     return score
@@ -221,10 +229,12 @@ def predict_language(
     """
     ship_library(docs.sparkSession)
     keep = tuple(c for c in keep if c not in ("lang_pred", "score"))
-    text = F.when(has_letter(F.col(text_col)), F.col(text_col).cast("binary"))
-    source = docs.select(text.alias("_text"), *keep)
+    # The text travels once, also where it is kept.
+    others = [c for c in keep if c != text_col]
+    source = docs.select(has_letter(F.col(text_col)).alias("_known"), F.col(text_col), *others)
+    kept = [1 if c == text_col else 2 + others.index(c) for c in keep]
     schema = T.StructType([
         *(T.StructField(c, docs.schema[c].dataType) for c in keep),
         T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()),
     ])
-    return source.mapInArrow(_scorer(network), schema)
+    return source.mapInArrow(_scorer(network, kept), schema)
