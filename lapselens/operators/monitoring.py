@@ -76,6 +76,22 @@ def distinct_payers_approx(current_payments: DataFrame, rsd: float = 0.01) -> Da
     )
 
 
+def stability_index(binned: DataFrame, group: Sequence[str]) -> DataFrame:
+    """PSI per group of rows with a ``bin`` and a ``_side``, base or current."""
+    counts = binned.groupBy(*group, "bin").agg(
+        F.count_if(F.col("_side") == "base").alias("_nb"), F.count_if(F.col("_side") == "current").alias("_nc")
+    )
+    all_bins = Window.partitionBy(*group)
+    totals = counts.withColumns({"n_base": F.sum("_nb").over(all_bins), "n_current": F.sum("_nc").over(all_bins)})
+    e = F.greatest(F.lit(SHARE_FLOOR), F.when(F.col("n_base") > 0, F.col("_nb") / F.col("n_base")).otherwise(0.0))
+    a = F.greatest(F.lit(SHARE_FLOOR), F.when(F.col("n_current") > 0, F.col("_nc") / F.col("n_current")).otherwise(0.0))
+    return totals.withColumns({"e": e, "a": a}).groupBy(*group).agg(
+        F.first("n_base").alias("n_base"),
+        F.first("n_current").alias("n_current"),
+        F.sum((F.col("a") - F.col("e")) * F.log(F.col("a") / F.col("e"))).alias("psi"),
+    )
+
+
 def population_stability(base: DataFrame, current: DataFrame, features: Sequence[str], n_bins: int = 10) -> DataFrame:
     """PSI per numeric feature with baseline decile edges and a NULL bin."""
     tagged = base.select(F.lit("base").alias("_side"), *features).unionByName(
@@ -93,24 +109,47 @@ def population_stability(base: DataFrame, current: DataFrame, features: Sequence
             F.coalesce(F.size(F.filter("edges", lambda e: e < F.col("x"))), F.lit(0))
         ),
     )
-    counts = binned.groupBy("feature", "bin").agg(
-        F.count_if(F.col("_side") == "base").alias("_nb"), F.count_if(F.col("_side") == "current").alias("_nc")
-    )
-    totals = long.groupBy("feature").agg(
-        F.count_if(F.col("_side") == "base").alias("n_base"), F.count_if(F.col("_side") == "current").alias("n_current")
-    )
-    shares = counts.join(totals, "feature").select(
-        "feature",
-        "n_base",
-        "n_current",
-        F.greatest(F.lit(SHARE_FLOOR), F.when(F.col("n_base") > 0, F.col("_nb") / F.col("n_base")).otherwise(0.0)).alias("e"),
-        F.greatest(F.lit(SHARE_FLOOR), F.when(F.col("n_current") > 0, F.col("_nc") / F.col("n_current")).otherwise(0.0)).alias("a"),
-    )
-    return shares.groupBy("feature").agg(
-        F.first("n_base").alias("n_base"),
-        F.first("n_current").alias("n_current"),
-        F.sum((F.col("a") - F.col("e")) * F.log(F.col("a") / F.col("e"))).alias("psi"),
-    )
+    return stability_index(binned, ["feature"])
+
+
+def run_report(scores: DataFrame, snapshot_keys: DataFrame, performance: DataFrame, n_bins: int = 10) -> DataFrame:
+    """Delivery, drift against the model's previous run, and realised performance per run and model.
+
+    ``scores`` has one row per policy, run date and model, none without a
+    score; ``snapshot_keys`` the distinct policies due on each run date;
+    ``performance`` the realised metrics of the runs whose outcome is known.
+    """
+    run = ["as_of_date", "model_name"]
+    scores = scores.select("policy_id", *run, "lapse_risk").persist()
+    due = snapshot_keys.groupBy("as_of_date").agg(F.count(F.lit(1)).alias("_due"))
+    runs = (
+        scores.join(snapshot_keys.withColumn("_hit", F.lit(1)), ["policy_id", "as_of_date"], "left")
+        .groupBy(*run).agg(F.count(F.lit(1)).alias("delivered"), F.count("_hit").alias("_met"), F.avg("lapse_risk").alias("mean_score"))
+        .join(due, "as_of_date", "left")
+        .withColumn("missing", F.coalesce(F.col("_due") - F.col("_met"), F.lit(0)))
+    )
+    edges = interpolated_quantiles(scores, run, "lapse_risk", [i / n_bins for i in range(1, n_bins)])
+    # One row per run and model from here on.
+    by_date = Window.partitionBy("model_name").orderBy("as_of_date")
+    runs = runs.join(edges.select(*run, "edges"), run).withColumns({
+        "previous_run": F.lag("as_of_date").over(by_date),
+        "mean_change": F.col("mean_score") - F.lag("mean_score").over(by_date),
+        "_edges": F.lag("edges").over(by_date),
+    }).persist()
+    # Every run is compared twice: with the one before it, and as the base of the next.
+    compared = runs.where(F.col("previous_run").isNotNull())
+    sides = compared.select("model_name", F.col("as_of_date").alias("_run"), "_edges", F.inline(F.array(
+        F.struct(F.lit("base").alias("_side"), F.col("previous_run").alias("as_of_date")),
+        F.struct(F.lit("current").alias("_side"), F.col("as_of_date")))))
+    binned = scores.join(small_side(sides), run).select(
+        F.col("_run").alias("as_of_date"), "model_name", "_side",
+        F.size(F.filter("_edges", lambda edge: edge < F.col("lapse_risk"))).alias("bin"))
+    drift = stability_index(binned, run).select(*run, F.col("psi").alias("score_psi"))
+    realised = performance.select(
+        *run, (F.col("positives") / F.col("n")).alias("surrender_rate"), "brier", "lift_at_decile")
+    return runs.join(drift, run, "left").join(realised, run, "left").select(
+        *run, "delivered", "missing", "previous_run", "mean_score", "mean_change", "score_psi",
+        "surrender_rate", "brier", "lift_at_decile")
 
 
 def category_mix_shift(base: DataFrame, current: DataFrame, features: Sequence[str]) -> DataFrame:

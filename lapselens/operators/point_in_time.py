@@ -2,10 +2,9 @@
 
 A run date (``as_of_date``) may only see rows that had reached the warehouse
 by the end of that day.  Facts (payments, service contacts) are therefore
-paired with the run dates they were visible to: run dates are few (one per
-scoring run) and collected as a bounded literal array, each fact is
-exploded to the run dates inside its visibility window, and everything after
-that is grouped aggregation keyed by (policy, run date).  No task ever holds
+paired with the run dates they were visible to, by a join on the months of
+their visibility window, and everything after that is grouped aggregation
+keyed by (policy, run date).  No task ever holds
 all of one policy's facts, so a list-billed group policy holding a tenth of
 all payments is pre-aggregated map-side like any other.
 """
@@ -13,6 +12,7 @@ all payments is pre-aggregated map-side like any other.
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,24 +21,29 @@ from lapselens.functions.dates import quarter_index, utc_date, utc_midnight
 from lapselens.operators.history import latest_per_key
 from lapselens.runtime import small_side
 
-# Largest number of distinct run dates inlined as a literal array.
-RUN_DATES_MAX = 100_000
+def _month_number(day: Column | str) -> Column:
+    return F.year(day) * 12 + F.month(day)
 
 
-def run_dates(snapshot_keys: DataFrame, col: str = "as_of_date") -> list:
-    """Distinct run dates (bounded: one per scoring run)."""
-    dates = [r[0] for r in snapshot_keys.select(col).distinct().collect() if r[0] is not None]
-    if len(dates) > RUN_DATES_MAX:
-        raise ValueError(f"{len(dates)} distinct run dates exceed the inline limit {RUN_DATES_MAX}")
-    return sorted(dates)
+def run_calendar(keys: DataFrame) -> DataFrame:
+    """The distinct run dates of snapshot keys, each with the number of its month."""
+    dates = keys.select("as_of_date").where(F.col("as_of_date").isNotNull()).distinct()
+    return small_side(dates.withColumn("_month", _month_number("as_of_date")))
 
 
-def _visible_runs(dates: list, first_visible: Column, last_visible: Column | None = None) -> Column:
-    """The run dates ``d`` with ``first_visible <= d`` (and ``d <= last_visible``)."""
-    arr = F.array(*[F.lit(d) for d in dates]) if dates else F.array().cast("array<date>")
-    if last_visible is None:
-        return F.filter(arr, lambda d: d >= first_visible)
-    return F.filter(arr, lambda d: (d >= first_visible) & (d <= last_visible))
+def seen_by_runs(facts: DataFrame, calendar: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Each fact once per run date from ``first`` to ``last``, as ``as_of_date``.
+
+    Facts meet run dates on the calendar month, so the join has a key and
+    takes any number of run dates.
+    """
+    months = F.sequence(_month_number("_first"), _month_number("_last"))
+    return (
+        facts.withColumns({"_first": first, "_last": last}).where(F.col("_first") <= F.col("_last"))
+        .withColumn("_month", F.explode(months)).join(calendar, "_month")
+        .where(F.col("as_of_date").between(F.col("_first"), F.col("_last")))
+        .drop("_month", "_first", "_last")
+    )
 
 
 def latest_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -76,7 +81,7 @@ def payment_features(keys: DataFrame, payments: DataFrame) -> DataFrame:
     day-level aggregates, and only corrected versions are paired with the
     (short) run-date span they were current for.
     """
-    dates = run_dates(keys)
+    calendar = run_calendar(keys)
     versions = payment_versions(payments)
     paid_like = F.col("status").isin("PAID", "REINSTATED")
     current_until = F.coalesce(F.date_sub("next_known", 1), F.lit(datetime.date(9999, 12, 31)))
@@ -84,7 +89,7 @@ def payment_features(keys: DataFrame, payments: DataFrame) -> DataFrame:
     # Window counts: run dates d with due_date <= d <= due_date + 364 while the version is current.
     first = F.greatest("known_from", "due_date")
     last = F.least(F.date_add("due_date", 364), current_until)
-    windowed = versions.withColumn("as_of_date", F.explode(_visible_runs(dates, first, last)))
+    windowed = seen_by_runs(versions, calendar, first, last)
     days_late = F.datediff("paid_date", "due_date")
     counts = windowed.groupBy("policy_id", "as_of_date").agg(
         F.count(F.lit(1)).alias("n_due"),
@@ -100,8 +105,8 @@ def payment_features(keys: DataFrame, payments: DataFrame) -> DataFrame:
     paid = versions.filter(paid_like & F.col("paid_date").isNotNull()).withColumn(
         "active_from", F.greatest("known_from", "paid_date")
     )
-    temporary = paid.filter(F.col("next_known").isNotNull()).withColumn(
-        "as_of_date", F.explode(_visible_runs(dates, F.col("active_from"), current_until))
+    temporary = seen_by_runs(
+        paid.filter(F.col("next_known").isNotNull()), calendar, F.col("active_from"), current_until
     ).groupBy("policy_id", "as_of_date").agg(F.max("paid_date").alias("_tmp_last"))
     permanent = paid.filter(F.col("next_known").isNull()).groupBy("policy_id", "active_from").agg(
         F.max("paid_date").alias("_q")
@@ -139,12 +144,11 @@ def payment_features(keys: DataFrame, payments: DataFrame) -> DataFrame:
 
 def service_features(keys: DataFrame, events: DataFrame) -> DataFrame:
     """Customer contacts known at each snapshot key over the year before it."""
-    dates = run_dates(keys)
     e = events.dropDuplicates(["event_id"]).select("policy_id", "event_ts", "ingested_at", "channel", "event_type")
     known_from = utc_date(F.greatest("event_ts", "ingested_at"))
     # event_ts >= as_of - 365 days  <=>  as_of <= day(event_ts) + 365 (as_of at UTC midnight).
     last = F.date_add(utc_date("event_ts"), 365)
-    visible = e.withColumn("as_of_date", F.explode(_visible_runs(dates, known_from, last)))
+    visible = seen_by_runs(e, run_calendar(keys), known_from, last)
     start = utc_midnight(F.date_sub("as_of_date", 365))
     visible = visible.filter(F.col("event_ts") >= start)
     et = F.upper(F.trim(F.col("event_type")))
@@ -166,8 +170,8 @@ def service_features(keys: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def term_features(snapshots: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Renewal, conversion and repricing features of term products per snapshot."""
+def term_features(snapshots: DataFrame, catalog: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Renewal, conversion and repricing features of term products per snapshot, and the columns ``keep``."""
     cat = small_side(catalog.select("product_code", "product_type"))
     s = snapshots.join(cat, "product_code", "left")
     a = F.col("as_of_date")
@@ -181,6 +185,7 @@ def term_features(snapshots: DataFrame, catalog: DataFrame) -> DataFrame:
         F.coalesce(
             (F.col("reprice_date") > a) & (F.col("reprice_date") <= F.add_months(a, 3)), F.lit(False)
         ).alias("reprice_next_qtr"),
+        *keep,
     )
 
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapselens.runtime import small_side
+
 
 def target_profile(panel: DataFrame, target: str = "y_surrender_next") -> DataFrame:
     """Rows, positives and rate per split plus one total row (``is_total``).
@@ -100,3 +102,33 @@ def survival_curve(panel: DataFrame, segment: str | None = None) -> DataFrame:
     out = out.withColumn("cum_surrender", F.sum("_sur_mass").over(upto))
     return out.select(*keys, "tenure_qtr", "at_risk", "exits", "surrenders",
                       h_any.alias("exit_hazard"), "retention", "cum_surrender")
+
+
+def lapse_experience(panel: DataFrame, features: Sequence[str], target: str = "y_surrender_next") -> DataFrame:
+    """Actual against expected surrenders of the test split per category level.
+
+    Expected are the training split's rates by tenure quarter; a tenure that
+    it never saw takes its overall rate.
+    """
+    basis = small_side(panel.where(F.col("split") == "train").groupBy("tenure_qtr").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum(target).alias("_events")))
+    overall = basis.agg(F.sum("_events") / F.sum("_rows")).first()[0]
+    cells = unpivot_levels(panel.where(F.col("split") == "test"), features, ["tenure_qtr", target]).groupBy(
+        "feature", "level", "tenure_qtr").agg(F.count(F.lit(1)).alias("n"), F.sum(target).alias("actual"))
+    rate = F.coalesce(F.col("_events") / F.col("_rows"), F.lit(overall).cast("double"))
+    return cells.join(basis, "tenure_qtr", "left").groupBy("feature", "level").agg(
+        F.sum("n").alias("n"), F.sum("actual").cast("long").alias("actual"), F.sum(F.col("n") * rate).alias("expected"),
+    ).withColumn("ae_ratio", F.when(F.col("expected") != 0, F.col("actual") / F.col("expected")))
+
+
+def renewal_cliff(rows: DataFrame, target: str = "y_surrender_next") -> DataFrame:
+    """Surrender rate by quarters to renewal, over all rows and over those with a repricing ahead."""
+    repriced = F.col("reprice_next_qtr")
+    return rows.groupBy("quarters_to_renewal").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(target).cast("long").alias("surrenders"),
+        F.avg(target).alias("rate"),
+        F.count_if(repriced).alias("n_repriced"),
+        F.count_if(repriced & (F.col(target) == 1)).alias("repriced_surrenders"),
+        F.avg(F.when(repriced, F.col(target))).alias("repriced_rate"),
+    )

@@ -31,9 +31,8 @@ from pyspark.sql import types as T
 
 from lapselens.runtime import cut_lineage, small_side
 
-# Default sizing: rows one window task should sort, and the most buckets.
+# Rows one window task should sort.
 ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 8192
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType)
 
@@ -64,7 +63,6 @@ def rank_rows(
     rank_col: str = "rank",
     running_sums: dict[str, str | Column] | None = None,
     rows_per_bucket: int = ROWS_PER_BUCKET,
-    max_buckets: int = MAX_BUCKETS,
     seed: int = 17,
     n_rows: int | None = None,
     spread_ties: bool = False,
@@ -97,7 +95,7 @@ def rank_rows(
         sum_names[out] = sn
 
     n = keyed.count() if n_rows is None else int(n_rows)
-    n_buckets = min(max_buckets, max(1, math.ceil(n / max(1, rows_per_bucket))))
+    n_buckets = max(1, math.ceil(n / max(1, rows_per_bucket)))
     bucketed = n_buckets > 1
     if bucketed:
         if spread_ties:

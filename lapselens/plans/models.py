@@ -217,9 +217,9 @@ def segment_models(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = small_side(read_table(spark, data_dir, "product_catalog").select("product_code", "product_family"))
     train = snapshot_panel(spark, data_dir).join(catalog, "product_code", "left")
     train = train.withColumn("tenure_qtr", F.col("tenure_qtr").cast("long")).persist()
-    current = pit.latest_snapshots(read_table(spark, data_dir, "policy_snapshots")).join(
-        catalog, "product_code", "left"
-    )
+    snapshots = read_table(spark, data_dir, "policy_snapshots").select(
+        "policy_id", "as_of_date", "extracted_at", "product_code", "tenure_qtr", *config.CAT_COLS, "annual_premium")
+    current = pit.latest_snapshots(snapshots).join(catalog, "product_code", "left")
     families = sorted(r[0] for r in train.select("product_family").distinct().collect() if r[0] is not None)
     pieces = []
     fitted = {}

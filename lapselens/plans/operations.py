@@ -16,18 +16,21 @@ from pyspark.sql import functions as F
 
 from lapselens import config
 from lapselens.functions.dates import date_lit
-from lapselens.operators import history, metrics, monitoring, outreach, quality
+from lapselens.operators import history, metrics, monitoring, outreach, portfolio, quality
 from lapselens.operators import panel as P
 from lapselens.operators import point_in_time as pit
 from lapselens.operators.linear import StoredLogit
 from lapselens.plans.panel import PANEL_CTE_SQL, load_panel, load_policies
-from lapselens.runtime import table_path
+from lapselens.runtime import small_side, table_path
 from lapselens.sources.policy_raw import read_policy_raw
 from lapselens.sources.tables import read_table
 
 SNAPSHOT_KEY = ["policy_id", "as_of_date"]
 SCORE_KEY = ["policy_id", "as_of_date", "model_name"]
 SCORE_COLUMNS = ["policy_id", "as_of_date", "model_name", "lapse_risk", "model_version", "feature_version", "scored_at"]
+# Snapshot columns that the lapse models and the term features read.
+MODEL_COLUMNS = ["tenure_qtr", *config.CAT_COLS, "annual_premium"]
+TERM_COLUMNS = ["product_code", "renewal_date", "conversion_end_date", "reprice_date"]
 OBSERVATION_END = config.CENSOR_DATE
 FEATURE_CONTRACT_VERSION = config.DEFAULT_FEATURE_VERSION
 
@@ -58,8 +61,10 @@ def score_history_upsert(spark: SparkSession, data_dir: str, out_path: str | Non
     return history.latest_per_key(scores, SCORE_KEY, "scored_at")
 
 
-def _current_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pit.latest_snapshots(read_table(spark, data_dir, "policy_snapshots"))
+def _current_snapshots(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """Current snapshots with their key and ``columns``; the merge carries nothing else."""
+    keep = dict.fromkeys([*SNAPSHOT_KEY, *columns, "extracted_at"])
+    return pit.latest_snapshots(read_table(spark, data_dir, "policy_snapshots").select(*keep))
 
 
 def _snapshot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +102,7 @@ def service_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Renewal, conversion-window and repricing features per current snapshot."""
-    return pit.term_features(_current_snapshots(spark, data_dir), read_table(spark, data_dir, "product_catalog"))
+    return pit.term_features(_current_snapshots(spark, data_dir, TERM_COLUMNS), read_table(spark, data_dir, "product_catalog"))
 
 
 def feature_view(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
@@ -108,17 +113,17 @@ def feature_view(spark: SparkSession, data_dir: str, out_path: str | None = None
     snapshot keys and the view is written partitioned by run date, stamped
     with the feature contract version.
     """
-    snaps = _current_snapshots(spark, data_dir)
-    keys = snaps.select(*SNAPSHOT_KEY)
-    base = snaps.select(*SNAPSHOT_KEY, "tenure_qtr", *config.CAT_COLS, "annual_premium")
-    term = pit.term_features(snaps, read_table(spark, data_dir, "product_catalog")).select(*SNAPSHOT_KEY, "product_type")
+    keys = _snapshot_keys(spark, data_dir)
+    products = small_side(read_table(spark, data_dir, "product_catalog").select("product_code", "product_type"))
+    base = _current_snapshots(spark, data_dir, ["product_code", *MODEL_COLUMNS]).join(products, "product_code", "left").select(
+        *SNAPSHOT_KEY, *MODEL_COLUMNS, "product_type")
     pay = pit.payment_features(keys, read_table(spark, data_dir, "premium_payments")).select(
         *SNAPSHOT_KEY, "n_due", "n_missed", "n_late_30", "max_days_late"
     )
     svc = pit.service_features(keys, read_table(spark, data_dir, "service_events")).select(
         *SNAPSHOT_KEY, "n_events", "n_complaints", "n_surrender_requests"
     )
-    view = base.join(term, SNAPSHOT_KEY, "left").join(pay, SNAPSHOT_KEY, "left").join(svc, SNAPSHOT_KEY, "left")
+    view = base.join(pay, SNAPSHOT_KEY, "left").join(svc, SNAPSHOT_KEY, "left")
     if out_path:
         view = view.persist()
         n_view, n_keys = view.count(), keys.count()
@@ -148,14 +153,23 @@ def _closed(df: DataFrame) -> DataFrame:
     return df.filter(F.add_months("as_of_date", 3) <= date_lit(OBSERVATION_END))
 
 
+def _labelled_snapshots(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """Current snapshots whose next quarter has closed, with ``columns`` and ``y_surrender_next``."""
+    labels = pit.next_quarter_surrender(_closed(_snapshot_keys(spark, data_dir)), _ended_policies(spark, data_dir))
+    return _closed(_current_snapshots(spark, data_dir, columns)).join(labels, SNAPSHOT_KEY).select(
+        *SNAPSHOT_KEY, *columns, F.col("y").alias("y_surrender_next"))
+
+
 def snapshot_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Production training rows: current snapshots with next-quarter surrender labels."""
-    snaps = _closed(_current_snapshots(spark, data_dir))
-    labels = pit.next_quarter_surrender(snaps.select(*SNAPSHOT_KEY), _ended_policies(spark, data_dir))
-    return snaps.join(labels, SNAPSHOT_KEY).select(
-        "policy_id", "as_of_date", "tenure_qtr", "product_code", *config.CAT_COLS, "annual_premium",
-        F.col("y").alias("y_surrender_next"),
-    )
+    return _labelled_snapshots(spark, data_dir, ["tenure_qtr", "product_code", *config.CAT_COLS, "annual_premium"])
+
+
+def renewal_cliff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Surrender rate of term policies by quarters to renewal, with and without a repricing ahead."""
+    rows = _labelled_snapshots(spark, data_dir, TERM_COLUMNS)
+    term = pit.term_features(rows, read_table(spark, data_dir, "product_catalog"), ["y_surrender_next"])
+    return portfolio.renewal_cliff(term.where(F.col("product_type") == "TERM"))
 
 
 def cohort_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,7 +263,7 @@ def score_batch(
     With ``audit_path`` the quality-gate counts of the run are written first;
     with ``history_path`` the scores are upserted into the score history.
     """
-    snaps = _current_snapshots(spark, data_dir)
+    snaps = _current_snapshots(spark, data_dir, MODEL_COLUMNS)
     run_time = scored_at or datetime.datetime.now(datetime.timezone.utc).replace(microsecond=0)
     if audit_path:
         counts, _ = quality.quality_gates(
@@ -303,8 +317,26 @@ def premium_persistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.premium_persistency(pays)
 
 
-def _two_runs(spark: SparkSession, data_dir: str, base_date: str, current_date: str):
-    snaps = _current_snapshots(spark, data_dir)
+def monitoring_report(spark: SparkSession, data_dir: str, audit_path: str | None = None) -> DataFrame:
+    """Delivery, score drift and realised performance of every production run and model.
+
+    With ``audit_path`` the report is appended there, with the model and
+    feature versions that each run's scores carry.
+    """
+    scores = _current_scores(spark, data_dir, ["lapse_risk", "model_version", "feature_version"]).filter(
+        F.col("lapse_risk").isNotNull())
+    report = monitoring.run_report(scores, _snapshot_keys(spark, data_dir), cohort_performance(spark, data_dir))
+    if audit_path:
+        run = ["as_of_date", "model_name"]
+        versions = scores.groupBy(*run).agg(
+            F.sort_array(F.collect_set("model_version")).alias("model_versions"),
+            F.sort_array(F.collect_set("feature_version")).alias("feature_versions"))
+        report.join(versions, run).write.mode("append").parquet(audit_path)
+    return report
+
+
+def _two_runs(spark: SparkSession, data_dir: str, base_date: str, current_date: str, columns: list[str]):
+    snaps = _current_snapshots(spark, data_dir, columns)
     return (
         snaps.filter(F.col("as_of_date") == date_lit(base_date)),
         snaps.filter(F.col("as_of_date") == date_lit(current_date)),
@@ -313,14 +345,15 @@ def _two_runs(spark: SparkSession, data_dir: str, base_date: str, current_date:
 
 def population_stability(spark: SparkSession, data_dir: str, base_date: str = "2007-12-31", current_date: str = "2008-12-31") -> DataFrame:
     """PSI of numeric snapshot features between two run dates."""
-    base, cur = _two_runs(spark, data_dir, base_date, current_date)
-    return monitoring.population_stability(base, cur, ["annual_premium", "modal_premium", "face_amount", "tenure_qtr"])
+    feats = ["annual_premium", "modal_premium", "face_amount", "tenure_qtr"]
+    base, cur = _two_runs(spark, data_dir, base_date, current_date, feats)
+    return monitoring.population_stability(base, cur, feats)
 
 
 def category_mix_shift(spark: SparkSession, data_dir: str, base_date: str = "2007-12-31", current_date: str = "2008-12-31") -> DataFrame:
     """Level shares of product, status, admin system and the six categories on two run dates."""
-    base, cur = _two_runs(spark, data_dir, base_date, current_date)
     feats = ["product_code", "status", "admin_system", *config.CAT_COLS]
+    base, cur = _two_runs(spark, data_dir, base_date, current_date, feats)
     return monitoring.category_mix_shift(base, cur, feats)
 
 
@@ -509,6 +542,14 @@ SELECT c.policy_id, c.as_of_date, c.tenure_qtr, c.product_code, c.gender, c.prem
 FROM closed c JOIN lab ON lab.policy_id = c.policy_id AND lab.as_of_date = c.as_of_date
 """
 
+RENEWAL_CLIFF_SQL = "WITH rows AS (" + SNAPSHOT_PANEL_SQL + "), term AS (" + TERM_FEATURES_SQL + """)
+SELECT quarters_to_renewal, COUNT(*) AS n, CAST(SUM(y_surrender_next) AS BIGINT) AS surrenders,
+  AVG(y_surrender_next) AS rate, COUNT(*) FILTER (WHERE reprice_next_qtr) AS n_repriced,
+  COUNT(*) FILTER (WHERE reprice_next_qtr AND y_surrender_next = 1) AS repriced_surrenders,
+  AVG(y_surrender_next) FILTER (WHERE reprice_next_qtr) AS repriced_rate
+FROM rows JOIN term USING (policy_id, as_of_date) WHERE product_type = 'TERM' GROUP BY quarters_to_renewal
+"""
+
 DELINQUENCY_LAPSE_PROFILE_SQL = _CURRENT_SQL + _ENDS_CTE + _PAYMENT_FEATURES_CTE + """
 , closed AS (SELECT * FROM snap WHERE CAST(as_of_date + INTERVAL 3 MONTH AS DATE) <= DATE '2008-12-31'),
 lab AS (""" + _labels_sql("closed", "k.policy_id, k.as_of_date") + """)
@@ -556,6 +597,40 @@ SELECT t.as_of_date, t.model_name, t.n, t.positives, rank_part.pr_auc, rank_part
 FROM t JOIN rank_part USING (as_of_date, model_name)
 """
 
+MONITORING_REPORT_SQL = "WITH perf AS (" + COHORT_PERFORMANCE_SQL + "), history AS (" + SCORE_HISTORY_UPSERT_SQL + """),
+s AS (SELECT * FROM history WHERE lapse_risk IS NOT NULL),
+lack AS (
+  SELECT as_of_date, model_name, COUNT(*) AS missing
+  FROM (SELECT DISTINCT as_of_date, model_name FROM s)
+  JOIN (SELECT DISTINCT policy_id, as_of_date FROM policy_snapshots) USING (as_of_date)
+  ANTI JOIN s USING (policy_id, as_of_date, model_name)
+  GROUP BY ALL
+), run AS (
+  SELECT as_of_date, model_name, COUNT(*) AS delivered, AVG(lapse_risk) AS mean_score,
+    QUANTILE_CONT(lapse_risk, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS edges
+  FROM s GROUP BY ALL
+), prev AS (
+  SELECT *, LAG(as_of_date) OVER w AS previous_run, mean_score - LAG(mean_score) OVER w AS mean_change,
+    LAG(edges) OVER w AS base_edges
+  FROM run WINDOW w AS (PARTITION BY model_name ORDER BY as_of_date)
+), binned AS (
+  SELECT p.as_of_date, p.model_name, LEN(LIST_FILTER(p.base_edges, lambda v: v < s.lapse_risk)) AS bin,
+    COUNT(*) FILTER (WHERE s.as_of_date = p.previous_run) AS nb,
+    COUNT(*) FILTER (WHERE s.as_of_date = p.as_of_date) AS nc
+  FROM prev p JOIN s ON s.model_name = p.model_name AND s.as_of_date IN (p.as_of_date, p.previous_run)
+  WHERE p.previous_run IS NOT NULL GROUP BY ALL
+), shares AS (
+  SELECT as_of_date, model_name, GREATEST(0.0001, nb / SUM(nb) OVER w) AS e, GREATEST(0.0001, nc / SUM(nc) OVER w) AS a
+  FROM binned WINDOW w AS (PARTITION BY as_of_date, model_name)
+), drift AS (
+  SELECT as_of_date, model_name, SUM((a - e) * LN(a / e)) AS score_psi FROM shares GROUP BY ALL
+)
+SELECT as_of_date, model_name, delivered, COALESCE(missing, 0) AS missing, previous_run, mean_score, mean_change, score_psi,
+  perf.positives / perf.n AS surrender_rate, perf.brier, perf.lift_at_decile
+FROM prev LEFT JOIN lack USING (as_of_date, model_name) LEFT JOIN drift USING (as_of_date, model_name)
+LEFT JOIN perf USING (as_of_date, model_name)
+"""
+
 MACRO_ENRICH_SQL = PANEL_CTE_SQL + """
 , p AS (SELECT *, ROW_NUMBER() OVER () AS rowid_ FROM panel),
 m AS (SELECT * FROM macro_quarters),

@@ -106,6 +106,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.survival_curve(panel, "issue_year")
 
 
+def lapse_experience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual against expected surrenders of the test period per category level."""
+    return portfolio.lapse_experience(load_panel(spark, data_dir), config.CAT_COLS)
+
+
 # The panel in DuckDB SQL over ``policy_raw``, at the default parameters.  Each
 # policy meets the quarters it was seen in force; its exit, if any, is one
 # (quarter, cause) that the row before it carries as a label.
@@ -233,3 +238,16 @@ SELECT issue_year, tenure_qtr, at_risk, exits, surrenders, exit_hazard, retentio
     AS cum_surrender
 FROM m
 """
+
+LAPSE_EXPERIENCE_SQL = PANEL_CTE_SQL + """
+, basis AS (SELECT tenure_qtr, AVG(y_surrender_next) AS rate FROM panel WHERE split = 'train' GROUP BY tenure_qtr),
+test AS (
+  SELECT panel.*, COALESCE(rate, (SELECT AVG(y_surrender_next) FROM panel WHERE split = 'train')) AS expected
+  FROM panel LEFT JOIN basis ON basis.tenure_qtr = panel.tenure_qtr WHERE split = 'test'
+)
+SELECT feature, level, COUNT(*) AS n, CAST(SUM(y_surrender_next) AS BIGINT) AS actual, SUM(expected) AS expected,
+  CASE WHEN SUM(expected) <> 0 THEN SUM(y_surrender_next) / SUM(expected) END AS ae_ratio
+FROM test UNPIVOT INCLUDE NULLS (
+  level FOR feature IN (gender, premium_frequency, risk_state, underwriting_age, living_place, acc_death_rider))
+GROUP BY feature, level
+"""

@@ -8,6 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -55,19 +56,32 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-# Largest row count a derived lookup table may have to be broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest size of a derived lookup table that is broadcast, and the rows that
+# a table of a few numbers and short names may have for that size.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+BROADCAST_MAX_ROWS = BROADCAST_MAX_BYTES // 64
 
+_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+
+def table_bytes(df: DataFrame) -> int:
+    """Size of a table in memory: 16 bytes a row, 8 a value, and the length of texts and nested values."""
+    size = F.lit(16 + 8 * len(df.columns)).cast("long")
+    for field in df.schema.fields:
+        if not isinstance(field.dataType, _FIXED_WIDTH):
+            size = size + F.coalesce(F.octet_length(F.col(f"`{field.name}`").cast("string")), F.lit(0))
+    return df.agg(F.sum(size)).first()[0] or 0
+
+
+def small_side(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Persist a derived lookup table and broadcast it only if it is provably small.
 
-    The table is cached, counted once (so its lineage runs once), and hinted
-    for broadcast when it holds at most ``max_rows`` rows; larger tables are
-    left to an ordinary shuffle join.
+    The table is cached and measured in one pass (so its lineage runs once),
+    and hinted for broadcast when it takes at most ``max_bytes``; larger
+    tables are left to an ordinary shuffle join.
     """
     df = df.persist()
-    return F.broadcast(df) if df.count() <= max_rows else df
+    return F.broadcast(df) if table_bytes(df) <= max_bytes else df
 
 
 _SHIPPED: set[str] = set()
