@@ -18,8 +18,13 @@ from lapselens.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts without any identifiable language and fill in missing language labels."""
+    """Drop texts without any identifiable language and fill in missing language labels.
+
+    Where no document has a label, only texts without a letter are dropped.
+    """
     network = language.fit_language_model(docs)
+    if not network.languages:
+        return docs.where(language.has_letter(F.col("text")))
     found = language.predict_language(docs, network, keep=tuple(docs.columns))
     return found.where(F.col("lang_pred") != language.UNDETERMINED).withColumn(
         "lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
@@ -33,10 +38,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates, and no row twice."""
     groups = jaccard_join.near_duplicates(docs, words=5, percent=80)
     repeats = groups.where(F.col("component_id") != F.col("doc_id")).select("doc_id")
-    return docs.join(repeats, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(repeats, "doc_id", "left_anti").select(docs.columns)
+    # Only rows that share an id are moved to compare their texts.
+    shared = groups.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
+    return kept.join(shared, "doc_id", "left_anti").select(docs.columns).union(
+        kept.join(shared, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
