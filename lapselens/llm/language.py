@@ -102,7 +102,7 @@ def train_network(
     weights = [net.filters, net.bias, net.out, net.out_bias]
     means, squares = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
     share = 1 / np.maximum(np.bincount(labels, minlength=n_out), 1)
-    row_weight = (share / share[labels].mean())[labels]
+    row_weight = share[labels] * len(labels) / max(share[labels].sum(), 1e-12)
     step = 0
     for _ in range(epochs):
         order = random.permutation(len(windows))
@@ -142,11 +142,12 @@ def fit_language_model(
 
     Rows without a language, or whose text has no letter, are left out.  The
     sample is drawn by a hash of the id, so it is the same on every run.
+    Without any labelled text the network knows no language.
     """
     usable = labelled.where(F.col(lang_col).isNotNull() & has_letter(F.col(text_col)))
     counts = {r[0]: r[1] for r in usable.groupBy(lang_col).count().collect()}
     if not counts:
-        raise ValueError("no labelled text to learn languages from")
+        return train_network(np.zeros((0, WINDOW), np.uint8), np.zeros(0, np.int64), [], epochs=0)
     shares = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, per_language / n))])
     draw = F.xxhash64(F.col(id_col), F.lit("sample"))
     start = F.pmod(F.xxhash64(F.col(id_col), F.lit("window")), F.greatest(F.char_length(text_col) - WINDOW, F.lit(1)))
@@ -223,12 +224,15 @@ def predict_language(
 ) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (probability, 0 to 1) to the columns ``keep``.
 
-    A null text or one without a letter gets ``und`` and score 0.  Only the
-    text is an input of the prediction.  Columns of these names in ``keep``
+    A null text or one without a letter gets ``und`` and score 0, and so does
+    every text when the network knows no language.  Only the text is an input
+    of the prediction.  Columns of these names in ``keep``
     are replaced.
     """
     ship_library(docs.sparkSession)
     keep = tuple(c for c in keep if c not in ("lang_pred", "score"))
+    if not network.languages:
+        return docs.select(*keep, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     # The text travels once, also where it is kept.
     others = [c for c in keep if c != text_col]
     source = docs.select(has_letter(F.col(text_col)).alias("_known"), F.col(text_col), *others)
