@@ -209,9 +209,13 @@ def _tiled(members: DataFrame, percent: int) -> DataFrame:
         sides, ["cluster", "band", "slice"]).select("tile", "side", "id", "shingles")
 
 
-def candidate_clusters(sketched: DataFrame, classes: DataFrame) -> DataFrame:
-    """``id`` and ``cluster`` of the classes that share enough signatures with another."""
-    heads = sketched.join(classes.select(F.col("class_id").alias("id")).distinct(), "id", "left_semi")
+def candidate_clusters(sketched: DataFrame, copies: DataFrame) -> DataFrame:
+    """``id`` and ``cluster`` of the classes that share enough signatures with another.
+
+    ``copies`` has the ``class_id`` of every ``set`` that several texts share;
+    only that text takes part for its class.
+    """
+    heads = sketched.join(copies, "set", "left").where(F.coalesce("class_id", "id") == F.col("id"))
     same = Window.partitionBy("signature")
     shared = (
         heads.select("id", "may_drop", F.explode("signatures").alias("signature"))
@@ -243,13 +247,13 @@ def near_duplicates(
     classes = (
         sketched.where(F.col("n_shingles") > 0).groupBy("set").agg(F.min("id").alias("class_id"), F.count("*").alias("texts"))
     )
-    clusters = small_side(candidate_clusters(sketched, classes))
+    copies = small_side(classes.where(F.col("texts") > 1).select("set", "class_id"))
+    clusters = small_side(candidate_clusters(sketched, copies))
     members = texts.join(clusters, "id").mapInArrow(
         _set_maker(words), "id long, cluster long, size long, shingles binary")
     tiles = _tiled(written(members, "members"), percent)
     links = tiles.groupBy("tile").applyInArrow(_tile_joiner(percent), "a long, b long")
     groups = small_side(components(links))
-    copies = small_side(classes.where(F.col("texts") > 1).select("set", "class_id"))
     own = F.coalesce("class_id", "id")
     return (
         sketched.select("id", "n_shingles", "set").join(copies, "set", "left").withColumn("node", own)
