@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lapselens.llm import decontaminate, jaccard_join, jobs, language, line_dedup
 from lapselens.llm.common import written
+from lapselens.runtime import small_side
 from lapselens.sources.tables import read_table
 
 
@@ -40,10 +41,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, and no row twice."""
     groups = jaccard_join.near_duplicates(docs, words=5, percent=80)
-    repeats = groups.where(F.col("component_id") != F.col("doc_id")).select("doc_id")
+    repeats = small_side(groups.where(F.col("component_id") != F.col("doc_id")).select("doc_id"))
     kept = docs.join(repeats, "doc_id", "left_anti").select(docs.columns)
     # Only rows that share an id are moved to compare their texts.
-    shared = groups.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
+    shared = small_side(groups.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id"))
     return kept.join(shared, "doc_id", "left_anti").select(docs.columns).union(
         kept.join(shared, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"]))
 
@@ -51,7 +52,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that repeat a benchmark item."""
     leaks = decontaminate.find_leaks(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(small_side(leaks.select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
