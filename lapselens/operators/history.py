@@ -3,7 +3,7 @@
 Each source re-delivers rows: an extract repeated with a later timestamp, a
 payment corrected by a later row, a score rerun.  The current table keeps,
 per key, the row with the greatest version column.  The merge is a grouped
-``max_by`` - a hash aggregate with map-side partial aggregation - so a key
+``max_by`` with map-side partial aggregation, so a key
 repeated a million times is pre-reduced in every task before the shuffle,
 and the result does not depend on arrival order.
 

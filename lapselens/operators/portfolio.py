@@ -76,14 +76,15 @@ def segment_rates(train: DataFrame, features: Sequence[str], target: str = "y_su
     )
 
 
-def survival_curve(panel: DataFrame, segment: str | None = None) -> DataFrame:
+def survival_curve(panel: DataFrame, *segments: str) -> DataFrame:
     """Retention curve by tenure: ``S(t) = prod_{q <= t} (1 - any-exit hazard(q))``.
 
     Also the cumulative surrender probability ``F(t) = sum_q S(q-1) * h_s(q)``.
-    The hazard table has one row per (segment, tenure quarter), so the
-    running product runs over a table bounded by the longest tenure.
+    There is one curve per value of the columns ``segments``.  The hazard
+    table has one row per segment and tenure quarter, so the running product
+    runs over a table bounded by the longest tenure.
     """
-    keys = [segment] if segment else []
+    keys = list(segments)
     agg = panel.groupBy(*keys, "tenure_qtr").agg(
         F.count(F.lit(1)).alias("at_risk"),
         F.sum("y_any_next").cast("long").alias("exits"),

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from lapselens import config
 from lapselens.operators import panel as P
 from lapselens.operators import portfolio
-from lapselens.runtime import table_path
+from lapselens.operators.history import latest_per_key
+from lapselens.runtime import small_side, table_path
 from lapselens.sources.policy_raw import read_policy_raw
 from lapselens.sources.sinks import write_manifest, write_panel
+from lapselens.sources.tables import read_table
 
 
 def load_policies(spark: SparkSession, data_dir: str, fill_ids: bool = True) -> DataFrame:
@@ -106,6 +108,27 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.survival_curve(panel, "issue_year")
 
 
+def cohort_retention_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention curves by product family and issue year.
+
+    A policy has the product of its latest register entry.  Records without
+    a policy id, policies without an entry and products missing from the
+    catalog are the family ``unknown``.
+    """
+    # Ids stay as delivered: a filled-in id could be another policy's.
+    panel = P.build_panel_frame(load_policies(spark, data_dir, fill_ids=False))
+    entries = latest_per_key(read_table(spark, data_dir, "policy_products"), ["policy_id"], "recorded_at")
+    catalog = read_table(spark, data_dir, "product_catalog").select("product_code", "product_family")
+    families = entries.join(small_side(catalog), "product_code").select("policy_id", "product_family")
+    rows = panel.join(families, "policy_id", "left").withColumns({
+        "product_family": F.coalesce("product_family", F.lit("unknown")),
+        "issue_year": F.year("issue_date").cast("int"),
+    })
+    return portfolio.survival_curve(rows, "product_family", "issue_year").select(
+        "product_family", "issue_year", "tenure_qtr", "at_risk", "surrenders", "exits", "retention",
+        F.col("cum_surrender").alias("cumulative_surrender"))
+
+
 def lapse_experience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual against expected surrenders of the test period per category level."""
     return portfolio.lapse_experience(load_panel(spark, data_dir), config.CAT_COLS)
@@ -239,6 +262,30 @@ SELECT issue_year, tenure_qtr, at_risk, exits, surrenders, exit_hazard, retentio
 FROM m
 """
 
+# Records without an id get negative ones here, which no product entry has.
+COHORT_RETENTION_BY_FAMILY_SQL = """
+WITH policy_raw AS (
+  SELECT * REPLACE (COALESCE(policy_id, -ROW_NUMBER() OVER ()) AS policy_id) FROM policy_raw
+), """ + PANEL_CTE_SQL.strip().removeprefix("WITH") + """
+, entry AS (SELECT policy_id, ARG_MAX(product_code, recorded_at) AS product_code FROM policy_products GROUP BY policy_id)
+, h AS (
+  SELECT COALESCE(product_family, 'unknown') AS product_family, CAST(YEAR(issue_date) AS INTEGER) AS issue_year,
+    tenure_qtr, COUNT(*) AS at_risk, CAST(SUM(y_surrender_next) AS BIGINT) AS surrenders,
+    CAST(SUM(y_any_next) AS BIGINT) AS exits
+  FROM panel LEFT JOIN entry USING (policy_id) LEFT JOIN product_catalog USING (product_code)
+  GROUP BY 1, 2, 3
+), s AS (
+  SELECT *, PRODUCT(1 - exits / CAST(at_risk AS DOUBLE)) OVER curve AS retention FROM h
+  WINDOW curve AS (PARTITION BY product_family, issue_year ORDER BY tenure_qtr)
+), m AS (
+  SELECT *, surrenders / CAST(at_risk AS DOUBLE) * COALESCE(LAG(retention) OVER curve, 1.0) AS mass FROM s
+  WINDOW curve AS (PARTITION BY product_family, issue_year ORDER BY tenure_qtr)
+)
+SELECT * EXCLUDE (mass),
+  SUM(mass) OVER (PARTITION BY product_family, issue_year ORDER BY tenure_qtr) AS cumulative_surrender
+FROM m
+"""
+
 LAPSE_EXPERIENCE_SQL = PANEL_CTE_SQL + """
 , basis AS (SELECT tenure_qtr, AVG(y_surrender_next) AS rate FROM panel WHERE split = 'train' GROUP BY tenure_qtr),
 test AS (
