@@ -8,7 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapselens.operators.portfolio import unpivot_levels
 from lapselens.operators.ranking import rank_rows
+from lapselens.runtime import small_side
 
 
 def contact_list(scores: DataFrame, k: int = 100, threshold: float | None = None, score: str = "lapse_risk") -> DataFrame:
@@ -91,3 +93,27 @@ def expected_value_curve(
         "cumulative_value",
         (F.col("n") * F.lit(float(contact_cost))).cast("double").alias("cumulative_cost"),
     )
+
+
+def group_audit(
+    scored: DataFrame, attributes: Sequence[str], run: Sequence[str] = ("as_of_date", "model_name"),
+    share: float = 0.1, score: str = "y_prob", label: str = "y_true",
+) -> DataFrame:
+    """How selection and caught surrenders differ between the levels of ``attributes``, per run.
+
+    Selected is the first ``share`` of a run's policies by score (one at
+    least; ties by policy id).  NULL is a level of its own.
+    """
+    sizes = small_side(scored.groupBy(*run).agg(F.count(F.lit(1)).alias("_size")))
+    ranked = rank_rows(scored, [(score, False), ("policy_id", True)], run, "_rank").join(sizes, list(run))
+    size = F.greatest(F.lit(1), F.bround(F.col("_size") * F.lit(share), 0).cast("long"))
+    chosen = ranked.withColumn("_chosen", (F.col("_rank") <= size).cast("long"))
+    levels = unpivot_levels(chosen, attributes, [*run, "_chosen", label, score])
+    counts = levels.groupBy(*run, F.col("feature").alias("attribute"), "level").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("_chosen").alias("selected"),
+        F.sum(label).cast("long").alias("surrenders"), F.sum(F.col("_chosen") * F.col(label)).cast("long").alias("caught"),
+        F.avg(score).alias("mean_score"))
+    return counts.select(
+        *run, "attribute", "level", "n", "selected", "surrenders", "caught",
+        (F.col("selected") / F.col("n")).alias("selection_rate"),
+        F.when(F.col("surrenders") > 0, F.col("caught") / F.col("surrenders")).alias("recall"), "mean_score")

@@ -172,13 +172,24 @@ def renewal_cliff(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.renewal_cliff(term.where(F.col("product_type") == "TERM"))
 
 
-def cohort_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ranking and calibration metrics of past runs whose outcome window has closed."""
+def _scored_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored policies of past runs with their score ``y_prob`` and known outcome ``y_true``."""
     scores = _closed(_current_scores(spark, data_dir, ["lapse_risk"]).filter(F.col("lapse_risk").isNotNull()))
     labels = pit.next_quarter_surrender(scores.select(*SCORE_KEY), _ended_policies(spark, data_dir))
-    rows = scores.join(labels, SCORE_KEY).select(
-        "as_of_date", "model_name", "policy_id", F.col("y").alias("y_true"), F.col("lapse_risk").alias("y_prob")
-    ).persist()
+    return scores.join(labels, SCORE_KEY).select(
+        "as_of_date", "model_name", "policy_id", F.col("y").alias("y_true"), F.col("lapse_risk").alias("y_prob"))
+
+
+def outreach_group_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Selection, caught surrenders and score level of past runs by gender and age group."""
+    groups = ["gender", "underwriting_age"]
+    rows = _scored_outcomes(spark, data_dir).join(_current_snapshots(spark, data_dir, groups), SNAPSHOT_KEY, "left")
+    return outreach.group_audit(rows.select("as_of_date", "model_name", "policy_id", "y_true", "y_prob", *groups).persist(), groups)
+
+
+def cohort_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranking and calibration metrics of past runs whose outcome window has closed."""
+    rows = _scored_outcomes(spark, data_dir).persist()
     group = ["as_of_date", "model_name"]
     rep = metrics.classification_report(rows, group, ["policy_id"])
     counts = rows.groupBy(*group).agg(
@@ -944,3 +955,26 @@ SELECT as_of_date, model_name, MAX(n) AS n, MAX(LEAST(n, 100)) AS list_size,
   CASE WHEN SUM(y) > 0 THEN SUM(CASE WHEN rnk <= 100 THEN y ELSE 0 END) / CAST(SUM(y) AS DOUBLE) END AS recall
 FROM r GROUP BY as_of_date, model_name
 """
+
+OUTREACH_GROUP_AUDIT_SQL = _CURRENT_SQL + _ENDS_CTE + """
+, closed AS (SELECT * FROM score WHERE lapse_risk IS NOT NULL
+             AND CAST(as_of_date + INTERVAL 3 MONTH AS DATE) <= DATE '2008-12-31'),
+lab AS (""" + _labels_sql("closed", "k.policy_id, k.as_of_date, k.model_name") + """),
+r AS (
+  SELECT c.as_of_date, c.model_name, c.policy_id, c.lapse_risk, lab.y,
+    ROW_NUMBER() OVER (run ORDER BY c.lapse_risk DESC, c.policy_id)
+      <= GREATEST(1, ROUND_EVEN(COUNT(*) OVER run * CAST(0.1 AS DOUBLE), 0)) AS chosen
+  FROM closed c JOIN lab USING (policy_id, as_of_date, model_name)
+  WINDOW run AS (PARTITION BY c.as_of_date, c.model_name)
+), levels AS (
+  SELECT r.*, 'gender' AS attribute, gender AS level FROM r LEFT JOIN snap USING (policy_id, as_of_date)
+  UNION ALL
+  SELECT r.*, 'underwriting_age', underwriting_age FROM r LEFT JOIN snap USING (policy_id, as_of_date)
+)
+SELECT as_of_date, model_name, attribute, level, COUNT(*) AS n, COUNT(*) FILTER (WHERE chosen) AS selected,
+  CAST(SUM(y) AS BIGINT) AS surrenders, COUNT(*) FILTER (WHERE chosen AND y = 1) AS caught,
+  COUNT(*) FILTER (WHERE chosen) / COUNT(*) AS selection_rate,
+  CASE WHEN SUM(y) > 0 THEN COUNT(*) FILTER (WHERE chosen AND y = 1) / SUM(y) END AS recall,
+  AVG(lapse_risk) AS mean_score
+FROM levels GROUP BY ALL
+"""

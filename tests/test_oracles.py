@@ -28,7 +28,7 @@ JOBS = [
     (operations, "expected_value_curve"), (operations, "raw_policy_checks"), (operations, "quality_gates"),
     (operations, "validate_records"), (operations, "premium_persistency"), (operations, "score_backtest"),
     (panel, "cohort_retention"), (panel, "cohort_retention_by_family"), (panel, "lapse_experience"),
-    (operations, "renewal_cliff"), (operations, "monitoring_report"),
+    (operations, "renewal_cliff"), (operations, "monitoring_report"), (operations, "outreach_group_audit"),
     (streams, "score_stream"), (streams, "stream_payment_features"),
 ]
 
