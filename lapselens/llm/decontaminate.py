@@ -7,10 +7,9 @@ the item with the words around it by the Smith-Waterman method.  The score
 says how much of the item the text repeats, in order, allowing for changed,
 missing and added words.
 
-Seeds are rare n-grams: a first pass counts the texts that hold each n-gram,
-and n-grams far more common than is usual within their item are set aside.
-The measure is relative, so an item leaked into a large part of the corpus
-keeps its seeds.
+Every n-gram is a seed, common ones included, so an item is found however many
+texts repeat it.  Most places where a common seed stands need no alignment:
+where too few of the item's words are near, no alignment can reach the score.
 """
 
 from __future__ import annotations
@@ -33,18 +32,21 @@ from lapselens.runtime import ship_library
 # Words in a seed, and items that travel together.
 SEED_WORDS = 3
 ITEMS_PER_BLOCK = 20_000
-# A seed may be in this many times as many texts as the median seed of its item.
-COMMON = 8
 # Share of an item that a text must repeat.
 MIN_SCORE = 0.5
 MATCH, MISMATCH, GAP = 1.0, -0.5, -0.5
 _MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~«»¿¡…–—“”‘’"
 # Bytes of text searched at once; the arrays made for them are about ten times as large.
 BATCH_BYTES = 2_000_000
+# Seeds, and words of items, that are looked at together.
+BLOCK = 500_000
 
 
 class Items(NamedTuple):
-    """A block of items: word numbers of each, and the seeds as sorted codes with item and place."""
+    """A block of items: word numbers of each, and the seeds as sorted codes with item and place.
+
+    ``joined`` has the words of all items in a row; ``start`` and ``size`` say where each item stands there.
+    """
 
     ids: list
     vocabulary: pa.Array
@@ -52,6 +54,9 @@ class Items(NamedTuple):
     codes: np.ndarray
     item: np.ndarray
     place: np.ndarray
+    size: np.ndarray
+    start: np.ndarray
+    joined: np.ndarray
 
 
 def text_words(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -97,7 +102,7 @@ def index_items(ids: list, texts: list[str]) -> Items:
     place = np.concatenate([np.arange(len(c)) for c in codes] or [np.empty(0, np.int64)])
     code = np.concatenate(codes or [np.empty(0, np.int64)])
     order = np.argsort(code, kind="stable")
-    return Items(ids, vocabulary, own, code[order], item[order], place[order])
+    return Items(ids, vocabulary, own, code[order], item[order], place[order], np.diff(starts), starts[:-1], words)
 
 
 def align(item: np.ndarray, text: np.ndarray) -> tuple[float, int]:
@@ -114,15 +119,24 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[float, int]:
     return best, end
 
 
-def _found(items: Items, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of seeds in a word sequence, and their numbers in the items' sorted codes."""
+def _seeds(items: Items, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of seeds in a word sequence; for each, the first of its numbers in the items' sorted codes and how many."""
     codes = ngram_codes(words, len(items.vocabulary))
     at = np.flatnonzero(codes >= 0)
     first = np.searchsorted(items.codes, codes[at])
-    last = np.searchsorted(items.codes, codes[at], "right")
-    n = last - first
-    seeds = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
-    return np.repeat(at, n), seeds
+    n = np.searchsorted(items.codes, codes[at], "right") - first
+    return at[n > 0], first[n > 0], n[n > 0]
+
+
+def _ranges(first: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The numbers from each ``first`` on, ``n`` of them, in a row."""
+    return np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+
+
+def _blocks(n: np.ndarray) -> Iterator[slice]:
+    """Slices of ``n`` that sum to about ``BLOCK``, one element at least."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(n) // BLOCK)) + 1
+    yield from map(slice, [0, *cuts.tolist()], [*cuts.tolist(), len(n)])
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -136,40 +150,39 @@ def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         start = end
 
 
-def _counter(items: Items) -> Callable:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(items.codes), np.int64)
-        for batch in (part for whole in batches for part in _slices(whole)):
-            words, starts = text_words(pc.fill_null(batch.column(1), ""), items.vocabulary)
-            places, seeds = _found(items, words)
-            text = np.searchsorted(starts, places, "right")
-            pairs = np.unique(text * len(total) + seeds) if len(total) else seeds
-            total += np.bincount(pairs % max(len(total), 1), minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["seed", "texts"])
+def possible_windows(items: Items, words: np.ndarray, min_score: float) -> dict[int, set[int]]:
+    """Items with a seed in a text, and the starts of windows that hold enough of their words for ``min_score``.
 
-    return count
-
-
-def rare_seeds(items: Items, texts_with: np.ndarray) -> Items:
-    """The items without the n-grams that are common for their item."""
-    keep = np.zeros(len(items.codes), bool)
-    for item in np.unique(items.item):
-        own = np.flatnonzero(items.item == item)
-        keep[own] = texts_with[own] <= COMMON * max(1, np.median(texts_with[own]))
-    return items._replace(codes=items.codes[keep], item=items.item[keep], place=items.place[keep])
+    An item's score is at most the share of its words that stand in the window.
+    """
+    windows: dict[int, set[int]] = defaultdict(set)
+    at, first, n = _seeds(items, words)
+    if not len(at):
+        return windows
+    known, length = np.flatnonzero(words >= 0), len(words) + 1
+    stands = np.sort(words[known] * length + known)  # by word, then place
+    most = 2 * int(items.size.max())
+    for some in _blocks(n):
+        seeds = _ranges(first[some], n[some])
+        # Seeds of one passage start it at nearly the same word: one window for them all.
+        half = items.size[items.item[seeds]] // 2 + 1
+        start = (np.repeat(at[some], n[some]) - items.place[seeds]) // half * half
+        item, start = np.divmod(np.unique(items.item[seeds] * (length + most) + start + most), length + most)
+        start -= most
+        for part in _blocks(items.size[item]):
+            own, begin, size = item[part], start[part], items.size[item[part]]
+            low, high = np.maximum(0, begin - size // 2), np.minimum(len(words), begin + 2 * size + 2)
+            word = items.joined[_ranges(items.start[own], size)] * length
+            near = np.searchsorted(stands, word + np.repeat(low, size)) < np.searchsorted(stands, word + np.repeat(high, size))
+            share = np.add.reduceat(near.astype(np.int64), np.cumsum(size) - size) / size
+            for k in np.flatnonzero(share >= min_score).tolist():
+                windows[int(own[k])].add(int(begin[k]))
+    return windows
 
 
 def best_alignments(items: Items, words: np.ndarray, min_score: float) -> Iterator[tuple[int, float, int]]:
     """(item, score, end word) of the items that a text repeats to ``min_score`` at least."""
-    places, seeds = _found(items, words)
-    windows: dict[int, set[int]] = defaultdict(set)
-    for place, seed in zip(places.tolist(), seeds.tolist()):
-        item = int(items.item[seed])
-        # Seeds of one passage start it at nearly the same word: one window for them all.
-        half = len(items.words[item]) // 2 + 1
-        windows[item].add((place - int(items.place[seed])) // half * half)
-    for item, starts in windows.items():
+    for item, starts in possible_windows(items, words, min_score).items():
         own = items.words[item]
         best, seen = (0.0, 0), set()
         for start in sorted(starts):
@@ -187,7 +200,7 @@ def _matcher(items: Items, min_score: float, schema: pa.Schema) -> Callable:
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in _slices(whole)):
             words, starts = text_words(pc.fill_null(batch.column(1), ""), items.vocabulary)
-            places, _ = _found(items, words)
+            places, _, _ = _seeds(items, words)
             rows, found = [], []
             for row in np.unique(np.searchsorted(starts, places, "right") - 1).tolist():
                 for item, score, end in best_alignments(items, words[starts[row] : starts[row + 1]], min_score):
@@ -225,10 +238,6 @@ def find_leaks(
         rows = tests.where(F.pmod(F.xxhash64(item_col, "text"), F.lit(n_blocks)) == block).collect()
         rows.sort(key=lambda r: (str(r[0]), r[1]))
         items = index_items([r[0] for r in rows], [r[1] for r in rows])
-        counted = source.mapInArrow(_counter(items), "seed long, texts long").groupBy("seed").agg(F.sum("texts").alias("n"))
-        texts_with = np.zeros(len(items.codes), np.int64)
-        for r in counted.collect():  # one row per seed of the block at most
-            texts_with[r["seed"]] = r["n"]
-        matcher = _matcher(rare_seeds(items, texts_with), min_score, to_arrow_schema(fields))
+        matcher = _matcher(items, min_score, to_arrow_schema(fields))
         parts.append(source.mapInArrow(matcher, fields))
     return reduce(DataFrame.unionByName, parts)
