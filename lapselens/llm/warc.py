@@ -50,13 +50,13 @@ def _lines(*lines: Column) -> Column:
 
 
 def first_holders(pages: DataFrame, min_bytes: int, id_col: str = "page_id") -> DataFrame:
-    """Pages that repeat a payload: ``id_col`` and ``refers_to``, the smallest id that holds it."""
-    payloads = pages.where(F.octet_length("payload") >= min_bytes).select(id_col, F.sha1("payload").alias("digest"))
+    """Payloads that repeat one of another page: ``id_col``, ``digest`` and ``refers_to``, the smallest id that holds it."""
+    payloads = pages.where(F.octet_length("payload") >= min_bytes).select(id_col, "digest")
     shared = payloads.groupBy("digest").agg(F.min(id_col).alias("refers_to"), F.max(id_col).alias("last"))
     shared = shared.where(F.col("refers_to") < F.col("last")).drop("last")
     return (
         payloads.join(shared, "digest").where(F.col(id_col) != F.col("refers_to"))
-        .select(id_col, "refers_to").distinct()
+        .select(id_col, "digest", "refers_to").distinct()
     )
 
 
@@ -74,11 +74,12 @@ def write_archive(
     """
     pages = pages.where(F.col(id_col).isNotNull()).select(
         id_col, F.col(url_col).alias("url"), F.coalesce(html_col, F.lit("")).cast("binary").alias("payload")
-    )
+    ).withColumn("digest", base32_sha1(F.col("payload")))
     size = pages.agg(F.avg(F.octet_length("payload"))).first()[0] or 0
     revisits = first_holders(pages, min_revisit_bytes, id_col)
     digest, refers_to = F.col("digest"), F.col("refers_to")
-    pages = pages.join(revisits, id_col, "left").withColumn("digest", base32_sha1(F.col("payload")))
+    # A page fetched again may hold another payload under the same id.
+    pages = pages.join(revisits, [id_col, "digest"], "left")
 
     chunks = F.transform(_parts(F.col("payload"), chunk_bytes),
                          lambda c: F.concat(F.hex(F.octet_length(c)), F.lit(CRLF), c, F.lit(CRLF)))
