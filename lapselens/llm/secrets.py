@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 
 from lapselens.llm.common import written
 
-MIN_CHARS = 16
-CANDIDATE = r"[A-Za-z0-9+/_\-]{16,}={0,2}"
+RUN = r"A-Za-z0-9+/_\-"
+LONG = rf"(?<![{RUN}])(?=[A-Za-z+/_\-]*+[0-9])[{RUN}]{{16,}}+={{0,2}}"
+CANDIDATE = f"({LONG})"
+# Characters that no text should hold.
+START, END = "\ufdd0", "\ufdd1"
 CREDENTIAL_WORDS = "token|secret|passw|pwd|api.?key|access.?key|private.?key|credential|auth"
 EXAMPLE_WORDS = "test|example|sample|dummy|fixture|placeholder|docs?/"
 # Common words that cover parts of a candidate.
@@ -41,26 +44,25 @@ def find_candidates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str | None = None
 ) -> DataFrame:
     """Every candidate with its word number ``position``, ``value``, neighbours ``before`` and ``after``, and ``path``."""
-    words = F.split(F.col(text_col), r"\s+")
+    # One pass marks where values start and end; the text's own marks make way.
+    plain = F.translate(F.col(text_col), START + END, "\ufffd\ufffd")
+    marked = F.regexp_replace(plain, CANDIDATE, f"{START}$1{END}")
     looked = docs.select(F.col(id_col), (F.col(path_col) if path_col else F.lit(None)).cast("string").alias("path"),
-                         words.alias("words"))
-
-    def is_candidate(word: Column) -> Column:
-        return (F.char_length(word) >= MIN_CHARS) & word.rlike("[0-9]") & word.rlike(CANDIDATE)
-
-    places = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: is_candidate(F.get("words", i)))
-    found = F.transform(places, lambda i: F.struct(
-        i.alias("position"), F.get("words", i).alias("word"),
-        F.concat_ws(" ", F.get("words", i - 2), F.get("words", i - 1)).alias("before"),
-        F.coalesce(F.get("words", i + 1), F.lit("")).alias("after")))
-    own = F.regexp_extract("word", f"^(.*?)((?=[^0-9]*[0-9]){CANDIDATE})", 1)
-    value = F.regexp_extract("word", f"(?=[A-Za-z+/_\\-]*[0-9]){CANDIDATE}", 0)
-    return (
-        looked.where(F.col("words").isNotNull()).select(id_col, "path", F.inline(found))
-        .select(id_col, "path", "position", value.alias("value"),
-                F.concat_ws(" ", "before", own).alias("before"), "after")
-        .where(F.col("value") != "")
-    )
+                         marked.alias("marked"))
+    looked = looked.select(id_col, "path", F.split("marked", r"\s+").alias("words"), F.split("marked", START).alias("values"))
+
+    def starts(i: Column) -> Column:
+        own = F.split(F.get("words", i), START)
+        return F.transform(F.slice(own, 1, F.size(own) - 1), lambda text: F.struct(
+            i.alias("position"), F.concat_ws(" ", F.get("words", i - 2), F.get("words", i - 1), text).alias("before")))
+
+    places = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.contains(F.get("words", i), F.lit(START)))
+    found = F.zip_with(F.flatten(F.transform(places, starts)), F.slice("values", F.lit(2), F.size("values")),
+                       lambda place, value: F.struct(place["position"].alias("position"), place["before"].alias("before"), value.alias("value")))
+    rest = F.substring_index("value", END, -1)
+    return looked.where(F.size("values") > 1).select(id_col, "path", F.inline(found)).select(
+        id_col, "path", "position", F.substring_index("value", END, 1).alias("value"),
+        F.translate("before", START + END, "").alias("before"), F.regexp_extract(rest, r"^\S*\s*\S*", 0).alias("after"))
 
 
 def _share(pattern: str) -> Column:
