@@ -1,7 +1,7 @@
 """Find credentials in texts and sort out false positives with a random forest.
 
 Candidates are long runs of letters, digits and a few marks with a digit
-among them.  The forest judges each by its length, how its characters change
+among them, and whatever is assigned to a name like password or token.  The forest judges each by its length, how its characters change
 from one class to another, how much of it common words cover, the path of
 its text, and the words beside it.  It learns from labelled findings; where
 nobody has labelled any, ``label_findings`` labels the clear cases.
@@ -19,10 +19,16 @@ from lapselens.llm.common import written
 
 RUN = r"A-Za-z0-9+/_\-"
 LONG = rf"(?<![{RUN}])(?=[A-Za-z+/_\-]*+[0-9])[{RUN}]{{16,}}+={{0,2}}"
-CANDIDATE = f"({LONG})"
 # Characters that no text should hold.
 START, END = "\ufdd0", "\ufdd1"
-CREDENTIAL_WORDS = "token|secret|passw|pwd|api.?key|access.?key|private.?key|credential|auth"
+CREDENTIAL_WORDS = "token|secret|passw|passphrase|pwd|api.?key|access.?key|private.?key|credential|auth(?!ors?\\b)"
+# A name with a credential word in it and what assigns to it, up to the value or its quote.
+ASSIGNED = (rf"(?<![{RUN}.])(?=[{RUN}.]*?(?i:{CREDENTIAL_WORDS}))[{RUN}.]++(?: (?i:key))?"
+            r"[\\\"'\]]*+(?:\s*+[:=]++>?|>)\s*+(?:(?i:bearer|basic)\s++)?")
+# Values in quotes end at the same quote, others at white space, a quote, a tag or the next assignment.
+QUOTED = r"(\\?[\"'`])(?!\2)([^\r\n]+?)(?=(?<!\\)\2)"
+BARE = r"(?![,;)}\](\[{]*+(?:\s|$))([^\s\"'`<]+?)(?=[,;)}\]]*+(?:[\s\"'`<]|$)|[,;&][\w.\-]++[:=])"
+CANDIDATE = f"({ASSIGNED})(?:{QUOTED}|{BARE})|({LONG})"
 EXAMPLE_WORDS = "test|example|sample|dummy|fixture|placeholder|docs?/"
 # Common words that cover parts of a candidate.
 DICTIONARY_WORDS = 300
@@ -46,7 +52,7 @@ def find_candidates(
     """Every candidate with its word number ``position``, ``value``, neighbours ``before`` and ``after``, and ``path``."""
     # One pass marks where values start and end; the text's own marks make way.
     plain = F.translate(F.col(text_col), START + END, "\ufffd\ufffd")
-    marked = F.regexp_replace(plain, CANDIDATE, f"{START}$1{END}")
+    marked = F.regexp_replace(plain, CANDIDATE, f"$1$2{START}$3$4$5{END}")
     looked = docs.select(F.col(id_col), (F.col(path_col) if path_col else F.lit(None)).cast("string").alias("path"),
                          marked.alias("marked"))
     looked = looked.select(id_col, "path", F.split("marked", r"\s+").alias("words"), F.split("marked", START).alias("values"))
