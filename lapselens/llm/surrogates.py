@@ -20,19 +20,25 @@ from lapselens.llm.common import written
 from lapselens.runtime import small_side
 
 EMAIL = r"(?<![\p{L}\p{N}._+\-])[\p{L}\p{N}._+\-]++@[\p{L}\p{N}\-]+(?:\.[\p{L}\p{N}\-]+)+"
-PHONE = r"(?:\+\d{1,3}[ \-]?)?\(\d{2,4}\)[ \-]?\d{3}[ \-]?\d{3,4}(?!\d)|\+\d{1,3}(?:[ \-]?\d{2,4}){3,4}(?!\d)"
+# Without + or brackets: three, three and four digits, or a leading zero and nine to twelve digits in groups.
+NATIONAL = (r"(?<![\d.,/+\-])(?:1[ \-])?\d{3}(?:-\d{3}-|\.\d{3}\.| \d{3} )\d{4}(?![\-.]?\d)"
+            r"|(?<![\d.,/+\-])(?=0[1-9](?:[ \-/.]?\d){7,10}(?![\-/.]?\d))0\d(?:\d{0,4}[ \-/]\d{3,8}(?:[ \-]\d{2,5})?|(?:[ .\-]\d{2}){4})(?![\-/.]?\d)")
+PHONE = (r"(?:\+\d{1,3}[ \-]?)?\(\d{2,4}\)[ \-]?\d{3}[ \-]?\d{3,4}(?!\d)|\+\d{1,3}(?:[ \-]?\d{2,4}){3,4}(?!\d)|"
+         + NATIONAL)
 ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
-CARD = r"(?<!\d)\d{4}(?:[ \-]?\d{4}){2}[ \-]?\d{1,7}(?!\d)"
+CARD = r"(?<!\d)(?:\d{4}(?:[ \-]?\d{4}){2}[ \-]?\d{1,7}|\d{4}[ \-]\d{6}[ \-]\d{5})(?!\d)"
 # Forms of address by the script and gender of the names that follow them.
 TITLES = {
-    ("latin", "m"): "Mr|Herr|Monsieur|Señor",
-    ("latin", "f"): "Mrs|Ms|Miss|Frau|Madame|Señora",
-    ("cyrillic", "m"): "Господин",
-    ("cyrillic", "f"): "Госпожа",
+    ("latin", "m"): "Mr|Mister|Sir|Herrn?|Monsieur|Señor|Sr|Signor",
+    ("latin", "f"): "Mrs|Ms|Miss|Madam|Lady|Frau|Madame|Mme|Mademoiselle|Mlle|Señora|Señorita|Sra|Srta|Signora",
+    ("latin", "any"): "Dr|Doctor|Doktor|Prof|Professor|Mx",
+    ("cyrillic", "m"): "Господин|Г-н",
+    ("cyrillic", "f"): "Госпожа|Г-жа",
 }
 FIRST_NAMES = {
     ("latin", "m"): ["Adam", "Bruno", "David", "Emil", "Felix", "Hugo", "Leo", "Martin", "Oscar", "Paul", "Simon", "Victor"],
     ("latin", "f"): ["Alma", "Clara", "Diana", "Emma", "Flora", "Helena", "Julia", "Laura", "Maria", "Nora", "Olivia", "Vera"],
+    ("latin", "any"): ["Alex", "Andrea", "Charlie", "Dominique", "Kim", "Robin", "Sam", "Sascha"],
     ("cyrillic", "m"): ["Антон", "Борис", "Виктор", "Григорий", "Иван", "Максим", "Олег", "Павел"],
     ("cyrillic", "f"): ["Анна", "Вера", "Дарья", "Елена", "Ирина", "Мария", "Ольга", "Софья"],
 }
@@ -41,7 +47,11 @@ SURNAMES = {
     "latin": ("son", "ba be bo da do ga ka la lo ma mo na no ra ro ta".split()),
     "cyrillic": ("ко", "ба бе бо да до га ка ла ло ма мо на но ра ро та".split()),
 }
-PERSON = r"(?<!\p{L})(?:" + "|".join(TITLES.values()) + r")\.? \p{Lu}\p{L}+(?: \p{Lu}\p{L}+)?"
+TITLE = r"(?:(?:" + "|".join(TITLES.values()) + r")\.? )+"
+# A name may have an apostrophe or hyphen, but a final 's is none of it.
+NAME = r"\p{Lu}(?:['’](?!s(?!\p{L})))?\p{L}+(?:['’\-](?!s(?!\p{L}))\p{L}+)*"
+INITIALS = r"(?:\p{Lu}\. ?)*"
+PERSON = rf"(?<!\p{{L}}){TITLE}{INITIALS}{NAME}(?: {INITIALS}(?:(?:von|van|der|den|de|la|du|di|da|del) )*{NAME})?"
 ENTITY = "|".join((EMAIL, PHONE, ADDRESS, CARD, PERSON))
 
 
@@ -54,7 +64,7 @@ def kind_of(entity: Column) -> Column:
     """email, address, phone, card or person."""
     return (
         F.when(entity.contains("@"), "email").when(entity.rlike(r"^\p{L}"), "person")
-        .when(entity.rlike(f"^(?:{ADDRESS})$"), "address").when(entity.rlike(r"^[+(]"), "phone").otherwise("card")
+        .when(entity.rlike(f"^(?:{ADDRESS})$"), "address").when(entity.rlike(r"^[+(]|^(?:\D*\d){1,12}\D*$"), "phone").otherwise("card")
     )
 
 
@@ -90,7 +100,7 @@ def surrogate_of(kind: Column, name: Column, attempt: Column, key: str) -> Colum
                      F.element_at(F.array(*map(F.lit, ("example.com", "example.net", "example.org"))),
                                   F.substring(digits, 3, 3).cast("int") % 3 + 1))
     address = F.concat_ws(".", *[F.conv(F.substring(seed, 1 + 2 * i, 2), 16, 10) for i in range(4)])
-    kept = F.when(name.startswith("+"), 2).otherwise(0)
+    kept = F.when(name.startswith("+"), 2).when(name.startswith("0"), 1).otherwise(0)
     phone = F.concat(F.substring(name, F.lit(1), kept), F.substring(digits, F.lit(1), size - kept))
     body = F.concat(F.substring(name, 1, 1), F.substring(digits, F.lit(1), size - 2))
     person = F.lit(None).cast("string")
@@ -101,9 +111,9 @@ def surrogate_of(kind: Column, name: Column, attempt: Column, key: str) -> Colum
             F.array(*map(F.lit, syllables)), F.conv(F.substring(seed, i, F.lit(1)), 16, 10).cast("int") + 1))
         first = F.element_at(F.array(*map(F.lit, FIRST_NAMES[script, gender])),
                              F.substring(digits, 1, 6).cast("int") % len(FIRST_NAMES[script, gender]) + 1)
-        title = F.regexp_extract(name, r"^(\p{L}+\.?) ", 1)
+        title = F.rtrim(F.regexp_extract(name, f"(?iu)^{TITLE}", 0))
         surname = F.initcap(F.concat(F.array_join(parts, ""), F.lit(ending)))
-        full = F.when(F.size(F.split(name, " ")) > 2, F.concat_ws(" ", F.initcap(title), first, surname)).otherwise(
+        full = F.when(F.regexp_replace(name, F.lit(f"(?iu)^{TITLE}"), F.lit("")).contains(" "), F.concat_ws(" ", F.initcap(title), first, surname)).otherwise(
             F.concat_ws(" ", F.initcap(title), surname))
         person = F.when(name.rlike(f"(?iu)^(?:{titles})\\.? "), full).otherwise(person)
     return (F.when(kind == "email", email).when(kind == "address", address).when(kind == "phone", phone)
