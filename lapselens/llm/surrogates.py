@@ -69,9 +69,35 @@ def kind_of(entity: Column) -> Column:
 
 
 def identity(kind: Column, entity: Column) -> Column:
-    """What two mentions of one entity share: digits whatever their grouping, letters whatever their case."""
+    """What two mentions of one entity share: digits whatever their grouping, letters whatever their case.
+
+    Of a person's title only the gender counts, given by the first title of its kind.
+    """
     digits = F.regexp_replace(entity, "[^0-9+]", "")
-    return F.when(kind.isin("phone", "card"), digits).otherwise(F.lower(entity))
+    form = F.coalesce(*[F.when(entity.rlike(f"(?iu)^(?:{titles})\\.? "), titles.split("|")[0].lower()) for titles in TITLES.values()])
+    person = F.concat_ws(" ", form, F.lower(untitled(entity)))
+    return F.when(kind.isin("phone", "card"), digits).when(kind == "person", person).otherwise(F.lower(entity))
+
+
+def untitled(entity: Column) -> Column:
+    """A person's name without forms of address."""
+    return F.regexp_replace(entity, F.lit(f"(?iu)^{TITLE}"), F.lit(""))
+
+
+def link_people(people: DataFrame) -> DataFrame:
+    """``people`` with the ``name`` of a short mention taken from the one full name in its text that fits."""
+    name, neutral = F.col("name"), [t.split("|")[0].lower() for (_, gender), t in TITLES.items() if gender == "any"]
+    form, bare = F.substring_index(name, " ", 1), F.regexp_replace(name, r"^\S+ ", "")
+    grouped = people.groupBy("_key", F.substring_index(name, " ", -1).alias("last")).agg(
+        F.collect_set(F.struct("entity", form.alias("form"), bare.alias("bare"))).alias("all"))
+    rows = grouped.select("_key", "last", "all", F.inline("all"))
+    fits = F.filter("all", lambda x: (x["form"] == F.col("form")) | x["form"].isin(neutral) | F.col("form").isin(neutral))
+    full = F.array_distinct(F.transform(F.filter(fits, lambda x: x["bare"].contains(" ")), lambda x: x["bare"]))
+    rows = rows.withColumn("whole", F.when(~F.col("bare").contains(" ") & (F.size(full) == 1), F.get(full, F.lit(0))).otherwise(F.col("bare")))
+    same = F.filter(fits, lambda x: x["bare"].isin(F.col("whole"), F.col("last")) & ~x["form"].isin(neutral))
+    forms = F.array_distinct(F.transform(same, lambda x: x["form"]))
+    form = F.when(F.col("form").isin(neutral) & (F.size(forms) == 1), F.get(forms, F.lit(0))).otherwise(F.col("form"))
+    return rows.select("_key", "entity", F.lit("person").alias("kind"), F.concat_ws(" ", form, "whole").alias("name"))
 
 
 def _digits(hexadecimal: Column) -> Column:
@@ -167,14 +193,31 @@ def replace_entities(docs: DataFrame, key: str, text_col: str = "text") -> DataF
     mentions = touched.select("_key", F.explode(F.array_distinct(entities(F.col(text_col)))).alias("entity")).distinct()
     kind, entity = F.col("kind"), F.col("entity")
     mentions = written(mentions.withColumn("kind", kind_of(entity)).withColumn("name", identity(kind, entity)), "mentions")
+    people = written(link_people(mentions.where(kind == "person")), "people")
+    mentions = mentions.where(kind != "person").unionByName(people)
     surrogates = small_side(assign_surrogates(mentions, key))
     new = F.when(kind.isin("phone", "card"), _poured(F.col("surrogate"), entity)).otherwise(F.col("surrogate"))
+    # People are also replaced where their text names them without a title.
+    bare, surname = untitled(entity), F.substring_index("surrogate", " ", -1)
+    own = F.when(bare.contains(" "), F.regexp_replace("surrogate", r"^\S+ ", "")).otherwise(surname)
+    title = F.regexp_extract(entity, f"^{TITLE}", 0)
+
+    def pair(old: Column, new: Column, named: bool) -> Column:
+        return F.struct(old.alias("old"), new.alias("new"), F.lit(named).alias("named"))
+
+    pairs = F.when(kind == "person", F.array(
+        pair(entity, F.concat(title, own), False), pair(bare, own, True), pair(F.substring_index(bare, " ", -1), surname, True),
+    )).otherwise(F.array(pair(entity, new, False)))
     replaced = (
-        mentions.join(surrogates, ["kind", "name"])
-        .groupBy("_key").agg(F.map_from_entries(F.collect_list(F.struct(entity, new.alias("new")))).alias("_new"))
+        mentions.join(surrogates, ["kind", "name"]).select("_key", F.inline(pairs))
+        .groupBy("_key", "old").agg(F.min("new").alias("new"), F.max("named").alias("named"))
+        .groupBy("_key").agg(F.map_from_entries(F.collect_list(F.struct("old", "new"))).alias("_new"),
+                             F.sort_array(F.collect_list(F.when(F.col("named"), F.col("old"))), False).alias("_names"))
     )
-    found = entities(F.col(text_col))
-    pieces = F.zip_with(F.split(F.col(text_col), ENTITY, -1), found,
+    names = F.array_join(F.transform("_names", lambda x: F.concat(F.lit(r"\Q"), x, F.lit(r"\E"))), "|")
+    pattern = F.when(F.size("_names") > 0, F.concat(F.lit(ENTITY + r"|(?<!\p{L})(?:"), names, F.lit(r")(?!\p{L})"))).otherwise(ENTITY)
+    found = F.regexp_extract_all(F.col(text_col), pattern, F.lit(0))
+    pieces = F.zip_with(F.split(F.col(text_col), pattern, -1), found,
                         lambda text, e: F.concat(text, F.coalesce(F.element_at("_new", e), F.lit(""))))
     touched = touched.join(replaced, "_key").withColumn("n_entities", F.size(found)).withColumn(
         text_col, F.array_join(pieces, ""))
