@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +16,8 @@ from lapselens.runtime import new_work_dir
 NUMBERING_BUCKETS = 256
 # A key is heavy when it holds more than this share of all rows.
 HEAVY_SHARE = 1 / 256
+# Bytes of text that a Python worker handles at once.
+BATCH_BYTES = 16_000_000
 
 
 def written(df: DataFrame, purpose: str) -> DataFrame:
@@ -70,3 +75,14 @@ def ascii_lower(text: Column) -> Column:
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
     only_ascii = F.octet_length(text) == F.char_length(text)
     return F.when(only_ascii, F.lower(text)).otherwise(F.translate(text, upper, lower))
+
+
+def text_slices(batch: pa.RecordBatch, column: int = 1, size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with about ``size`` bytes of text in ``column``, one row at least."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < batch.num_rows:
+        before = sizes[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(sizes, before + size, "right")))
+        yield batch.slice(start, end - start)
+        start = end

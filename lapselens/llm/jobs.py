@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapselens.llm import decontaminate, jaccard_join, language, line_dedup, packing, secrets, sharding, surrogates, tokens, topk_search, warc
+from lapselens.llm import (
+    byte_tokens, decontaminate, jaccard_join, language, line_dedup, packing, phrases, secrets, sharding, surrogates, tokens,
+    topk_search, warc,
+)
 from lapselens.llm.common import written
 from lapselens.runtime import new_work_dir
 from lapselens.sources.tables import read_table
@@ -95,3 +98,19 @@ def replace_personal_data(spark: SparkSession, data_dir: str, key: str = "change
 def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in all documents; the source of a document is its path."""
     return secrets.scan_secrets(read_table(spark, data_dir, "documents"), path_col="source")
+
+
+def find_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 word pairs and triples of each language that hold together best."""
+    return phrases.mine_phrases(read_table(spark, data_dir, "documents"))
+
+
+def tokenize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of every document's byte-level tokens, and a digest of their decoded bytes."""
+    ranks = byte_tokens.rank_file()
+    encoded = byte_tokens.encode_texts(read_table(spark, data_dir, "documents"), ranks)
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return byte_tokens.decode_ids(encoded, ranks).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

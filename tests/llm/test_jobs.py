@@ -21,6 +21,7 @@ SCHEMAS = {
 JOBS = [
     jobs.pack_corpus, jobs.dedupe_corpus_lines, jobs.shard_corpus, jobs.identify_languages, jobs.replace_personal_data,
     jobs.group_near_duplicates, jobs.nearest_vectors, jobs.find_benchmark_leaks, jobs.archive_pages, jobs.find_secrets,
+    jobs.find_phrases, jobs.tokenize_corpus,
 ]
 
 
