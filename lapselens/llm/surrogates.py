@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from lapselens.llm.common import written
 from lapselens.runtime import small_side
 
-EMAIL = r"(?<![\p{L}\p{N}._+\-])[\p{L}\p{N}._+\-]++@[\p{L}\p{N}\-]+(?:\.[\p{L}\p{N}\-]+)+"
+# Repeated groups end in "++" or "*+", which Java matches in a loop; others overflow the stack on long texts.
+EMAIL = r"(?<![\p{L}\p{N}._+\-])[\p{L}\p{N}._+\-]++@[\p{L}\p{N}\-]+(?:\.[\p{L}\p{N}\-]+)++"
 # Without + or brackets: three, three and four digits, or a leading zero and nine to twelve digits in groups.
 NATIONAL = (r"(?<![\d.,/+\-])(?:1[ \-])?\d{3}(?:-\d{3}-|\.\d{3}\.| \d{3} )\d{4}(?![\-.]?\d)"
             r"|(?<![\d.,/+\-])(?=0[1-9](?:[ \-/.]?\d){7,10}(?![\-/.]?\d))0\d(?:\d{0,4}[ \-/]\d{3,8}(?:[ \-]\d{2,5})?|(?:[ .\-]\d{2}){4})(?![\-/.]?\d)")
@@ -47,10 +48,10 @@ SURNAMES = {
     "latin": ("son", "ba be bo da do ga ka la lo ma mo na no ra ro ta".split()),
     "cyrillic": ("ко", "ба бе бо да до га ка ла ло ма мо на но ра ро та".split()),
 }
-TITLE = r"(?:(?:" + "|".join(TITLES.values()) + r")\.? )+"
+TITLE = r"(?:(?:" + "|".join(TITLES.values()) + r")\.? )++"
 # A name may have an apostrophe or hyphen, but a final 's is none of it.
-NAME = r"\p{Lu}(?:['’](?!s(?!\p{L})))?\p{L}+(?:['’\-](?!s(?!\p{L}))\p{L}+)*"
-INITIALS = r"(?:\p{Lu}\. ?)*"
+NAME = r"\p{Lu}(?:['’](?!s(?!\p{L})))?\p{L}+(?:['’\-](?!s(?!\p{L}))\p{L}+)*+"
+INITIALS = r"(?:\p{Lu}\. ?)*+"
 PERSON = rf"(?<!\p{{L}}){TITLE}{INITIALS}{NAME}(?: {INITIALS}(?:(?:von|van|der|den|de|la|du|di|da|del) )*{NAME})?"
 ENTITY = "|".join((EMAIL, PHONE, ADDRESS, CARD, PERSON))
 
