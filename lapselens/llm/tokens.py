@@ -58,7 +58,8 @@ class WordEncoder:
         stems, ends = [], []
         for word in words:
             stem = word.rstrip(END_MARKS)
-            if len(stem) < len(word) and not stem[-1:].isalnum():
+            # Some letters end in a mark in lower case, which joins what follows.
+            if len(stem) < len(word) and not stem[-1:].lower()[-1:].isalnum():
                 stem = word
             stems.append(stem)
             ends.append(word[len(stem):])
