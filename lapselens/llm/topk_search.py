@@ -29,7 +29,7 @@ from lapselens.runtime import ship_library
 BLOCK_VECTORS = 1024
 BLOCK_QUERIES = 1024
 # Shares of the lists to read before the bounds are compared.
-DEPTHS = (0.5,)
+DEPTHS = (0.8, 0.9, 0.95, 1.0)
 
 
 def usable_vector(vector: Column) -> Column:
@@ -60,9 +60,7 @@ def qualifying(queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, k: int
     np.put_along_axis(rank, np.argsort(-vectors, axis=0, kind="stable"), np.arange(n)[:, None], axis=0)
     gain, loss = np.maximum(queries, 0), np.minimum(queries, 0)
     for share in DEPTHS:
-        depth = int(n * share)
-        if depth < 1:
-            continue
+        depth = max(1, int(n * share))
         top, bottom = rank < depth, rank >= n - depth
         read = np.hstack([vectors * top, vectors * bottom, ~top, ~bottom])
         upper = np.hstack([gain, loss, gain * lists[depth - 1], loss * lists[n - depth]]) @ read.T
@@ -70,12 +68,20 @@ def qualifying(queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, k: int
         lower[own], upper[own] = -np.inf, -np.inf
         bar = np.partition(lower, max(n - k, 0), axis=1)[:, max(n - k, 0)]
         open_pairs = (upper >= bar[:, None]) & ~own
-        if open_pairs.sum() <= 4 * k * len(queries):
-            return np.nonzero(open_pairs)
-    scores = queries @ vectors.T
-    scores[own] = -np.inf
-    bar = np.partition(scores, max(n - k, 0), axis=1)[:, max(n - k, 0)]
-    return np.nonzero((scores >= bar[:, None]) & ~own)
+        # Lists read to their end leave only ties open.
+        if depth == n or open_pairs.sum() <= 4 * k * len(queries):
+            break
+    return np.nonzero(open_pairs)
+
+
+def _one_per_id(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each id once, with the smallest of its vectors."""
+    if len(np.unique(ids)) < len(ids):
+        order = np.lexsort((*vectors.T[::-1], ids))
+        ids, vectors = ids[order], vectors[order]
+        ids, first = np.unique(ids, return_index=True)
+        vectors = vectors[first]
+    return ids, vectors
 
 
 def _block_search(k: int) -> Callable:
@@ -85,8 +91,8 @@ def _block_search(k: int) -> Callable:
         if queries.num_rows and vectors.num_rows:
             q_lists, v_lists = (t["vector"].combine_chunks() for t in (queries, vectors))
             width = max(int(np.diff(x.offsets.to_numpy()).max()) for x in (q_lists, v_lists))
-            q_all, v = _matrix(q_lists, width), _matrix(v_lists, width)
-            q_ids, v_ids = queries["id"].to_numpy(), vectors["id"].to_numpy()
+            q_ids, q_all = _one_per_id(queries["id"].to_numpy(), _matrix(q_lists, width))
+            v_ids, v = _one_per_id(vectors["id"].to_numpy(), _matrix(v_lists, width))
             for at in range(0, len(q_all), 256):
                 q, ids = q_all[at : at + 256], q_ids[at : at + 256]
                 i, j = qualifying(q, v, ids[:, None] == v_ids, k)
@@ -108,7 +114,8 @@ def search_top_k(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     Both tables have ``id`` (long) and ``vector`` (array of long).  Returns
     ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; ties go to the
     smaller id, a query never finds its own id, and fewer than ``k`` others
-    give fewer rows.  Rows without an id or vector take no part.  A shorter
+    give fewer rows.  An id that several rows share counts once, with the smallest
+    of its vectors.  Rows without an id or vector take no part.  A shorter
     vector counts as having zeros at its end.  Scores are exact below 2**53.
     """
     ship_library(vectors.sparkSession)
