@@ -245,9 +245,11 @@ def mine_phrases(
     exact = {c: F.col(c).cast("decimal(18,0)") for c in "alr"}
     score = F.call_function("div", F.lit(1_000_000).cast("decimal(7,0)") * (exact["a"] * exact["a"]), exact["l"] * exact["r"])
     scored = cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = scored.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score").withColumn(
-        "rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    best = scored.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score", F.pmod(F.xxhash64("phrase"), F.lit(64)).alias("bucket"))
+    order = F.desc("score"), F.desc("a"), F.col("phrase")
+    # The first phrases of each bucket, then of the language, so that one language is not sorted by one task.
+    for groups in (["lang", "bucket"], ["lang"]):
+        best = best.withColumn("rank", F.row_number().over(Window.partitionBy(*groups).orderBy(*order))).where(F.col("rank") <= top)
     totals = counts.where(F.col("size") == 0).select("lang", "n")
     return best.join(small_side(totals), "lang").select(
         "lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", F.col("score").cast("long"))

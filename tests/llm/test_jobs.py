@@ -65,7 +65,8 @@ def test_pipeline_keeps_clean_documents_once(spark, tmp_path):
         (3, "web", None, " ".join(edited), 0), (4, None, "en", f"{text(20)} {item} {text(20)}", 0),
         (5, "web", "en", None, None), (6, "web", "en", "", 0), (7, "web", "en", "12 34 !", 7),
         rows[0],  # a repeated row
+        *((i, "web", "en", "One line that all of these documents share, and nothing else.", 0) for i in range(40, 48)),
     ]
     tables = write_tables(spark, tmp_path / "tables", documents=rows, benchmark=[(1, item), (2, None)])
     packed = corpus_pipeline.run(spark, tables).collect()
-    assert sorted((r.doc_id, r.piece) for r in packed) == [(i, 0) for i in [1, *clean]]
+    assert sorted((r.doc_id, r.piece) for r in packed) == [(i, 0) for i in [1, *clean, 47]]
