@@ -32,8 +32,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep each line that many documents share in one of them only."""
+    """Keep each line that many documents share in one of them only; documents left without text go."""
     kept = line_dedup.keep_lines(docs, line_dedup.repeated_lines(docs))
+    kept = kept.where((F.col("n_dropped") == 0) | F.trim("text").isNotNull() & (F.trim("text") != ""))
     length = F.when(F.col("n_dropped") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
     return kept.withColumn("n_chars", length.cast("long")).select(docs.columns)
 
