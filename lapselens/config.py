@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 # Category features of the policy contract, in model order.
 CAT_COLS = (
     "gender",
@@ -46,6 +48,26 @@ EMB_DIM = 8
 HIDDEN = (128, 64)
 DROPOUT = 0.2
 
+
+
+@dataclass(frozen=True)
+class TrainingSettings:
+    """What the training jobs may vary; the linear model uses only ``target`` and ``num_cols``.
+
+    Add ``DJIA_COL`` to ``num_cols`` to train with the index feature.
+    """
+
+    target: str = LABEL_COLS[0]
+    seed: int = 42
+    epochs: int = 10
+    batch_size: int = 256
+    learning_rate: float = 0.002
+    emb_dim: int = EMB_DIM
+    dropout: float = DROPOUT
+    hidden: tuple[int, ...] = HIDDEN
+    num_cols: tuple[str, ...] = NUM_COLS
+
+
 # Stored production model used by the scoring jobs.
 DEFAULT_MODEL_NAME = "logit_base"
 DEFAULT_MODEL_VERSION = "lb-2008.2"

@@ -121,17 +121,19 @@ class FittedEncoders:
     def fit(train: DataFrame, cat_cols: Sequence[str] = config.CAT_COLS, num_cols: Sequence[str] = config.NUM_COLS) -> FittedEncoders:
         """Fit on training rows; collects only model-sized state.
 
-        The ids come from ``fit_vocabulary``, the one-hot slots from the levels
-        that occur.  Without ``cat_cols`` only the moments are fitted.
+        Ids and one-hot slots follow from one list of the levels that occur.  Without ``cat_cols`` only the moments are fitted.
         """
         cat_cols, num_cols = list(cat_cols), list(num_cols)
-        vocab: dict[str, dict[str, int]] = {c: {} for c in cat_cols}
         levels: dict[str, list[str | None]] = {c: [] for c in cat_cols}
         if cat_cols:
-            for r in fit_vocabulary(train, cat_cols).collect():
-                vocab[r["feature"]][r["value"]] = int(r["id"])
-            for r in unpivot_levels(train, cat_cols).select("feature", "level").distinct().orderBy("level").collect():
+            for r in unpivot_levels(train, cat_cols).select("feature", "level").distinct().collect():
                 levels[r["feature"]].append(r["level"])
+        # Texts sort by code point here as in ``fit_vocabulary``, whose ids these are.
+        vocab = {}
+        for c, found in levels.items():
+            found.sort(key=lambda x: (x is not None, x))
+            values = {config.NULL_TOKEN if x is None else x for x in found} - {config.UNKNOWN_TOKEN}
+            vocab[c] = {config.UNKNOWN_TOKEN: 0} | {x: i for i, x in enumerate(sorted(values), 1)}
         onehot = {c: [x for x in found if x is not None] for c, found in levels.items()}
         has_null = {c: None in found for c, found in levels.items()}
         moments = {r["feature"]: (r["mean"], r["std"]) for r in fit_moments(train, num_cols).collect()}

@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapselens import config
+from lapselens.config import TrainingSettings
+from lapselens.operators import explain, linear, metrics, network
 from lapselens.operators import features as FE
-from lapselens.operators import linear, metrics, network
 from lapselens.operators import panel as P
 from lapselens.operators import point_in_time as pit
 from lapselens.operators.linear import FittedLogit
 from lapselens.plans.panel import load_panel
-from lapselens.runtime import small_side
+from lapselens.runtime import new_work_dir, small_side
 from lapselens.sources.tables import read_table
 
 KEYS = ["policy_id", "tenure_qtr"]
@@ -94,37 +95,41 @@ def _net_inputs(panel: DataFrame, enc: FE.FittedEncoders, target: str = TARGET)
     )
 
 
-def _net_spec(spark: SparkSession, enc: FE.FittedEncoders) -> network.NetSpec:
-    cards = tuple(len(enc.vocab[c]) for c in enc.cat_cols)
-    return network.NetSpec(cards, len(enc.num_cols))
+def fit_panel_network(panel: DataFrame, settings: TrainingSettings) -> tuple[FE.FittedEncoders, DataFrame, network.TrainedNet]:
+    """Train the network on a panel's train split; returns encoders, encoded panel rows and the network."""
+    columns = [*config.CAT_COLS, *(c for c in settings.num_cols if c not in KEYS)]
+    panel = panel.select(*KEYS, "split", *columns, settings.target).persist()
+    enc = FE.FittedEncoders.fit(P.select_split(panel, "train"), num_cols=settings.num_cols)
+    spec = network.NetSpec(
+        tuple(len(enc.vocab[c]) for c in enc.cat_cols), len(enc.num_cols), settings.emb_dim, tuple(settings.hidden),
+        settings.dropout, settings.learning_rate, settings.batch_size)
+    inputs = _net_inputs(panel, enc, settings.target)
+    trained = network.fit_network(
+        inputs.filter(F.col("split") == "train"), inputs.filter(F.col("split") == "val"), spec,
+        epochs=settings.epochs, seed=settings.seed)
+    return enc, inputs, trained
 
 
-def _train_net(spark: SparkSession, data_dir: str, epochs: int, seed: int, target: str = TARGET):
-    panel = load_panel(spark, data_dir)
-    enc = FE.FittedEncoders.fit(P.select_split(panel, "train"))
-    spec = _net_spec(spark, enc)
-    inputs = _net_inputs(panel, enc, target)
-    trained = network.fit_network(
-        inputs.filter(F.col("split") == "train"), inputs.filter(F.col("split") == "val"), spec, epochs=epochs, seed=seed
-    )
-    return panel, enc, inputs, trained
+def _panel_for(spark: SparkSession, data_dir: str, settings: TrainingSettings) -> DataFrame:
+    return load_panel(spark, data_dir, P.PanelSpec(include_djia=config.DJIA_COL in settings.num_cols))
 
 
-def fit_embedding_mlp(spark: SparkSession, data_dir: str, epochs: int = 10, seed: int = 42) -> DataFrame:
+def fit_embedding_mlp(spark: SparkSession, data_dir: str, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
     """Train the embedding network; returns its parameter tensors (name, shape, values)."""
-    _, _, _, trained = _train_net(spark, data_dir, epochs, seed)
+    _, _, trained = fit_panel_network(_panel_for(spark, data_dir, settings), settings)
     return network.weights_frame(spark, trained.spec, trained.params)
 
 
-def early_stopping(spark: SparkSession, data_dir: str, epochs: int = 10, seed: int = 42) -> DataFrame:
+def early_stopping(spark: SparkSession, data_dir: str, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
     """Per-epoch training loss and validation AP with the best and last epochs marked."""
-    _, _, _, trained = _train_net(spark, data_dir, epochs, seed)
+    _, _, trained = fit_panel_network(_panel_for(spark, data_dir, settings), settings)
     return network.history_frame(spark, trained)
 
 
-def train_embedding_mlp(spark: SparkSession, data_dir: str, out_path: str | None = None, epochs: int = 10, seed: int = 42) -> DataFrame:
+def train_embedding_mlp(spark: SparkSession, data_dir: str, out_path: str | None = None,
+                        settings: TrainingSettings = TrainingSettings()) -> DataFrame:
     """Train with early stopping, report per split; save weights, encoders and test predictions."""
-    _, enc, inputs, trained = _train_net(spark, data_dir, epochs, seed)
+    enc, inputs, trained = fit_panel_network(_panel_for(spark, data_dir, settings), settings)
     scored = network.score_frame(inputs, trained.spec, trained.params, [*KEYS, "split", "y"]).withColumnRenamed("y", "y_true").persist()
     report = split_report(scored)
     if out_path:
@@ -162,16 +167,40 @@ def score_with_network(rows: DataFrame, enc: FE.FittedEncoders, spec: network.Ne
     return network.score_frame(inputs, spec, params, keep, out_col)
 
 
-def score_embedding_mlp(spark: SparkSession, data_dir: str, epochs: int = 10, seed: int = 42,
-                        model_path: str | None = None) -> DataFrame:
-    """Every panel row scored by the embedding network (saved at ``model_path``, or trained now)."""
-    panel = load_panel(spark, data_dir)
-    if model_path:
-        enc, spec, params = load_network(spark, model_path)
-    else:
-        _, enc, _, trained = _train_net(spark, data_dir, epochs, seed)
-        spec, params = trained.spec, trained.params
-    return score_with_network(panel, enc, spec, params, [*KEYS, "split", TARGET])
+def saved_network(spark: SparkSession, data_dir: str, model_path: str | None = None,
+                  settings: TrainingSettings = TrainingSettings()) -> str:
+    """``model_path``, or the path of a network trained on the panel and saved now."""
+    if model_path is None:
+        model_path = new_work_dir(spark, "network")
+        enc, _, trained = fit_panel_network(_panel_for(spark, data_dir, settings), settings)
+        save_network(spark, model_path, enc, trained)
+    return model_path
+
+
+def score_embedding_mlp(spark: SparkSession, data_dir: str, model_path: str | None = None,
+                        settings: TrainingSettings = TrainingSettings()) -> DataFrame:
+    """Every panel row scored by a saved network (one is trained and saved first if no path is given)."""
+    enc, spec, params = load_network(spark, saved_network(spark, data_dir, model_path, settings))
+    return score_with_network(load_panel(spark, data_dir, P.PanelSpec(include_djia=config.DJIA_COL in enc.num_cols)),
+                              enc, spec, params, [*KEYS, "split", TARGET])
+
+
+def network_importance(spark: SparkSession, data_dir: str, model_path: str | None = None, repeats: int = 3, seed: int = 42,
+                       target: str = TARGET, out_path: str | None = None) -> DataFrame:
+    """Drop in average precision on the test split when one feature of a saved network is shuffled.
+
+    A network is trained and saved first if no path is given.  With
+    ``out_path`` the ten leading features are written there as CSV.
+    """
+    enc, spec, params = load_network(spark, saved_network(spark, data_dir, model_path))
+    panel = load_panel(spark, data_dir, P.PanelSpec(include_djia=config.DJIA_COL in enc.num_cols))
+    rows = _net_inputs(P.select_split(panel, "test"), enc, target)
+    out = explain.network_importance(rows, spec, params, [*enc.cat_cols, *enc.num_cols], repeats, seed, KEYS)
+    if out_path:
+        out = out.persist()
+        out.orderBy(F.desc("pr_auc_drop_mean"), "feature").limit(10).coalesce(1).write.mode("errorifexists").option(
+            "header", True).csv(out_path)
+    return out
 
 
 # Competing risks and segment models ---------------------------------------

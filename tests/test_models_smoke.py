@@ -7,6 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from lapselens.config import TrainingSettings
 from lapselens.plans import evaluation, models
 
 
@@ -49,6 +50,6 @@ def test_segment_models_score_every_current_snapshot(spark, sf001):
 
 
 def test_network_scores_every_panel_row(spark, sf001):
-    df = models.score_embedding_mlp(spark, sf001, epochs=2)
+    df = models.score_embedding_mlp(spark, sf001, settings=TrainingSettings(epochs=2))
     probs = [r["lapse_prob"] for r in df.select("lapse_prob").collect()]
     assert probs and all(0.0 <= p <= 1.0 and not math.isnan(p) for p in probs)
