@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapselens import config
 from lapselens.operators.linear import StoredLogit
+from lapselens.plans import models
 from lapselens.plans.operations import VALIDATED_REQUESTS_CTE
 from lapselens.runtime import new_work_dir, table_path
 from lapselens.sources.tables import read_table
@@ -35,6 +36,26 @@ def score_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None
     return scoring.read_scores(spark, f"{work}/scores")
 
 
+def score_stream_network(spark: SparkSession, data_dir: str, model_path: str | None = None, work_dir: str | None = None,
+                         state_window: str | None = None) -> DataFrame:
+    """Requests of the feed scored by a saved network, each judged by its first delivery.
+
+    A network is trained and saved first if no path is given.  A stopped run
+    goes on where it was when called again with its ``work_dir``.
+    """
+    work = work_dir or new_work_dir(spark, "network-stream")
+    enc, spec, params = models.load_network(spark, models.saved_network(spark, data_dir, model_path))
+
+    def score(rows: DataFrame) -> DataFrame:
+        return models.score_with_network(rows, enc, spec, params, ["request_id", "event_time", "received_at", "valid"])
+
+    feed = table_path(data_dir, "scoring_requests")
+    requests = stream_source(spark, feed, spark.read.parquet(feed).schema)
+    scoring.start_first_delivery_stream(
+        requests, score, f"{work}/scores", f"{work}/quarantine", f"{work}/checkpoint", state_window).awaitTermination()
+    return scoring.read_first_scores(spark, f"{work}/scores")
+
+
 def stream_payment_features(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Monthly payment behaviour per policy maintained incrementally from the payment feed."""
     work = work_dir or new_work_dir(spark, "payment-stream")
