@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapselens.functions.numeric import sigmoid
@@ -136,3 +136,41 @@ def isotonic_fit(df: DataFrame, group: Sequence[str], score: str = "y_prob", lab
     for p in pieces[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Parts of the score range by which scores meet the segments of a map.
+SCORE_CELLS = 1024
+
+
+def _cell(score: Column) -> Column:
+    return F.greatest(F.lit(0.0), F.least(F.lit(SCORE_CELLS - 1.0), score * SCORE_CELLS)).cast("int")
+
+
+def probability_map(df: DataFrame, score: str = "y_prob", label: str = "y_true") -> DataFrame:
+    """The non-decreasing least-squares map from score to event rate, as straight segments.
+
+    One row per segment: ``start`` and ``end`` of its scores (the end not
+    included; the outermost are open) and the probability at both.  Between
+    neighbouring learned scores the map is linear, beyond them it stays level.
+    Empty for no rows.
+    """
+    fitted = isotonic_fit(df.withColumn("_all", F.lit(1)), ["_all"], score, label)
+    # A block of equal values is told by its first and last score.
+    blocks = fitted.groupBy("calibrated").agg(F.min(score).alias("low"), F.max(score).alias("high"))
+    ends = blocks.select(F.explode(F.array_distinct(F.array("low", "high"))).alias("start"), F.col("calibrated").alias("from"))
+    # As many rows as the map has corners.
+    order = Window.orderBy("start")
+    corners = ends.select("start", "from", F.lead("start").over(order).alias("end"), F.lead("from").over(order).alias("to"),
+                          F.row_number().over(order).alias("place"))
+    inf = F.lit(float("inf"))
+    inner = corners.select("start", F.coalesce("end", inf).alias("end"), "from", F.coalesce("to", "from").alias("to"))
+    return inner.union(corners.filter("place = 1").select(-inf, "start", "from", "from"))
+
+
+def look_up_probability(rows: DataFrame, learned: DataFrame, score: str, out_col: str) -> DataFrame:
+    """Add ``out_col``: the value of a ``probability_map`` at each row's score; rows without one are left out."""
+    cells = learned.withColumn("_cell", F.explode(F.sequence(_cell(F.col("start")), _cell(F.col("end")))))
+    x = F.col(score)
+    share = F.when(F.col("from") == F.col("to"), 0.0).otherwise((x - F.col("start")) / (F.col("end") - F.col("start")))
+    found = rows.withColumn("_cell", _cell(x)).join(cells, "_cell").filter((x >= F.col("start")) & (x < F.col("end")))
+    return found.select(*rows.columns, (F.col("from") + share * (F.col("to") - F.col("from"))).alias(out_col))

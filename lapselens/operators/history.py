@@ -7,9 +7,10 @@ per key, the row with the greatest version column.  The merge is a grouped
 repeated a million times is pre-reduced in every task before the shuffle,
 and the result does not depend on arrival order.
 
-``upsert_latest`` keeps a current table on storage: each merge writes a new
-version folder from (current version + new rows), so reruns and late
-batches converge to the same table and no reader sees a half-written one.
+``upsert_latest`` keeps a current table on storage: each merge writes the
+partitions it touches to a new folder and commits a list of all folders, so
+reruns and late batches converge to the same table and no reader sees a
+half-written one.
 """
 
 from __future__ import annotations
@@ -38,19 +39,20 @@ def _log_path(path: str) -> str:
     return f"{path}/_versions"
 
 
-def _versions(spark: SparkSession, path: str) -> list[str]:
-    """Committed version folders, oldest first, from the table's version log."""
+def _current_folders(spark: SparkSession, path: str) -> tuple[int, dict[str, str]]:
+    """Number of the newest committed version, and the folder of each of its partitions."""
     try:
         log = spark.read.parquet(_log_path(path))
     except AnalysisException:
-        return []
-    return sorted(r["version"] for r in log.select("version").distinct().collect())
+        return 0, {}
+    last = log.agg(F.max("version")).first()[0]
+    return last, {r["partition"]: r["folder"] for r in log.filter(F.col("version") == last).collect()}
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame | None:
     """The newest committed version of a table kept by ``upsert_latest`` (None if none)."""
-    versions = _versions(spark, path)
-    return spark.read.parquet(f"{path}/{versions[-1]}") if versions else None
+    _, folders = _current_folders(spark, path)
+    return spark.read.parquet(*(f"{path}/{f}" for f in folders.values())) if folders else None
 
 
 def upsert_latest(
@@ -59,25 +61,38 @@ def upsert_latest(
     updates: DataFrame,
     key: Sequence[str],
     version_col: str,
-    partition_by: Sequence[str] = (),
+    partition_by: str | None = None,
 ) -> DataFrame:
     """Merge ``updates`` into the table at ``path``, the greater ``version_col`` winning.
 
-    Writes the merged table as a new version folder and returns it as read
-    back.  Older versions are left in place for readers still using them.
+    ``partition_by`` names a date column of ``key`` with few values, such as the
+    run date.  Only the partitions that ``updates`` touches are read and written;
+    the version log takes over the folders of all others.  Returns the merged
+    table as read back.  Older versions stay in place for readers still using them.
     """
-    current = read_current(spark, path)
-    merged_in = updates if current is None else current.unionByName(updates.select(*current.columns))
-    merged = latest_per_key(merged_in, key, version_col)
-    versions = _versions(spark, path)
-    number = len(versions) + 1
-    target = f"{path}/v{number:06d}-{uuid.uuid4().hex[:8]}"
-    writer = merged.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
-    # The version is committed only once its folder is complete.
-    spark.createDataFrame([(target.rsplit("/", 1)[-1],)], "version string").coalesce(1).write.mode(
-        "append"
-    ).parquet(_log_path(path))
-    return spark.read.parquet(target)
+    if partition_by is not None and partition_by not in key:
+        raise ValueError(f"{partition_by} is not part of the key, so a row could change its partition")
+    partition = F.lit("all") if partition_by is None else F.coalesce(F.col(partition_by).cast("string"), F.lit("none"))
+    updates = updates.persist()
+    touched = [r[0] for r in updates.select(partition).distinct().collect()]
+    number, folders = _current_folders(spark, path)
+    if not touched and folders:
+        return read_current(spark, path)
+    merged = updates
+    old = [f"{path}/{folders[t]}" for t in touched if t in folders]
+    if old:
+        current = spark.read.parquet(*old)
+        merged = current.unionByName(updates.select(*current.columns))
+    merged = latest_per_key(merged, key, version_col)
+    version = f"v{number + 1:06d}-{uuid.uuid4().hex[:8]}"
+    if touched:
+        merged.withColumn("_partition", partition).write.mode("errorifexists").partitionBy("_partition").parquet(f"{path}/{version}")
+        folders |= {t: f"{version}/_partition={t}" for t in touched}
+    else:
+        merged.write.mode("errorifexists").parquet(f"{path}/{version}")
+        folders = {"all": version}
+    updates.unpersist()
+    # The version is committed only once its folders are complete.
+    log = [(number + 1, t, folder) for t, folder in folders.items()]
+    spark.createDataFrame(log, "version int, partition string, folder string").coalesce(1).write.mode("append").parquet(_log_path(path))
+    return read_current(spark, path)

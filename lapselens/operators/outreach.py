@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapselens.operators import calibration
 from lapselens.operators.portfolio import unpivot_levels
 from lapselens.operators.ranking import rank_rows
 from lapselens.runtime import small_side
@@ -72,6 +73,26 @@ def budgeted_outreach(
     return out.filter(F.col("cumulative_cost") <= F.lit(float(budget)))
 
 
+def calibrated_outreach(
+    scores: DataFrame, learned: DataFrame, margin_saved: float, save_rate: float, contact_cost: float, budget: float,
+    score: str = "lapse_risk",
+) -> DataFrame:
+    """Contacts with a positive expected value, highest scores first, as many as the budget pays.
+
+    ``learned`` is a ``calibration.probability_map``.  Its probabilities never
+    fall as scores rise, so the contacts are among the first
+    ``budget / contact_cost`` scores and only those are looked up.  Without a
+    cost every policy of positive value is contacted.
+    """
+    chosen = scores.filter(F.col(score).isNotNull()).select("policy_id", score)
+    if contact_cost > 0:
+        chosen = chosen.orderBy(F.desc(score), "policy_id").limit(max(0, math.floor(budget / contact_cost + 1e-9)))
+    valued = calibration.look_up_probability(chosen, learned, score, "surrender_probability").withColumn(
+        "expected_value", F.lit(margin_saved * save_rate) * F.col("surrender_probability") - F.lit(contact_cost))
+    ranked = rank_rows(valued.filter(F.col("expected_value") > 0), [(score, False), ("policy_id", True)])
+    return ranked.select("policy_id", score, "surrender_probability", "expected_value", F.col("rank").cast("int"))
+
+
 def expected_value_curve(
     scores: DataFrame,
     group: Sequence[str] = ("as_of_date", "model_name"),

@@ -22,6 +22,7 @@ from lapselens.operators import features as FE
 from lapselens.operators import panel as P
 from lapselens.operators import point_in_time as pit
 from lapselens.operators.linear import FittedLogit
+from lapselens.operators.sparse_linear import SparseDesign, SparseLogit
 from lapselens.plans.panel import load_panel
 from lapselens.runtime import new_work_dir, small_side
 from lapselens.sources.tables import read_table
@@ -39,20 +40,18 @@ def _complete(df: DataFrame) -> DataFrame:
     return df.filter(cond)
 
 
-def _linear_fit(panel: DataFrame, target: str = TARGET) -> tuple[FittedLogit, list[tuple[str, float]]]:
-    train = P.select_split(panel, "train").persist()
-    enc = FE.FittedEncoders.fit(train)
-    design = FE.assemble_features(_complete(train), enc, keep=[target])
-    coefs, _ = linear.fit_logistic(design, enc.onehot_names(), label=target)
+def _linear_fit(panel: DataFrame, target: str = TARGET) -> SparseLogit:
+    """Fit on the complete rows of the train split, with levels and moments of all its rows."""
+    train = P.select_split(panel, "train").select(*config.CAT_COLS, *config.NUM_COLS, target).persist()
+    model = SparseLogit.fit(SparseDesign.fit(train), _complete(train), target)
     train.unpersist()
-    return FittedLogit(enc, coefs), coefs
+    return model
 
 
 def fit_logistic(spark: SparkSession, data_dir: str, target: str = TARGET) -> DataFrame:
     """Balanced L2 logistic regression on the training split: named coefficients."""
-    _, coefs = _linear_fit(load_panel(spark, data_dir), target)
-    rows = [(name, value, abs(value)) for name, value in coefs]
-    return spark.createDataFrame(rows, "feature string, coef double, abs_coef double")
+    coefs = _linear_fit(load_panel(spark, data_dir), target).coefficients()
+    return coefs.withColumn("abs_coef", F.abs("coef"))
 
 
 def split_report(scored: DataFrame, k_frac: float = 0.1) -> DataFrame:
@@ -64,17 +63,15 @@ def train_logistic(spark: SparkSession, data_dir: str, out_path: str | None = No
     """Fit on train, score all splits, report per split; save model, report and test predictions.
 
     With ``out_path``: ``model/`` (encoders and coefficients, reloadable with
-    ``FittedLogit.load``), ``metrics/`` (report with target and settings as
+    ``SparseLogit.load``), ``metrics/`` (report with target and settings as
     JSON) and ``test_predictions/`` (keyed by policy_id and tenure_qtr).
     """
     panel = load_panel(spark, data_dir)
-    model, _ = _linear_fit(panel, target)
-    scored = _complete(panel).select(
-        *KEYS, "split", F.col(target).alias("y_true"), model.probability().alias("y_prob")
-    ).persist()
+    model = _linear_fit(panel, target)
+    scored = model.score(_complete(panel), [*KEYS, "split", target]).withColumnRenamed(target, "y_true").persist()
     report = split_report(scored)
     if out_path:
-        model.save(spark, f"{out_path}/model")
+        model.save(f"{out_path}/model")
         report.select(
             F.lit(target).alias("target"), F.lit("logistic_balanced_l2").alias("model"),
             F.lit(json.dumps({"regularisation": "0.5*||beta||^2", "class_weight": "balanced", "max_iter": 200})).alias("settings"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lapselens import config
 from lapselens.functions.dates import date_lit
-from lapselens.operators import history, metrics, monitoring, outreach, portfolio, quality
+from lapselens.operators import calibration, history, metrics, monitoring, outreach, portfolio, quality
 from lapselens.operators import panel as P
 from lapselens.operators import point_in_time as pit
 from lapselens.operators.linear import StoredLogit
@@ -41,7 +41,7 @@ def latest_snapshot(spark: SparkSession, data_dir: str, out_path: str | None = N
     """One current snapshot per policy and run date, the latest extract winning."""
     snaps = read_table(spark, data_dir, "policy_snapshots")
     if out_path:
-        return history.upsert_latest(spark, out_path, snaps, SNAPSHOT_KEY, "extracted_at")
+        return history.upsert_latest(spark, out_path, snaps, SNAPSHOT_KEY, "extracted_at", "as_of_date")
     return pit.latest_snapshots(snaps)
 
 
@@ -57,7 +57,7 @@ def score_history_upsert(spark: SparkSession, data_dir: str, out_path: str | Non
     """One current score per policy, run date and model, the latest ``scored_at`` winning."""
     scores = read_table(spark, data_dir, "policy_scores").select(*SCORE_COLUMNS)
     if out_path:
-        return history.upsert_latest(spark, out_path, scores, SCORE_KEY, "scored_at").select(*SCORE_COLUMNS)
+        return history.upsert_latest(spark, out_path, scores, SCORE_KEY, "scored_at", "as_of_date").select(*SCORE_COLUMNS)
     return history.latest_per_key(scores, SCORE_KEY, "scored_at")
 
 
@@ -295,7 +295,7 @@ def score_batch(
     if history_path:
         history.upsert_latest(spark, history_path, scores.select(
             "policy_id", "as_of_date", "model_name", "lapse_risk", "model_version", "feature_version", "scored_at"
-        ), SCORE_KEY, "scored_at")
+        ), SCORE_KEY, "scored_at", "as_of_date")
     return scores
 
 
@@ -398,6 +398,25 @@ def budgeted_outreach(spark: SparkSession, data_dir: str, as_of_date: str = "200
     )
 
 
+def calibrated_outreach(spark: SparkSession, data_dir: str, as_of_date: str = "2008-12-31", model_name: str = "logit_base",
+                        margin_saved: float = 5000.0, save_rate: float = 0.2, contact_cost: float = 10.0,
+                        budget: float = 1000.0, map_path: str | None = None) -> DataFrame:
+    """Policies worth a contact by the surrender probabilities that past runs of the model have shown.
+
+    The map from score to probability is learned from runs whose outcome was
+    known at ``as_of_date``; with ``map_path`` it is saved with model and run date.
+    """
+    known = F.add_months("as_of_date", 3) <= date_lit(as_of_date)
+    past = _scored_outcomes(spark, data_dir).filter((F.col("model_name") == model_name) & known)
+    learned = calibration.probability_map(past)
+    if map_path:
+        stamped = learned.select(F.lit(model_name).alias("model_name"), date_lit(as_of_date).alias("as_of_date"), "*")
+        stamped.write.mode("errorifexists").parquet(map_path)
+        learned = spark.read.parquet(map_path).drop("model_name", "as_of_date")
+    run = _one_run(spark, data_dir, as_of_date, model_name)
+    return outreach.calibrated_outreach(run, learned, margin_saved, save_rate, contact_cost, budget)
+
+
 def expected_value_curve(spark: SparkSession, data_dir: str, margin_saved: float = 500.0, save_rate: float = 0.2,
                          contact_cost: float = 10.0) -> DataFrame:
     """Cumulative value and cost of contacting the top n policies per run and model."""

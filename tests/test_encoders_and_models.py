@@ -111,13 +111,12 @@ def test_saved_model_reloads_with_equal_scores(spark, tmp_path, sf001):
     from lapselens.plans.panel import load_panel
 
     panel = load_panel(spark, sf001)
-    model, _ = _linear_fit(panel)
+    model = _linear_fit(panel)
     path = str(tmp_path / "logit")
-    model.save(spark, path)
-    again = linear.FittedLogit.load(spark, path)
-    rows = _complete(panel).select("policy_id", "tenure_qtr", model.probability().alias("a"), again.probability().alias("b"))
-    for r in rows.collect():
-        assert r["a"] == pytest.approx(r["b"], abs=1e-12)
+    model.save(path)
+    first, again = ({(r.policy_id, r.tenure_qtr): r.y_prob for r in m.score(_complete(panel), ["policy_id", "tenure_qtr"]).collect()}
+                    for m in (model, type(model).load(spark, path)))
+    assert first == pytest.approx(again, abs=1e-12)
 
 
 def test_join_encoding_equals_inline_encoding(spark, sf001):

@@ -61,8 +61,8 @@ def test_train_logistic_writes_model_report_and_predictions(spark, tmp_path, sf0
     assert preds.columns == ["policy_id", "tenure_qtr", "y_true", "y_prob"]
     saved = spark.read.json(f"{out}/metrics")
     assert saved.select("target").first()[0] == "y_surrender_next"
-    loaded = models.FittedLogit.load(spark, f"{out}/model")
-    assert any(name == "intercept" for name, _ in loaded.coefficients)
+    loaded = models.SparseLogit.load(spark, f"{out}/model")
+    assert loaded.coefficients().where("feature = 'intercept'").count() == 1
 
 
 def test_report_json_nests_splits_per_model(spark, tmp_path, sf001):
@@ -78,3 +78,20 @@ def test_latest_snapshot_rerun_is_stable(spark, tmp_path, sf001):
     a = operations.latest_snapshot(spark, sf001, out_path=out)
     b = operations.latest_snapshot(spark, sf001, out_path=out)
     assert a.count() == b.count() == a.select("policy_id", "as_of_date").distinct().count()
+
+
+def test_a_rerun_rewrites_only_its_run_date(spark, tmp_path):
+    path, schema = f"{tmp_path}/history", "policy_id long, as_of_date date, model_name string, lapse_risk double, scored_at timestamp"
+    key, dates = ["policy_id", "as_of_date", "model_name"], [dt.date(2008, m, 30) for m in (3, 6, 9)]
+
+    def rows(when, dates, risk):
+        return spark.createDataFrame([(i, d, "m", risk, dt.datetime(2009, 1, when)) for d in dates for i in range(5)], schema)
+
+    history.upsert_latest(spark, path, rows(2, dates, 0.1), key, "scored_at", "as_of_date")
+    before = {r[0] for r in history.read_current(spark, path).select(F.input_file_name()).distinct().collect()}
+    merged = history.upsert_latest(spark, path, rows(3, dates[1:2], 0.9).union(rows(1, dates[1:2], 0.5)), key, "scored_at", "as_of_date")
+    after = {r[0] for r in merged.select(F.input_file_name()).distinct().collect()}
+    assert {f for f in before if "2008-06-30" not in f} == {f for f in after & before}
+    assert {(r.as_of_date, r.lapse_risk) for r in merged.collect()} == {(dates[0], 0.1), (dates[1], 0.9), (dates[2], 0.1)}
+    assert merged.count() == 15 and merged.columns == rows(2, dates, 0.1).columns
+    assert history.upsert_latest(spark, path, rows(2, [], 0.1), key, "scored_at", "as_of_date").count() == 15
