@@ -137,7 +137,7 @@ def feature_view(spark: SparkSession, data_dir: str, out_path: str | None = None
 
 def macro_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Point-in-time quarterly macro series on every panel row by its as-of date."""
-    panel = load_panel(spark, data_dir).select("policy_id", "tenure_qtr", "as_of_date", "split")
+    panel = load_panel(spark, data_dir).select("policy_id", "tenure_qtr", "as_of_date", "split").persist()
     series = ["equity_index_return", "unemployment_rate", "ten_year_yield"]
     known = pit.macro_as_of(read_table(spark, data_dir, "macro_quarters"), panel, series)
     return panel.join(known, "as_of_date", "left").select("policy_id", "tenure_qtr", "as_of_date", "split", *series)

@@ -40,14 +40,18 @@ def build_panel(
     train_end: str = config.TRAIN_END,
     val_end: str = config.VAL_END,
     run_to_exit: bool = False,
+    raw_path: str | None = None,
 ) -> DataFrame:
     """The panel; with ``out_path`` it is also written by split with a manifest.
 
+    ``raw_path`` names another export than the folder's ``policy_raw``, CSV or Parquet.
+
     The written panel is Parquet partitioned by ``split`` (CSV with a header if
     ``out_path`` does not end in ``.parquet``), and ``<out_path>_manifest``
     records paths, parameters, the duration scale and per-split counts.
     """
-    policies = load_policies(spark, data_dir)
+    raw_path = raw_path or table_path(data_dir, "policy_raw")
+    policies = P.normalize_policies(read_policy_raw(spark, raw_path), True)
     scale, est = P.panel_sizing(policies, censor_date)
     spec = P.PanelSpec(horizon_qtrs, include_djia, censor_date, train_end, val_end, scale, run_to_exit)
     panel = P.build_panel_frame(policies, spec, sizing=(scale, est))
@@ -57,7 +61,7 @@ def build_panel(
         write_manifest(
             spark,
             out_path + "_manifest",
-            raw_path=table_path(data_dir, "policy_raw"),
+            raw_path=raw_path,
             out_path=out_path,
             spec=spec,
             summary=P.split_summary(written),

@@ -159,3 +159,16 @@ def with_input_position(df: DataFrame, fmt: str) -> DataFrame:
         *[F.col(f"`{c}`") for c in df.columns],
         (F.col("_offset") + F.col("_row_in_block") + 1).cast("long").alias(POSITION_COL),
     )
+
+
+def write_policy_csv(policies: DataFrame, path: str) -> None:
+    """Write records of ``read_policy_raw`` as a CSV export, one line each in input order.
+
+    Columns get the dotted names, NULL becomes ``NA``, and texts stay as they
+    are, outer blanks included.  A text that reads ``NA`` is NULL when read back.
+    """
+    dotted = dict(zip(RAW_SCHEMA_SNAKE.fieldNames(), RAW_SCHEMA.fieldNames()))
+    columns = [F.col(f"`{c}`").alias(dotted.get(c, c)) for c in policies.columns if c != POSITION_COL]
+    ordered = policies.repartitionByRange(POSITION_COL).sortWithinPartitions(POSITION_COL)
+    ordered.select(*columns).write.mode("errorifexists").options(
+        header=True, nullValue="NA", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
