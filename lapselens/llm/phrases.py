@@ -204,7 +204,8 @@ def count_runs(
                 {"lang": lang, "size": pa.array(np.full(len(n), size, np.int32)), "phrase": phrase, "n": pa.array(n)})
 
     unite.__annotations__ = {"batches": Iterator[pa.RecordBatch], "return": Iterator[pa.RecordBatch]}
-    shards = texts.mapInArrow(build, "range long, runs binary")
+    # A partition per range keeps tasks alike at any size.
+    shards = texts.mapInArrow(build, "range long, runs binary").repartition(ranges, "range")
     counts = shards.groupBy("range").applyInArrow(unite, "lang string, size int, phrase string, n long")
     counts = written(counts, "runs")
     totals = counts.where(F.col("size") == 0).groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
