@@ -32,7 +32,7 @@ def _log_loss(prob: Column, y: Column) -> Column:
 
 
 def fit_temperature(
-    df: DataFrame, group: Sequence[str], score: str = "y_prob", label: str = "y_true", iters: int = 50
+    df: DataFrame, group: Sequence[str], score: str = "y_prob", label: str = "y_true", iters: int = 200
 ) -> DataFrame:
     """Per group, the temperature ``T`` minimising mean log loss of ``sigmoid(logit/T)``.
 
@@ -72,8 +72,10 @@ def fit_temperature(
                 new = max(new, a[k] / 10.0, 1e-6)
                 moved = max(moved, abs(new - a[k]) / max(abs(a[k]), 1e-12))
                 a[k] = new
-        if moved < 1e-12:
+        if moved < 1e-9:
             break
+    else:
+        raise RuntimeError(f"no temperature found in {iters} steps; the outcomes may be told apart by the scores alone")
     counts.unpersist()
     rows = [(*k, 1.0 / v) for k, v in a.items()]
     return df.sparkSession.createDataFrame(rows, [*group, "temperature"]) if rows else df.sparkSession.createDataFrame(

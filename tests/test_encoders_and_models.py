@@ -140,3 +140,22 @@ def test_empty_validation_keeps_trained_weights(spark):
     trained = network.fit_network(df, df.limit(0), spec, epochs=2, seed=3, n_shards=2)
     assert len(trained.history) == 2 and trained.best_epoch == 2
     assert not np.allclose(trained.params, network.init_params(spec, 3))
+
+
+def test_training_stops_after_three_misses_and_keeps_the_best_epoch(spark, monkeypatch):
+    rng = np.random.default_rng(0)
+    rows = spark.createDataFrame([(i, 1, [1], [float(x)], int(x > 0)) for i, x in enumerate(rng.standard_normal(40))],
+                                 "policy_id long, tenure_qtr long, x_cat array<long>, x_num array<double>, y int")
+    spec = network.NetSpec((2,), 1, hidden=(3,))
+    precisions = iter([0.2, 0.4, 0.4, 0.3, 0.4, 0.9])  # a tie is no improvement
+
+    class Result:
+        def collect(self):
+            return [{"pr_auc": next(precisions)}]
+
+    monkeypatch.setattr(network.metrics, "average_precision", lambda *args: Result())
+    stopped = network.fit_network(rows, rows, spec, epochs=10, n_shards=1)
+    assert (stopped.best_epoch, len(stopped.history)) == (2, 5)
+    monkeypatch.undo()
+    two = network.fit_network(rows, None, spec, epochs=2, n_shards=1)
+    assert np.allclose(stopped.params, two.params)
