@@ -133,3 +133,36 @@ def renewal_cliff(rows: DataFrame, target: str = "y_surrender_next") -> DataFram
         F.count_if(repriced & (F.col(target) == 1)).alias("repriced_surrenders"),
         F.avg(F.when(repriced, F.col(target))).alias("repriced_rate"),
     )
+
+
+def surrender_forecast(book: DataFrame, hazards: DataFrame, quarters: int = 4, group: str = "product_family") -> DataFrame:
+    """Expected surrenders, insured sum lost and policies left in each of the next quarters.
+
+    ``book`` has ``tenure_qtr`` and ``face_amount`` per policy, ``hazards`` is
+    the lapse table of ``hazard_by_tenure``.  A tenure it lacks takes the rates
+    of the nearest lower one, or of the lowest.  Policies of equal tenure have
+    equal prospects, so the book is added up per tenure first.
+    """
+    cells = book.groupBy(group, F.col("tenure_qtr").cast("long").alias("tenure_qtr")).agg(
+        F.count(F.lit(1)).alias("policies"), F.sum(F.coalesce("face_amount", F.lit(0.0))).alias("face"))
+    # One row per tenure from here on: some hundreds.
+    known = hazards.select("tenure_qtr", F.struct("surrender_hazard", "any_hazard").alias("rates"))
+    ahead = F.explode(F.sequence(F.col("tenure_qtr"), F.col("tenure_qtr") + quarters - 1))
+    needed = cells.select(ahead.alias("tenure_qtr")).distinct()
+    before = Window.orderBy("tenure_qtr")
+    everywhere = before.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    filled = needed.join(known, "tenure_qtr", "full").select("tenure_qtr", F.coalesce(
+        F.last("rates", ignorenulls=True).over(before), F.first("rates", ignorenulls=True).over(everywhere)).alias("rates"))
+    paths = cells.select("*", F.posexplode(F.sequence(F.col("tenure_qtr"), F.col("tenure_qtr") + quarters - 1)).alias("k", "_at"))
+    paths = paths.join(small_side(filled.withColumnRenamed("tenure_qtr", "_at")), "_at").groupBy(
+        group, "tenure_qtr", "policies", "face").agg(F.array_sort(F.collect_list(F.struct("k", "rates"))).alias("path"))
+    left, steps = F.lit(1.0), []
+    for k in range(quarters):
+        rates = F.col("path")[k]["rates"]
+        after = left * (1 - rates["any_hazard"])
+        steps.append(F.struct(F.lit(k + 1).alias("quarters_ahead"), left.alias("start"), (left * rates["surrender_hazard"]).alias("lost"),
+                              after.alias("end")))
+        left = after
+    return paths.select(group, "policies", "face", F.inline(F.array(*steps))).groupBy(group, "quarters_ahead").agg(
+        F.sum(F.col("policies") * F.col("start")).alias("in_force_start"), F.sum(F.col("policies") * F.col("lost")).alias("surrenders"),
+        F.sum(F.col("face") * F.col("lost")).alias("face_surrendered"), F.sum(F.col("policies") * F.col("end")).alias("in_force_end"))

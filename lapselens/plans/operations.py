@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from lapselens import config
 from lapselens.functions.dates import date_lit
-from lapselens.operators import calibration, history, metrics, monitoring, outreach, portfolio, quality
+from lapselens.operators import calibration, explain, history, metrics, monitoring, outreach, portfolio, quality
 from lapselens.operators import panel as P
 from lapselens.operators import point_in_time as pit
 from lapselens.operators.linear import StoredLogit
-from lapselens.plans.panel import PANEL_CTE_SQL, load_panel, load_policies
+from lapselens.plans.panel import HAZARD_BY_TENURE_SQL, PANEL_CTE_SQL, load_panel, load_policies
 from lapselens.runtime import small_side, table_path
 from lapselens.sources.policy_raw import read_policy_raw
 from lapselens.sources.tables import read_table
@@ -299,6 +299,24 @@ def score_batch(
     return scores
 
 
+def score_reasons(spark: SparkSession, data_dir: str, model_version: str = config.DEFAULT_MODEL_VERSION) -> DataFrame:
+    """Why a policy is on the contact list: the three features that raise its score most above its run's average."""
+    snaps = _current_snapshots(spark, data_dir, MODEL_COLUMNS)
+    premium = F.col("annual_premium")
+    snaps = snaps.filter(premium.isNotNull() & ~F.isnan(premium) & (F.abs(premium) != float("inf")))
+    return explain.score_reasons(snaps, _stored_model(spark, data_dir, model_version), SNAPSHOT_KEY)
+
+
+def surrender_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected surrenders of the current book over the next four quarters, per product family."""
+    snaps = _current_snapshots(spark, data_dir, ["product_code", "tenure_qtr", "face_amount"])
+    latest = snaps.agg(F.max("as_of_date").alias("as_of_date"))
+    catalog = small_side(read_table(spark, data_dir, "product_catalog").select("product_code", "product_family"))
+    book = snaps.join(F.broadcast(latest), "as_of_date").join(catalog, "product_code", "left")
+    book = book.withColumn("product_family", F.coalesce("product_family", F.lit("unknown")))
+    return portfolio.surrender_forecast(book, portfolio.hazard_by_tenure(load_panel(spark, data_dir)))
+
+
 def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scoring request checked against the eight-field record contract."""
     return quality.validate_records(read_table(spark, data_dir, "scoring_requests"))
@@ -997,3 +1015,41 @@ SELECT as_of_date, model_name, attribute, level, COUNT(*) AS n, COUNT(*) FILTER
   AVG(lapse_risk) AS mean_score
 FROM levels GROUP BY ALL
 """
+
+
+SCORE_REASONS_SQL = _CURRENT_SQL + """
+, c AS (SELECT * FROM model_coefficients WHERE model_name = 'logit_base' AND model_version = 'lb-2008.2')
+, rows AS (SELECT * FROM snap WHERE annual_premium IS NOT NULL AND ISFINITE(annual_premium))
+, long AS (
+  UNPIVOT (SELECT policy_id, as_of_date, COALESCE(gender, '<null>') AS gender, COALESCE(premium_frequency, '<null>') AS premium_frequency,
+    COALESCE(risk_state, '<null>') AS risk_state, COALESCE(underwriting_age, '<null>') AS underwriting_age,
+    COALESCE(living_place, '<null>') AS living_place, COALESCE(acc_death_rider, '<null>') AS acc_death_rider FROM rows)
+  ON gender, premium_frequency, risk_state, underwriting_age, living_place, acc_death_rider INTO NAME feature VALUE level
+), parts AS (
+  SELECT policy_id, as_of_date, feature, NULLIF(level, '<null>') AS level, COALESCE(coef, 0) AS part
+  FROM long LEFT JOIN c ON term = feature || '_' || level
+  UNION ALL
+  SELECT policy_id, as_of_date, term, NULL, coef * ((CASE term WHEN 'tenure_qtr' THEN tenure_qtr ELSE annual_premium END) - center) / scale
+  FROM rows JOIN c ON term IN ('tenure_qtr', 'annual_premium')
+), weights AS (
+  SELECT *, ROUND(part - AVG(part) OVER (PARTITION BY as_of_date, feature), 6) AS weight FROM parts
+), ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY policy_id, as_of_date ORDER BY weight DESC, feature) AS rnk FROM weights WHERE weight > 0
+)
+SELECT policy_id, as_of_date, CAST(rnk AS INTEGER) AS rank, feature, level, weight FROM ranked WHERE rnk <= 3
+"""
+
+SURRENDER_FORECAST_SQL = "WITH hazard AS (" + HAZARD_BY_TENURE_SQL + "), snaps AS (" + LATEST_SNAPSHOT_SQL + """)
+, steps AS (
+  SELECT policy_id, COALESCE(product_family, 'unknown') AS product_family, COALESCE(face_amount, 0) AS face, k, tenure_qtr + k - 1 AS t
+  FROM snaps LEFT JOIN product_catalog USING (product_code), RANGE(1, 5) q(k) WHERE as_of_date = (SELECT MAX(as_of_date) FROM snaps)
+), rates AS (
+  SELECT s.*, COALESCE(h.surrender_hazard, low.surrender_hazard) AS hs, COALESCE(h.any_hazard, low.any_hazard) AS ha
+  FROM steps s ASOF LEFT JOIN hazard h ON s.t >= h.tenure_qtr, (SELECT * FROM hazard ORDER BY tenure_qtr LIMIT 1) low
+), alive AS (
+  SELECT *, COALESCE(PRODUCT(1 - ha) OVER (PARTITION BY policy_id ORDER BY k ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 1) AS p FROM rates
+)
+SELECT product_family, CAST(k AS INTEGER) AS quarters_ahead, SUM(p) AS in_force_start, SUM(p * hs) AS surrenders,
+  SUM(face * p * hs) AS face_surrendered, SUM(p * (1 - ha)) AS in_force_end
+FROM alive GROUP BY 1, 2
+"""

@@ -29,6 +29,7 @@ JOBS = [
     (operations, "validate_records"), (operations, "premium_persistency"), (operations, "score_backtest"),
     (panel, "cohort_retention"), (panel, "cohort_retention_by_family"), (panel, "lapse_experience"),
     (operations, "renewal_cliff"), (operations, "monitoring_report"), (operations, "outreach_group_audit"),
+    (operations, "score_reasons"), (operations, "surrender_forecast"),
     (streams, "score_stream"), (streams, "stream_payment_features"),
 ]
 

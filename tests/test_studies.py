@@ -65,3 +65,9 @@ def test_a_train_split_without_both_classes_gives_no_report(spark):
                                  "policy_id long, tenure_qtr long, split string, g string, x double, y int")
     report = studies.compare_feature_sets(rows, {"one": (["g"], ["x"])}, ["policy_id", "tenure_qtr"], "y")
     assert report.columns == studies.TRIAL_COLUMNS and report.collect() == []
+
+
+def test_aging_measures_every_later_year_on_the_same_rows(spark, sf001):
+    rows = studies.model_aging(spark, sf001, first_year=2005).collect()
+    assert {(r.trained_to, r.test_year) for r in rows} == {(a, b) for a in (2005, 2006, 2007) for b in range(a + 1, 2009)}
+    assert len({(r.test_year, r.n, r.positives) for r in rows}) == 3
