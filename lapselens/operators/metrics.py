@@ -227,6 +227,38 @@ def compare_models(df: DataFrame, split_col: str = "split", model_col: str = "mo
     )
 
 
+def auc_difference(pairs: DataFrame, group: Sequence[str], challenger: str, baseline: str, label: str = Y) -> DataFrame:
+    """Difference in ROC area of two scores of the same rows, with its standard error and 95 % interval.
+
+    Each row's part is the share of the other class that it is ranked rightly
+    against, and its variance over both classes gives the error of the paired
+    difference (DeLong's method).  Rows with equal scores have equal parts, so
+    they are counted before anything is looked up.
+    """
+    group = list(group)
+    cells = pairs.groupBy(*group, label, challenger, baseline).agg(F.count(F.lit(1)).alias("_n"))
+    for i, score in enumerate((challenger, baseline)):
+        below = F.try_divide(F.col("n_tot") - F.col("fp") + F.col("neg") / 2, "n_tot")
+        above = F.try_divide(F.col("tp") - F.col("pos") / 2, "p_tot")
+        shares = score_steps(pairs, group, score, label).select(*group, score, below.alias(f"_below{i}"), above.alias(f"_above{i}"))
+        cells = cells.join(small_side(shares), [*group, score])
+    positive = F.col(label) == 1
+    part = F.when(positive, F.col("_below0") - F.col("_below1")).otherwise(F.col("_above0") - F.col("_above1"))
+    cells = cells.select(*group, positive.alias("_positive"), "_n", part.alias("_part")).persist()
+    # Two rows per group from here on.
+    means = cells.groupBy(*group, "_positive").agg(F.sum("_n").alias("_rows"), (F.sum(F.col("_n") * F.col("_part")) / F.sum("_n")).alias("_mean"))
+    spread = F.sum(F.col("_n") * F.pow(F.col("_part") - F.col("_mean"), 2))
+    classes = cells.join(small_side(means), [*group, "_positive"]).groupBy(*group, "_positive", "_rows", "_mean").agg(spread.alias("_spread"))
+    error = F.try_divide(F.col("_spread"), (F.col("_rows") - 1) * F.col("_rows"))
+    out = classes.withColumn("_error", error).groupBy(*group).agg(
+        F.sum("_rows").alias("n"), F.coalesce(F.sum(F.when(F.col("_positive"), F.col("_rows"))), F.lit(0)).cast("long").alias("positives"),
+        F.max(F.when(F.col("_positive"), F.col("_mean"))).alias("auc_difference"),
+        F.when(F.count("_error") == 2, F.sqrt(F.sum("_error"))).alias("std_error"))
+    half = 1.96 * F.col("std_error")
+    return out.select(*group, "n", "positives", "auc_difference", "std_error",
+                      (F.col("auc_difference") - half).alias("ci_low"), (F.col("auc_difference") + half).alias("ci_high"))
+
+
 def pr_curve(df: DataFrame, group: Sequence[str], score: str = P, label: str = Y) -> DataFrame:
     """Precision and recall at every distinct score, plus the (recall 0, precision 1) end point."""
     group = list(group)

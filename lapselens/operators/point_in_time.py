@@ -189,12 +189,26 @@ def term_features(snapshots: DataFrame, catalog: DataFrame, keep: Sequence[str]
     )
 
 
-def policy_end_dates(policies: DataFrame, scale: int) -> DataFrame:
-    """Distinct raw records with their end date ``issue + 3 * duration_qtr`` months."""
+def snapshot_as_of(keys: DataFrame, snapshots: DataFrame, date_col: str) -> DataFrame:
+    """The columns of each policy's latest snapshot on or before ``date_col``, for keys that have one.
+
+    ``keys`` are distinct pairs of ``policy_id`` and ``date_col``, so a policy
+    has at most one row a day to sort.
+    """
+    held = F.struct(*[c for c in snapshots.columns if c != "policy_id"])
+    events = snapshots.select("policy_id", F.col("as_of_date").alias("_day"), F.lit(0).alias("_kind"), held.alias("_held")).unionByName(
+        keys.select("policy_id", F.col(date_col).alias("_day"), F.lit(1).alias("_kind")), allowMissingColumns=True)
+    upto = Window.partitionBy("policy_id").orderBy("_day", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = events.withColumn("_last", F.last("_held", ignorenulls=True).over(upto))
+    return found.where((F.col("_kind") == 1) & F.col("_last").isNotNull()).select("policy_id", F.col("_day").alias(date_col), "_last.*")
+
+
+def policy_end_dates(policies: DataFrame, scale: int, causes: Sequence[str] = ("surrender",)) -> DataFrame:
+    """Distinct raw records with their exit flags ``causes`` and end date ``issue + 3 * duration_qtr`` months."""
     dq = F.round(F.col("duration_raw") * F.lit(scale), 0).cast("int")
     return (
         policies.filter(F.col("policy_id").isNotNull())
-        .select("policy_id", "issue_date", "duration_raw", "surrender", "allcause")
+        .select("policy_id", "issue_date", "duration_raw", *causes, "allcause")
         .distinct()
         .withColumn("end_date", F.add_months("issue_date", dq * 3))
     )

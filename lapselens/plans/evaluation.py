@@ -34,6 +34,14 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.roc_auc(holdout(spark, data_dir), GROUP)
 
 
+def challenger_test(spark: SparkSession, data_dir: str, challenger: str = "embed_mlp", baseline: str = "logit_base") -> DataFrame:
+    """Whether one model ranks surrenders better than another on the rows that both predicted."""
+    rows, key = holdout(spark, data_dir), ["split", *KEYS, "y_true"]
+    a, b = (rows.where(F.col("model_name") == m).select(*key, F.col("y_prob").alias(c))
+            for m, c in ((challenger, "y_challenger"), (baseline, "y_baseline")))
+    return metrics.auc_difference(a.join(b, key).persist(), ["split"], "y_challenger", "y_baseline")
+
+
 def brier_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brier score per model and split."""
     return metrics.brier_score(holdout(spark, data_dir), GROUP)
@@ -228,3 +236,23 @@ SELECT model_name, split, bin, COUNT(*) AS count, AVG(y_prob) AS mean_pred,
   AVG(CAST(y_true AS DOUBLE)) AS frac_pos
 FROM b GROUP BY model_name, split, bin
 """
+
+# Every surrender against every other policy of its split, by both models.
+CHALLENGER_TEST_SQL = """
+WITH p AS (
+  SELECT split, y_true, a.y_prob AS a, b.y_prob AS b, ROW_NUMBER() OVER () AS id
+  FROM holdout_predictions a JOIN holdout_predictions b USING (policy_id, tenure_qtr, split, y_true)
+  WHERE a.model_name = 'embed_mlp' AND b.model_name = 'logit_base'
+), duel AS (
+  SELECT x.split, x.id AS pos, y.id AS neg, (SIGN(x.a - y.a) - SIGN(x.b - y.b)) / 2.0 AS won
+  FROM p x JOIN p y ON x.split = y.split AND x.y_true = 1 AND y.y_true = 0
+), d AS (SELECT split, AVG(won) AS part FROM duel GROUP BY split, pos),
+e AS (SELECT split, AVG(won) AS part FROM duel GROUP BY split, neg),
+ds AS (SELECT split, AVG(part) AS diff, VAR_SAMP(part) / COUNT(*) AS v FROM d GROUP BY split),
+es AS (SELECT split, VAR_SAMP(part) / COUNT(*) AS v FROM e GROUP BY split)
+SELECT split, COUNT(*) AS n, CAST(SUM(y_true) AS BIGINT) AS positives, ANY_VALUE(diff) AS auc_difference,
+  SQRT(ANY_VALUE(ds.v) + ANY_VALUE(es.v)) AS std_error,
+  ANY_VALUE(diff) - 1.96 * SQRT(ANY_VALUE(ds.v) + ANY_VALUE(es.v)) AS ci_low,
+  ANY_VALUE(diff) + 1.96 * SQRT(ANY_VALUE(ds.v) + ANY_VALUE(es.v)) AS ci_high
+FROM p LEFT JOIN ds USING (split) LEFT JOIN es USING (split) GROUP BY split
+"""

@@ -112,19 +112,24 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.survival_curve(panel, "issue_year")
 
 
-def cohort_retention_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retention curves by product family and issue year.
+def panel_with_products(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The panel with ``columns`` of each policy's product in the catalog.
 
-    A policy has the product of its latest register entry.  Records without
-    a policy id, policies without an entry and products missing from the
-    catalog are the family ``unknown``.
+    A policy has the product of its latest register entry.  The columns are
+    NULL for records without a policy id, policies without an entry and
+    products missing from the catalog.
     """
     # Ids stay as delivered: a filled-in id could be another policy's.
     panel = P.build_panel_frame(load_policies(spark, data_dir, fill_ids=False))
     entries = latest_per_key(read_table(spark, data_dir, "policy_products"), ["policy_id"], "recorded_at")
-    catalog = read_table(spark, data_dir, "product_catalog").select("product_code", "product_family")
-    families = entries.join(small_side(catalog), "product_code").select("policy_id", "product_family")
-    rows = panel.join(families, "policy_id", "left").withColumns({
+    catalog = read_table(spark, data_dir, "product_catalog").select("product_code", *columns)
+    products = entries.join(small_side(catalog), "product_code").select("policy_id", *columns)
+    return panel.join(products, "policy_id", "left")
+
+
+def cohort_retention_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention curves by product family (``unknown`` without a known product) and issue year."""
+    rows = panel_with_products(spark, data_dir, "product_family").withColumns({
         "product_family": F.coalesce("product_family", F.lit("unknown")),
         "issue_year": F.year("issue_date").cast("int"),
     })

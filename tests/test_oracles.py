@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from lapselens.plans import drivers, evaluation, features, operations, panel, streams
+from lapselens.plans import book, drivers, evaluation, features, operations, panel, streams
 from tests.conftest import assert_same_rows, duck_query
 
 JOBS = [
@@ -30,6 +30,7 @@ JOBS = [
     (panel, "cohort_retention"), (panel, "cohort_retention_by_family"), (panel, "lapse_experience"),
     (operations, "renewal_cliff"), (operations, "monitoring_report"), (operations, "outreach_group_audit"),
     (operations, "score_reasons"), (operations, "surrender_forecast"),
+    (evaluation, "challenger_test"), (book, "inforce_movement"), (book, "request_follow_up"),
     (streams, "score_stream"), (streams, "stream_payment_features"),
 ]
 
@@ -44,3 +45,9 @@ def test_job_matches_sql_on_dirty_tables(spark, odd_dir, module, name):
 def test_job_matches_sql_small_scale(spark, sf001, module, name):
     df = getattr(module, name)(spark, sf001)
     assert_same_rows(df, duck_query(sf001, getattr(module, name.upper() + "_SQL")))
+
+
+@pytest.mark.parametrize("module,name", [(evaluation, "challenger_test"), (book, "inforce_movement"), (book, "request_follow_up")])
+def test_newer_job_matches_sql_small_scale(spark, sf001, module, name):
+    df = getattr(module, name)(spark, sf001)
+    assert_same_rows(df, duck_query(sf001, getattr(module, name.upper() + "_SQL")))

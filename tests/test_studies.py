@@ -71,3 +71,19 @@ def test_aging_measures_every_later_year_on_the_same_rows(spark, sf001):
     rows = studies.model_aging(spark, sf001, first_year=2005).collect()
     assert {(r.trained_to, r.test_year) for r in rows} == {(a, b) for a in (2005, 2006, 2007) for b in range(a + 1, 2009)}
     assert len({(r.test_year, r.n, r.positives) for r in rows}) == 3
+
+
+def test_family_trial_reports_both_approaches_on_the_same_rows(spark, sf001):
+    rows = {(r.approach, r.product_family, r.split): r for r in studies.family_model_trial(spark, sf001).collect()}
+    families = {f for _, f, _ in rows}
+    assert {"permanent", "term"} <= families and len(rows) == 6 * len(families)
+    for (approach, family, split), r in rows.items():
+        other = rows["separate" if approach == "unified" else "unified", family, split]
+        assert (r.n, r.positives) == (other.n, other.positives)
+    assert rows["separate", "permanent", "train"].roc_auc > 0.5
+    assert sum(r.n for (a, _, _), r in rows.items() if a == "unified") == build_panel(spark, sf001).count()
+
+
+def test_family_trial_survives_dirty_tables(spark, odd_dir):
+    rows = studies.family_model_trial(spark, odd_dir).collect()
+    assert rows and all((r.pr_auc is None) == (r.brier is None) for r in rows)
