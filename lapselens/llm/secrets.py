@@ -1,10 +1,11 @@
 """Find credentials in texts and sort out false positives with a random forest.
 
 Candidates are long runs of letters, digits and a few marks with a digit
-among them, and whatever is assigned to a name like password or token.  The forest judges each by its length, how its characters change
-from one class to another, how much of it common words cover, the path of
-its text, and the words beside it.  It learns from labelled findings; where
-nobody has labelled any, ``label_findings`` labels the clear cases.
+among them, and whatever is assigned to a name like password or token.  The
+forest judges each by its length, how its characters change from one class to
+another, how much of it common words cover, the path of its text, and the
+words beside it.  It learns from labelled findings: made-up ones of many kinds
+(``findings.py``), and yours if you pass some.
 """
 
 from __future__ import annotations
@@ -12,10 +13,11 @@ from __future__ import annotations
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapselens.llm.common import written
+from lapselens.llm.findings import example_texts
 
 RUN = r"A-Za-z0-9+/_\-"
 LONG = rf"(?<![{RUN}])(?=[A-Za-z+/_\-]*+[0-9])[{RUN}]{{16,}}+={{0,2}}"
@@ -30,20 +32,25 @@ QUOTED = r"(\\?[\"'`])(?!\2)([^\r\n]+?)(?=(?<!\\)\2)"
 BARE = r"(?![,;)}\](\[{]*+(?:\s|$))([^\s\"'`<]+?)(?=[,;)}\]]*+(?:[\s\"'`<]|$)|[,;&][\w.\-]++[:=])"
 CANDIDATE = f"({ASSIGNED})(?:{QUOTED}|{BARE})|({LONG})"
 EXAMPLE_WORDS = "test|example|sample|dummy|fixture|placeholder|docs?/"
-# Common words that cover parts of a candidate.
-DICTIONARY_WORDS = 300
-# Labelled findings that the forest learns from at most, drawn by hash.
-TRAINING_FINDINGS = 20_000
-FEATURES = ["length", "digit_share", "upper_share", "changes", "distinct_share", "covered",
-            "path_example", "word_credential", "word_example", "assigned"]
-
-
-def common_words(docs: DataFrame, text_col: str = "text", n: int = DICTIONARY_WORDS) -> list[str]:
-    """The most frequent plain words of four or more letters in all texts, by a frequent-items sketch."""
+# Words beside values that look random and are no secret.
+PLAIN_WORDS = (r"\b(?:commit|merged?|sha\d*|md5|checksum|digest|hash|etag|uuid|id|order|invoice|account|card|serial|tracking|"
+               r"request|number|version|revision|image)\b")
+# How well-known keys start.
+KEY_FORMATS = "^(?:AKIA|ASIA|AIza|gh[opsu]_|glpat-|sk_live_|xox[bp]-)"
+# A word is common if it is at least one in so many of all plain words.
+COMMON_WORD = 2_000
+# Own labelled findings of each kind that the forest learns from at most, drawn by hash.
+TRAINING_FINDINGS = 10_000
+FEATURES = ["length", "digit_share", "upper_share", "hex_share", "changes", "distinct_share", "covered", "key_format",
+            "path_example", "word_credential", "word_plain", "word_example", "assigned"]
+
+
+def common_words(docs: DataFrame, text_col: str = "text", one_in: int = COMMON_WORD) -> list[str]:
+    """Every plain word of 4 to 12 letters that is at least one in ``one_in`` of them, by a frequent-items sketch."""
     words = docs.select(F.explode(F.split(F.lower(text_col), r"\s+")).alias("word"))
     words = words.where(F.char_length("word").between(4, 12) & F.col("word").rlike("^[a-z]+$"))
-    top = words.select(F.expr(f"approx_top_k(word, {n}, {32 * n})").alias("top")).first()["top"]
-    return sorted(x["item"] for x in top or [] if x["item"])
+    found = words.agg(F.count("word").alias("n"), F.expr(f"approx_top_k(word, {one_in}, {32 * one_in})").alias("top")).first()
+    return sorted(x["item"] for x in found["top"] or [] if x["item"] and x["count"] * one_in >= found["n"])
 
 
 def find_candidates(
@@ -89,26 +96,28 @@ def with_features(candidates: DataFrame, dictionary: list[str]) -> DataFrame:
         "length": F.char_length("value").cast("double"),
         "digit_share": _share("[0-9]"),
         "upper_share": _share("[A-Z]"),
+        "hex_share": _share("[0-9a-f]"),
         "changes": F.regexp_count("value", F.lit(changes)) / F.char_length("value"),
         "distinct_share": F.size(F.array_distinct(F.split("value", ""))) / F.char_length("value"),
         "covered": covered,
+        "key_format": F.col("value").rlike(KEY_FORMATS).cast("double"),
         "path_example": flag(F.col("path"), EXAMPLE_WORDS),
         "word_credential": flag(F.col("before"), CREDENTIAL_WORDS),
+        "word_plain": flag(beside, PLAIN_WORDS),
         "word_example": flag(beside, EXAMPLE_WORDS),
         "assigned": flag(F.col("before"), "[=:]\\W*$"),
     })
 
 
-def label_findings(featured: DataFrame) -> DataFrame:
-    """Add ``label`` to the clear cases and leave out the others.
-
-    1: assigned to something named like a credential, away from examples.
-    0: plain numbers, and values mostly covered by common words.
-    """
-    credential = (F.col("word_credential") == 1) & (F.col("assigned") == 1) & (F.col("word_example") == 0)
-    plain = (F.col("digit_share") == 1) | (F.col("covered") > 0.5)
-    label = F.when(credential & ~plain, 1.0).when(plain & ~credential, 0.0)
-    return featured.withColumn("label", label).where(F.col("label").isNotNull())
+def training_findings(spark: SparkSession, dictionary: list[str], labelled: DataFrame | None = None) -> DataFrame:
+    """``label`` and ``FEATURES`` of the made-up findings and up to ``TRAINING_FINDINGS`` of ``labelled`` per label."""
+    examples = example_texts(spark, dictionary)
+    known = find_candidates(examples, path_col="path").join(examples.select("doc_id", "label"), "doc_id")
+    known = with_features(known, dictionary).select("label", *FEATURES)
+    for label in (0.0, 1.0) if labelled is not None else ():
+        own = labelled.where(F.col("label") == label).orderBy(F.xxhash64("value", "before")).limit(TRAINING_FINDINGS)
+        known = known.unionByName(with_features(own, dictionary).select(F.col("label").cast("double").alias("label"), *FEATURES))
+    return known
 
 
 def scan_secrets(
@@ -119,21 +128,16 @@ def scan_secrets(
 
     Returns ``id_col``, ``position`` (number of the word), ``length``,
     ``value_sha256`` and ``score``.  ``labelled`` has the columns of
-    ``find_candidates`` and ``label`` (1 for a real credential).  Without
-    findings of both kinds there is nothing to learn, and every candidate is
-    returned with a null score.  Null and empty texts have no candidates;
-    repeated rows give repeated findings.
+    ``find_candidates`` and ``label`` (1 for a real credential, 0 for none);
+    the forest learns from them besides the made-up findings.  Null and empty
+    texts have no candidates; repeated rows give repeated findings.
     """
     dictionary = common_words(docs, text_col)
     featured = written(with_features(find_candidates(docs, id_col, text_col, path_col), dictionary), "candidates")
-    known = with_features(labelled, dictionary) if labelled is not None else label_findings(featured)
-    known = known.select("label", *FEATURES).orderBy(F.xxhash64("value", "before")).limit(TRAINING_FINDINGS)
-    known = written(known, "labelled")
-    result = [F.col(id_col), "position", F.col("length").cast("int").alias("length"), F.sha2("value", 256).alias("value_sha256")]
-    if known.select("label").distinct().count() < 2:
-        return featured.select(*result, F.lit(None).cast("double").alias("score"))
+    known = written(training_findings(docs.sparkSession, dictionary, labelled), "labelled")
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="_features")
     forest = RandomForestClassifier(
-        featuresCol="_features", labelCol="label", numTrees=24, maxDepth=6, seed=11).fit(assembler.transform(known))
-    judged = forest.transform(assembler.transform(featured))
-    return judged.withColumn("score", vector_to_array("probability")[1]).where(F.col("score") >= min_score).select(*result, "score")
+        featuresCol="_features", labelCol="label", numTrees=40, maxDepth=8, seed=11).fit(assembler.transform(known))
+    judged = forest.transform(assembler.transform(featured)).withColumn("score", vector_to_array("probability")[1])
+    return judged.where(F.col("score") >= min_score).select(
+        id_col, "position", F.col("length").cast("int").alias("length"), F.sha2("value", 256).alias("value_sha256"), "score")

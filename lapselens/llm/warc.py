@@ -8,12 +8,14 @@ can lie in any store that Spark reaches.
 
 ``read_archive`` parses the files, brings the segments of a record together
 by the identifier of its first one, joins them in order of their number,
-checks the total length and decodes the chunked body.
+checks the total length and decodes the chunked body.  Records that were never
+cut are decoded where they are read.
 """
 
 from __future__ import annotations
 
 import base64
+import datetime
 import hashlib
 import zlib
 from collections.abc import Iterator
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 from lapselens.runtime import ship_library
 
 CRLF = "\r\n"
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # Bytes of a block that one record holds, and of a body in one chunk.
 SEGMENT_BYTES = 1 << 20
 CHUNK_BYTES = 1 << 16
@@ -63,18 +66,20 @@ def first_holders(pages: DataFrame, min_bytes: int, id_col: str = "page_id") ->
 def write_archive(
     pages: DataFrame, path: str, min_revisit_bytes: int = 0, segment_bytes: int = SEGMENT_BYTES,
     chunk_bytes: int = CHUNK_BYTES, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
+    fetched_at: datetime.datetime | None = None,
 ) -> None:
     """Write one record per page to gzip files in the new folder ``path``.
 
     Of pages with equal payloads of at least ``min_revisit_bytes`` bytes, that
     with the smallest id is a response and the others revisit it.  A null
     text is an empty payload, a null address is left out of the headers, and
-    exact repeats of a row are one record when read.  Rows without an id have
-    no record, as nothing could name them.
+    repeated rows of one id and payload are one record.  Rows without an id have
+    no record, as nothing could name them.  ``fetched_at`` (with a time zone;
+    by default now) is the date of all records.
     """
     pages = pages.where(F.col(id_col).isNotNull()).select(
         id_col, F.col(url_col).alias("url"), F.coalesce(html_col, F.lit("")).cast("binary").alias("payload")
-    ).withColumn("digest", base32_sha1(F.col("payload")))
+    ).withColumn("digest", base32_sha1(F.col("payload"))).dropDuplicates([id_col, "digest"])
     size = pages.agg(F.avg(F.octet_length("payload"))).first()[0] or 0
     revisits = first_holders(pages, min_revisit_bytes, id_col)
     digest, refers_to = F.col("digest"), F.col("refers_to")
@@ -96,15 +101,19 @@ def write_archive(
         id_col, "url", "digest", "refers_to", name.alias("name"), F.octet_length(block).alias("total"),
         F.posexplode(_parts(block.cast("binary"), segment_bytes)).alias("number", "part"),
     )
+    date = (fetched_at or datetime.datetime.now(datetime.timezone.utc)).astimezone(datetime.timezone.utc)
     first, cut = F.col("number") == 0, F.col("total") > segment_bytes
     last = (F.col("number") + 1) * segment_bytes >= F.col("total")
     header = _lines(
         F.lit("WARC/1.1"),
         F.concat(F.lit("WARC-Type: "), F.when(~first, "continuation").when(refers_to.isNull(), "response").otherwise("revisit")),
         F.concat(F.lit("WARC-Record-ID: "), F.col("name"), F.when(first, ">").otherwise(F.concat(F.lit(":"), F.col("number"), F.lit(">")))),
+        F.lit(f"WARC-Date: {date:%Y-%m-%dT%H:%M:%SZ}"),
         F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("url", r"[\x00-\x20]", "%20")),
         F.when(first, F.concat(F.lit("WARC-Payload-Digest: sha1:"), digest)),
         F.when(first, F.concat(F.lit("WARC-Refers-To: <urn:page:"), refers_to.cast("string"), F.lit(":"), digest, F.lit(">"))),
+        F.when(first & refers_to.isNotNull(), f"WARC-Profile: {REVISIT_PROFILE}"),
+        F.when(first, "Content-Type: application/http; msgtype=response"),
         F.when(cut, F.concat(F.lit("WARC-Segment-Number: "), F.col("number") + 1)),
         F.when(~first, F.concat(F.lit("WARC-Segment-Origin-ID: "), F.col("name"), F.lit(">"))),
         F.when(cut & last, F.concat(F.lit("WARC-Segment-Total-Length: "), F.col("total"))),
@@ -189,18 +198,26 @@ def _batches(rows: Iterator[tuple], schema: pa.Schema, limit: int = 8 << 20) ->
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held), schema.types)], schema=schema)
 
 
-def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def rows() -> Iterator[tuple]:
-        for batch in batches:
-            for data in batch.column(0):
-                for headers, block in records(data.as_py()):
+def _found(batches: Iterator[pa.RecordBatch], cut: bool) -> Iterator[tuple]:
+    """Rows of ``SEGMENTS`` from the records that are segments (``cut``), or from all others."""
+    for batch in batches:
+        for data in batch.column(0):
+            for headers, block in records(data.as_py()):
+                if ("warc-segment-number" in headers) == cut:
                     digest = headers.get("warc-payload-digest", "").removeprefix("sha1:") or None
                     total = headers.get("warc-segment-total-length")
                     yield (headers.get("warc-segment-origin-id", headers["warc-record-id"]),
                            int(headers.get("warc-segment-number", 1)), int(total) if total else None,
                            headers["warc-type"], digest, headers.get("warc-refers-to"), block)
 
-    yield from _batches(rows(), SEGMENTS)
+
+def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _batches(_found(batches, True), SEGMENTS)
+
+
+def _whole_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (page_of(origin, *about, block) for origin, _, _, *about, block in _found(batches, False))
+    return _batches(rows, PAGES)
 
 
 def page_of(origin: str, kind: str, digest: str | None, refers_to: str | None, block: bytes) -> tuple:
@@ -256,6 +273,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """
     ship_library(spark)
     files = spark.read.format("binaryFile").load(path).select("content")
-    segments = files.mapInArrow(_parse, _SEGMENTS_SQL)
-    ordered = segments.repartition("origin").sortWithinPartitions("origin", "segment")
-    return ordered.mapInArrow(_reassemble, _PAGES_SQL)
+    whole = files.mapInArrow(_whole_records, _PAGES_SQL)
+    # Only segments travel: the files are read twice instead of shuffled whole.
+    ordered = files.mapInArrow(_segments, _SEGMENTS_SQL).repartition("origin").sortWithinPartitions("origin", "segment")
+    return whole.unionByName(ordered.mapInArrow(_reassemble, _PAGES_SQL))
