@@ -79,12 +79,12 @@ def write_archive(
     """
     pages = pages.where(F.col(id_col).isNotNull()).select(
         id_col, F.col(url_col).alias("url"), F.coalesce(html_col, F.lit("")).cast("binary").alias("payload")
-    ).withColumn("digest", base32_sha1(F.col("payload"))).dropDuplicates([id_col, "digest"])
+    ).withColumn("digest", base32_sha1(F.col("payload")))
     size = pages.agg(F.avg(F.octet_length("payload"))).first()[0] or 0
     revisits = first_holders(pages, min_revisit_bytes, id_col)
     digest, refers_to = F.col("digest"), F.col("refers_to")
     # A page fetched again may hold another payload under the same id.
-    pages = pages.join(revisits, [id_col, "digest"], "left")
+    pages = pages.dropDuplicates([id_col, "digest"]).join(revisits, [id_col, "digest"], "left")
 
     chunks = F.transform(_parts(F.col("payload"), chunk_bytes),
                          lambda c: F.concat(F.hex(F.octet_length(c)), F.lit(CRLF), c, F.lit(CRLF)))
