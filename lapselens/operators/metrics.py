@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lapselens.functions.numeric import ratio_or_inf
 from lapselens.operators.ranking import rank_rows
-from lapselens.runtime import BROADCAST_MAX_ROWS, small_side
+from lapselens.runtime import small_side
 
 Y = "y_true"
 P = "y_prob"
@@ -48,7 +48,8 @@ def score_steps(df: DataFrame, group: Sequence[str], score: str = P, label: str
         n_rows=n_distinct,
     )
     totals = collapsed.groupBy(*group).agg(F.sum("pos").alias("p_tot"), F.sum("neg").alias("n_tot"))
-    steps = steps.join(F.broadcast(totals) if n_distinct <= BROADCAST_MAX_ROWS else totals, group)
+    # One row per group, however many scores there are: joining the steps by group would give each group one task.
+    steps = steps.join(small_side(totals), group)
     return steps.withColumn("cnt", F.col("pos") + F.col("neg")).withColumn(
         "cum", F.col("tp") + F.col("fp")
     )

@@ -111,3 +111,16 @@ def test_bucketed_rank_spreads_exact_copies(spark):
         assert [r[0] for r in ranked] == list(range(1, len(ranked) + 1))
         keys = [(r[1], r[2]) for r in ranked]
         assert keys == sorted(keys)
+
+
+def test_scores_are_not_gathered_by_group(spark, monkeypatch):
+    # Rows of one large group must stay spread over tasks, however many distinct scores there are.
+    monkeypatch.setattr(metrics, "BROADCAST_MAX_ROWS", 1, raising=False)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        steps = metrics.score_steps(_frame(spark, Y, P), ["grp"])
+        plan = steps._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+        assert {r["p_tot"] for r in steps.collect()} == {3}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
