@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lapselens.operators import features as FE
 from lapselens.operators import linear, network
@@ -159,3 +160,19 @@ def test_training_stops_after_three_misses_and_keeps_the_best_epoch(spark, monke
     monkeypatch.undo()
     two = network.fit_network(rows, None, spec, epochs=2, n_shards=1)
     assert np.allclose(stopped.params, two.params)
+
+
+def test_shards_hold_plain_numbers_of_every_row(spark):
+    rows = spark.range(1000).select(
+        F.col("id").alias("policy_id"), F.lit(1).alias("tenure_qtr"), F.array(F.col("id") % 3, F.col("id") % 5).alias("x_cat"),
+        F.array(F.col("id") / 8).alias("x_num"), (F.col("id") % 3 == 0).cast("int").alias("y"))
+    shards = network.prepare_shards(rows, network.NetSpec((3, 5), 1), 1, ["policy_id", "tenure_qtr"], 4).collect()
+    assert len(shards) == 4 and sum(s["pos"] for s in shards) == 334
+    ids = []
+    for s in shards:
+        x_num = np.frombuffer(s["x_num"], np.float32) * 8
+        assert s["n"] == len(x_num)
+        assert (np.frombuffer(s["x_cat"], np.int32).reshape(-1, 2) == np.stack([x_num % 3, x_num % 5], 1)).all()
+        assert (np.frombuffer(s["y"], np.float32) == (x_num % 3 == 0)).all()
+        ids += x_num.tolist()
+    assert sorted(ids) == list(range(1000))
