@@ -102,3 +102,14 @@ def test_saved_network_scores_and_ranks_features_alike(spark, sf001, tmp_path):
     assert all(r.pr_auc_drop_mean <= r.baseline_pr_auc for r in found[0])
     written = spark.read.option("header", True).csv(report)
     assert written.count() == 9 and written.columns[0] == "feature"
+
+
+def test_only_the_rows_themselves_are_ranked(spark, monkeypatch):
+    # Copies of the rows per feature and repeat would multiply what is shuffled.
+    ranked, rank_rows = [], explain.rank_rows
+    monkeypatch.setattr(explain, "rank_rows", lambda df, *args, **kw: ranked.append(df.count()) or rank_rows(df, *args, **kw))
+    rows = pd.DataFrame({"policy_id": range(20), "tenure_qtr": 1, "annual_premium": np.arange(20.0), "y_surrender_next": [0, 1] * 10})
+    model = StoredLogit("m", "1", 0.0, {}, {"tenure_qtr": (1.0, 0.0, 1.0), "annual_premium": (2.0, 0.0, 1.0)})
+    found = explain.permutation_importance(spark.createDataFrame(rows), model, features=["tenure_qtr", "annual_premium"]).collect()
+    assert ranked == [20]
+    assert {r.feature: r.repeats for r in found} == {"tenure_qtr": 3, "annual_premium": 3}
