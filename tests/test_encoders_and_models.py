@@ -170,9 +170,9 @@ def test_shards_hold_plain_numbers_of_every_row(spark):
     assert len(shards) == 4 and sum(s["pos"] for s in shards) == 334
     ids = []
     for s in shards:
-        x_num = np.frombuffer(s["x_num"], np.float32) * 8
+        x_num = np.frombuffer(s["x_num"]) * 8
         assert s["n"] == len(x_num)
         assert (np.frombuffer(s["x_cat"], np.int32).reshape(-1, 2) == np.stack([x_num % 3, x_num % 5], 1)).all()
-        assert (np.frombuffer(s["y"], np.float32) == (x_num % 3 == 0)).all()
+        assert (np.frombuffer(s["y"]) == (x_num % 3 == 0)).all()
         ids += x_num.tolist()
     assert sorted(ids) == list(range(1000))
