@@ -79,14 +79,15 @@ class WordEncoder:
         lists = pc.ascii_split_whitespace(texts)
         words = lists.flatten().dictionary_encode()
         ids = self._word_ids(words.dictionary.to_pylist())
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        starts = np.cumsum(lengths) - lengths
+        # An Arrow text array has less than 2^31 bytes, so 32 bits hold every position.
+        lengths = np.fromiter(map(len, ids), np.int32, len(ids)) // 4
+        starts = np.cumsum(lengths, dtype=np.int32) - lengths
         pool = np.frombuffer(b"".join(ids), np.uint32)
         codes = words.indices.to_numpy(zero_copy_only=False)
         per_word = lengths[codes]
-        ends = np.cumsum(per_word)
-        total = int(ends[-1]) if len(ends) else 0
-        at = np.arange(total) + np.repeat(starts[codes] - ends + per_word, per_word)
+        ends = np.cumsum(per_word, dtype=np.int32)
+        at = np.repeat(starts[codes] - ends + per_word, per_word)
+        at += np.arange(len(at), dtype=np.int32)
         bounds = lists.offsets.to_numpy() - lists.offsets[0].as_py()
         return pool[at], np.diff(np.concatenate([[0], ends])[bounds])
 
