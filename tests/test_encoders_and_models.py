@@ -176,3 +176,12 @@ def test_shards_hold_plain_numbers_of_every_row(spark):
         assert (np.frombuffer(s["y"]) == (x_num % 3 == 0)).all()
         ids += x_num.tolist()
     assert sorted(ids) == list(range(1000))
+
+
+def test_shards_are_averaged_by_rows_in_groups(spark):
+    rows = [(i, i + 1, float(i), 2, [float(i)], [0.0], [1.0]) for i in range(10)]
+    results = spark.createDataFrame(pd.DataFrame(rows, columns=network.ROUND_SCHEMA.names), network.ROUND_SCHEMA)
+    state = {"params": np.zeros(1), "m": np.zeros(1), "v": np.zeros(1), "step": 3}
+    mean = np.average(np.arange(10), weights=np.arange(1, 11))
+    found, loss = network.average_round(results, state, 10)
+    assert (found["params"][0], found["v"][0], found["step"], loss) == pytest.approx((mean, 1, 5, mean))
