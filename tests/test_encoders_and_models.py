@@ -185,3 +185,8 @@ def test_shards_are_averaged_by_rows_in_groups(spark):
     mean = np.average(np.arange(10), weights=np.arange(1, 11))
     found, loss = network.average_round(results, state, 10)
     assert (found["params"][0], found["v"][0], found["step"], loss) == pytest.approx((mean, 1, 5, mean))
+
+
+def test_dropout_keeps_its_share_of_units():
+    kept = network._kept(np.random.default_rng(3), (999, 101), 0.8)
+    assert kept.shape == (999, 101) and abs(kept.mean() - 0.8) < 0.01
