@@ -22,8 +22,8 @@ from pyspark.sql import types as T
 from lapselens.runtime import ship_library
 
 # Words whose ids one worker remembers, and bytes of text it encodes at once.
-MAX_WORDS = 600_000
-BATCH_BYTES = 16_000_000
+MAX_WORDS = 300_000
+BATCH_BYTES = 8_000_000
 # End punctuation is looked up apart from its word, which keeps the memory small.
 END_MARKS = ".,!?;:#$%&*"
 
