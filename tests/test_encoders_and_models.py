@@ -91,6 +91,28 @@ def test_network_gradient_matches_finite_differences():
         assert grad[i] == pytest.approx((lu - ld) / (2 * eps), abs=1e-6)
 
 
+def test_small_and_large_categories_match_plain_embeddings():
+    # Only the first category is small enough for one-hot columns; the last layer may be the first one.
+    for hidden in ((5, 3), ()):
+        spec = network.NetSpec((4, 90, 50), 2, hidden=hidden, dropout=0.0)
+        flat = network.init_params(spec, 3)
+        p, rng = network.unpack(spec, flat), np.random.default_rng(2)
+        x_cat = np.stack([rng.integers(0, c, 1100) for c in spec.cardinalities], axis=1)
+        x_num, y = rng.normal(size=(1100, 2)), (rng.random(1100) < 0.3).astype(float)
+        h = np.concatenate([*(p[f"emb{i}"][x_cat[:, i]] for i in range(3)), x_num], axis=1)
+        for j in range(len(hidden)):
+            h = np.maximum(h @ p[f"W{j}"] + p[f"b{j}"], 0)
+        assert network.predict_logits(spec, flat, x_cat, x_num) == pytest.approx((h @ p[f"W{len(hidden)}"] + p[f"b{len(hidden)}"])[:, 0])
+        grad = network.flatten(spec, network.loss_and_grad(spec, p, x_cat, x_num, y, 3.0, None)[1])
+        for i in rng.choice(len(flat), 60, replace=False):
+            losses = []
+            for change in (1e-6, -1e-6):
+                moved = flat.copy()
+                moved[i] += change
+                losses.append(network.loss_and_grad(spec, network.unpack(spec, moved), x_cat, x_num, y, 3.0, None)[0])
+            assert grad[i] == pytest.approx((losses[0] - losses[1]) / 2e-6, abs=1e-6)
+
+
 def test_network_learns_a_planted_interaction(spark):
     rng = np.random.default_rng(0)
     n = 6000
@@ -179,6 +201,14 @@ def test_shards_hold_plain_numbers_of_every_row(spark):
     assert sorted(ids) == list(range(1000))
 
 
+def test_a_task_trains_several_shards_where_there_are_many(spark):
+    rows = spark.range(3000).selectExpr("id policy_id", "1 tenure_qtr", "array(id % 3) x_cat", "array(id / 8) x_num", "0 y")
+    n = 8 * spark.sparkContext.defaultParallelism
+    shards = network.prepare_shards(rows, network.NetSpec((3,), 1), 1, ["policy_id", "tenure_qtr"], n)
+    assert shards.rdd.getNumPartitions() == n // 2
+    assert sorted(r.shard for r in shards.collect()) == list(range(n))
+
+
 def test_shards_are_averaged_by_rows_in_groups(spark):
     rows = [(i, i + 1, float(i), 2, [float(i)], [0.0], [1.0]) for i in range(10)]
     results = spark.createDataFrame(pd.DataFrame(rows, columns=network.ROUND_SCHEMA.names), network.ROUND_SCHEMA)
