@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from lapselens import config
 from lapselens.config import TrainingSettings
 from lapselens.operators import registry
 from lapselens.plans import studies
@@ -87,3 +88,9 @@ def test_family_trial_reports_both_approaches_on_the_same_rows(spark, sf001):
 def test_family_trial_survives_dirty_tables(spark, odd_dir):
     rows = studies.family_model_trial(spark, odd_dir).collect()
     assert rows and all((r.pr_auc is None) == (r.brier is None) for r in rows)
+def test_family_trial_knows_the_classes_from_its_counts(spark, sf001, monkeypatch):
+    # Another look at the rows per model would read the whole panel each time.
+    monkeypatch.setattr(studies, "_both_classes", lambda *args: pytest.fail("read the rows again"))
+    assert all(r.pr_auc is not None for r in studies.family_model_trial(spark, sf001).collect() if r.product_family == "permanent")
+
+
