@@ -65,6 +65,13 @@ def test_a_train_split_without_both_classes_gives_no_report(spark):
     rows = spark.createDataFrame([(1, 1, "train", "a", 1.0, 0), (2, 1, "test", "a", 2.0, 1)],
                                  "policy_id long, tenure_qtr long, split string, g string, x double, y int")
     report = studies.compare_feature_sets(rows, {"one": (["g"], ["x"])}, ["policy_id", "tenure_qtr"], "y")
+def test_retraining_caches_only_the_columns_it_reads(spark, sf001, monkeypatch):
+    monkeypatch.setattr(studies, "compare_feature_sets", lambda rows, *args, **settings: rows)
+    rows = studies.retrain_on_snapshots(spark, sf001)
+    assert set(rows.columns) == {*studies.operations.SNAPSHOT_KEY, models.TARGET, "split", *config.CAT_COLS, *config.NUM_COLS,
+                                 "product_type", *studies.BEHAVIOUR}
+
+
     assert report.columns == studies.TRIAL_COLUMNS and report.collect() == []
 
 
