@@ -71,6 +71,14 @@ def test_network_importance_equals_a_plain_shuffle(spark, rows):
     assert abs(found["useless"].pr_auc_drop_mean) < 1e-12 < found["a"].pr_auc_drop_std
 
 
+def test_unshuffled_rows_are_scored_once(spark, rows, monkeypatch):
+    scored, precision = [], explain.metrics.average_precision
+    monkeypatch.setattr(explain.metrics, "average_precision", lambda df, *args: scored.append(df.count()) or precision(df, *args))
+    spec = network.NetSpec((3, 2), 2, hidden=(5,))
+    explain.network_importance(spark.createDataFrame(rows), spec, network.init_params(spec, 1), list("abcd"), repeats=3)
+    assert scored == [len(rows) * (4 * 3 + 1)]
+
+
 def test_linear_importance_finds_the_useful_feature(spark):
     rng = np.random.default_rng(3)
     n = 50
