@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from lapselens import config
 from lapselens.config import TrainingSettings
 from lapselens.operators import registry
-from lapselens.plans import studies
-from lapselens.plans.panel import build_panel
+from lapselens.plans import models, studies
+from lapselens.plans.panel import build_panel, load_panel
 from lapselens.runtime import table_path
 from lapselens.sources.policy_raw import read_policy_raw, write_policy_csv
 
@@ -42,6 +42,16 @@ def test_study_from_csv_writes_all_its_outputs(spark, sf001, tmp_path):
     assert '"epochs": 2' in read.json(f"{tmp_path}/study/metrics").first()["settings"]
 
 
+def test_a_cached_panel_is_not_cached_again_for_the_network(spark, sf001, monkeypatch):
+    panel = load_panel(spark, sf001).select(*models.KEYS, "split", *config.CAT_COLS, "annual_premium", models.TARGET).persist()
+    monkeypatch.setattr(models.network, "fit_network", lambda *args, **settings: None)
+    monkeypatch.setattr(type(panel), "persist", lambda self: pytest.fail("cached twice"))
+    _, inputs, _ = models.fit_panel_network(panel, TrainingSettings())
+    monkeypatch.undo()
+    assert inputs.count() == panel.count() > 0
+    panel.unpersist()
+
+
 def test_retraining_registers_versions_that_load_again(spark, sf001, tmp_path):
     root = f"{tmp_path}/models"
     reports = [studies.retrain_on_snapshots(spark, sf001, root, f"{tmp_path}/predictions{i}").collect() for i in (1, 2)]
@@ -55,6 +65,13 @@ def test_retraining_registers_versions_that_load_again(spark, sf001, tmp_path):
         registry.load_model(spark, root, "contract", 3)
 
 
+def test_retraining_caches_only_the_columns_it_reads(spark, sf001, monkeypatch):
+    monkeypatch.setattr(studies, "compare_feature_sets", lambda rows, *args, **settings: rows)
+    rows = studies.retrain_on_snapshots(spark, sf001)
+    assert set(rows.columns) == {*studies.operations.SNAPSHOT_KEY, models.TARGET, "split", *config.CAT_COLS, *config.NUM_COLS,
+                                 "product_type", *studies.BEHAVIOUR}
+
+
 def test_macro_trial_uses_the_same_rows_for_all_sets(spark, sf001):
     rows = studies.macro_feature_trial(spark, sf001).collect()
     assert {r.feature_set for r in rows} == {"base", "djia", "macro"} and len(rows) == 9
@@ -65,13 +82,6 @@ def test_a_train_split_without_both_classes_gives_no_report(spark):
     rows = spark.createDataFrame([(1, 1, "train", "a", 1.0, 0), (2, 1, "test", "a", 2.0, 1)],
                                  "policy_id long, tenure_qtr long, split string, g string, x double, y int")
     report = studies.compare_feature_sets(rows, {"one": (["g"], ["x"])}, ["policy_id", "tenure_qtr"], "y")
-def test_retraining_caches_only_the_columns_it_reads(spark, sf001, monkeypatch):
-    monkeypatch.setattr(studies, "compare_feature_sets", lambda rows, *args, **settings: rows)
-    rows = studies.retrain_on_snapshots(spark, sf001)
-    assert set(rows.columns) == {*studies.operations.SNAPSHOT_KEY, models.TARGET, "split", *config.CAT_COLS, *config.NUM_COLS,
-                                 "product_type", *studies.BEHAVIOUR}
-
-
     assert report.columns == studies.TRIAL_COLUMNS and report.collect() == []
 
 
@@ -92,12 +102,12 @@ def test_family_trial_reports_both_approaches_on_the_same_rows(spark, sf001):
     assert sum(r.n for (a, _, _), r in rows.items() if a == "unified") == build_panel(spark, sf001).count()
 
 
-def test_family_trial_survives_dirty_tables(spark, odd_dir):
-    rows = studies.family_model_trial(spark, odd_dir).collect()
-    assert rows and all((r.pr_auc is None) == (r.brier is None) for r in rows)
 def test_family_trial_knows_the_classes_from_its_counts(spark, sf001, monkeypatch):
     # Another look at the rows per model would read the whole panel each time.
     monkeypatch.setattr(studies, "_both_classes", lambda *args: pytest.fail("read the rows again"))
     assert all(r.pr_auc is not None for r in studies.family_model_trial(spark, sf001).collect() if r.product_family == "permanent")
 
 
+def test_family_trial_survives_dirty_tables(spark, odd_dir):
+    rows = studies.family_model_trial(spark, odd_dir).collect()
+    assert rows and all((r.pr_auc is None) == (r.brier is None) for r in rows)
