@@ -113,6 +113,23 @@ def test_bucketed_rank_spreads_exact_copies(spark):
         assert keys == sorted(keys)
 
 
+@pytest.mark.parametrize("digits", [1, 6])
+def test_scores_without_events_need_no_rank(spark, monkeypatch, digits):
+    rng = random.Random(11)
+    ys = [1 if rng.random() < 0.05 else 0 for _ in range(3000)]
+    ps = [round(rng.random(), digits) for _ in range(3000)]
+    df = _frame(spark, ys, ps).union(_frame(spark, [0] * 10, P, "none")).localCheckpoint()
+    # Many small ranges, so that equal scores lie in several of them.
+    monkeypatch.setattr(metrics, "ROWS_PER_BUCKET", 100)
+    steps = metrics.score_steps(df, ["grp"], events_only=True)
+    found, every = ({r["grp"]: r for r in metrics.ranking_summary(s, ["grp"]).collect()} for s in (steps, metrics.score_steps(df, ["grp"])))
+    assert steps.count() <= sum(ys) + 2 * 32
+    for column in ("n", "positives", "pr_auc", "roc_auc"):
+        assert found["g"][column] == pytest.approx(every["g"][column], rel=1e-12)
+    assert found["g"]["pr_auc"] == pytest.approx(_brute_ap(ys, ps)) and found["g"]["roc_auc"] == pytest.approx(_brute_auc(ys, ps))
+    assert found["none"]["n"] == 10 and found["none"]["pr_auc"] == 0.0 and math.isnan(found["none"]["roc_auc"])
+
+
 def test_scores_are_not_gathered_by_group(spark, monkeypatch):
     # Rows of one large group must stay spread over tasks, however many distinct scores there are.
     monkeypatch.setattr(metrics, "BROADCAST_MAX_ROWS", 1, raising=False)

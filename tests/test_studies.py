@@ -9,7 +9,7 @@ from lapselens import config
 from lapselens.config import TrainingSettings
 from lapselens.operators import registry
 from lapselens.plans import models, studies
-from lapselens.plans.panel import build_panel, load_panel
+from lapselens.plans.panel import build_panel, load_panel, panel_with_products
 from lapselens.runtime import table_path
 from lapselens.sources.policy_raw import read_policy_raw, write_policy_csv
 
@@ -108,6 +108,18 @@ def test_family_trial_knows_the_classes_from_its_counts(spark, sf001, monkeypatc
     assert all(r.pr_auc is not None for r in studies.family_model_trial(spark, sf001).collect() if r.product_family == "permanent")
 
 
+def test_family_trial_ranks_only_scores_with_events(spark, sf001, monkeypatch):
+    ranked, rank_rows = [], studies.metrics.rank_rows
+    monkeypatch.setattr(studies.metrics, "rank_rows", lambda df, *args, **options: ranked.append(df.count()) or rank_rows(df, *args, **options))
+    rows = studies.family_model_trial(spark, sf001).collect()
+    assert 0 < sum(ranked) <= sum(r.positives + 2 for r in rows)
+
+
+def test_products_join_policies_not_panel_rows(spark, sf001):
+    plan = panel_with_products(spark, sf001, "product_family")._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.index("Generate explode") < plan.index("Join LeftOuter")
+
+
 def test_family_trial_survives_dirty_tables(spark, odd_dir):
     rows = studies.family_model_trial(spark, odd_dir).collect()
     assert rows and all((r.pr_auc is None) == (r.brier is None) for r in rows)
