@@ -130,10 +130,13 @@ def group_audit(
     size = F.greatest(F.lit(1), F.bround(F.col("_size") * F.lit(share), 0).cast("long"))
     chosen = ranked.withColumn("_chosen", (F.col("_rank") <= size).cast("long"))
     levels = unpivot_levels(chosen, attributes, [*run, "_chosen", label, score])
+    # Added up as decimals, so that the mean does not depend on the order of the rows; a sum with a non-finite score stays as it is.
+    exact = F.col(score).try_cast("decimal(28,17)")
+    total = F.when(F.count(exact) == F.count(score), F.sum(exact).cast("double")).otherwise(F.sum(score))
     counts = levels.groupBy(*run, F.col("feature").alias("attribute"), "level").agg(
         F.count(F.lit(1)).alias("n"), F.sum("_chosen").alias("selected"),
         F.sum(label).cast("long").alias("surrenders"), F.sum(F.col("_chosen") * F.col(label)).cast("long").alias("caught"),
-        F.avg(score).alias("mean_score"))
+        F.try_divide(total, F.count(score)).alias("mean_score"))
     return counts.select(
         *run, "attribute", "level", "n", "selected", "surrenders", "caught",
         (F.col("selected") / F.col("n")).alias("selection_rate"),

@@ -1012,7 +1012,8 @@ SELECT as_of_date, model_name, attribute, level, COUNT(*) AS n, COUNT(*) FILTER
   CAST(SUM(y) AS BIGINT) AS surrenders, COUNT(*) FILTER (WHERE chosen AND y = 1) AS caught,
   COUNT(*) FILTER (WHERE chosen) / COUNT(*) AS selection_rate,
   CASE WHEN SUM(y) > 0 THEN COUNT(*) FILTER (WHERE chosen AND y = 1) / SUM(y) END AS recall,
-  AVG(lapse_risk) AS mean_score
+  COALESCE(CASE WHEN COUNT(TRY_CAST(lapse_risk AS DECIMAL(28, 17))) = COUNT(*)
+    THEN CAST(SUM(TRY_CAST(lapse_risk AS DECIMAL(28, 17))) AS DOUBLE) / COUNT(*) END, AVG(lapse_risk)) AS mean_score
 FROM levels GROUP BY ALL
 """
 
